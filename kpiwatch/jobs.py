@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators import kpis as K
+from kpiwatch.operators import segments as S
 from kpiwatch.session import use_utc
 from kpiwatch.sources.logs import read_feed, read_messages
 
@@ -170,3 +171,66 @@ def series_tail(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFr
 def residual_quartiles_approx(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Residual quartiles and IQR fences from an approximate quantile summary."""
     return D.residual_quartiles_approx(D.decompose(metric_series(spark, data_dir, as_of)))
+
+
+# Segments and shares
+
+
+def _segments(spark: SparkSession, data_dir: str, as_of):
+    feed, messages = _logs(spark, data_dir)
+    return S.feed_segment_daily(feed, as_of), S.message_segment_daily(messages, as_of)
+
+
+def feed_segment_daily(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Feed actions and distinct users per day, traffic source and OS."""
+    return _segments(spark, data_dir, as_of)[0]
+
+
+def message_segment_daily(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Messages and distinct senders per day, traffic source and OS."""
+    return _segments(spark, data_dir, as_of)[1]
+
+
+def segment_cube(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Feed and message segments of each day paired on the date alone."""
+    return S.segment_cube(*_segments(spark, data_dir, as_of))
+
+
+def segment_totals(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Per day and service, activity and summed DAU of each listed source and OS."""
+    return S.segment_totals(*_segments(spark, data_dir, as_of), as_of)
+
+
+def activity_share_by_service(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Daily share of feed actions and of messages in total activity."""
+    return S.activity_share_by_service(segment_totals(spark, data_dir, as_of))
+
+
+def dau_share_by_service(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Daily share of feed and messenger in summed segment DAU."""
+    return S.dau_share_by_service(segment_totals(spark, data_dir, as_of))
+
+
+def dau_share_by_source(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Daily shares of summed segment DAU by service and traffic source."""
+    return S.dau_share_by_source(segment_totals(spark, data_dir, as_of))
+
+
+def activity_share_by_source(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Daily shares of activity by service and traffic source."""
+    return S.activity_share_by_source(segment_totals(spark, data_dir, as_of))
+
+
+def activity_share_by_os(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Daily shares of activity by service and OS."""
+    return S.activity_share_by_os(segment_totals(spark, data_dir, as_of))
+
+
+def cube_shares(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """The original report's exact share numbers over the date-paired cube."""
+    return S.cube_shares(*_segments(spark, data_dir, as_of), as_of)
+
+
+def stack_layers(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Edges of every layer of the report's four stacked share charts."""
+    return S.stack_layers(S.report_shares(segment_totals(spark, data_dir, as_of)))
