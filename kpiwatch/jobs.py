@@ -13,8 +13,12 @@ from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators import kpis as K
 from kpiwatch.operators import segments as S
-from kpiwatch.session import use_utc
+from kpiwatch.functions.times import run_date
+from kpiwatch.plans import alerting as A
+from kpiwatch.plans import report as R
+from kpiwatch.session import new_work_dir, use_utc
 from kpiwatch.sources.logs import read_feed, read_messages
+from kpiwatch.sources.outbox import write_outbox
 
 ALERT_AS_OF = "2026-02-22 13:07:00"
 REPORT_DATE = "2026-02-22"
@@ -234,3 +238,97 @@ def cube_shares(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFr
 def stack_layers(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Edges of every layer of the report's four stacked share charts."""
     return S.stack_layers(S.report_shares(segment_totals(spark, data_dir, as_of)))
+
+
+# Daily report
+
+
+def report_line_points(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Points of the report's five seven-day line charts."""
+    feed, messages = _logs(spark, data_dir)
+    return R.report_line_points(feed, messages, as_of)
+
+
+def feed_report_text(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Yesterday's feed summary message."""
+    feed, _ = _logs(spark, data_dir)
+    return R.feed_report_text(feed, as_of)
+
+
+def message_report_text(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Yesterday's messenger summary message with day-over-day changes."""
+    _, messages = _logs(spark, data_dir)
+    return R.message_report_text(messages, as_of)
+
+
+def daily_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
+                 outbox_root: str | None = None) -> DataFrame:
+    """Store the daily report's 11 outbox items and return its chart points.
+
+    The outbox defaults to a fresh folder under the session's checkpoint
+    folder; a rerun of the same date replaces that run's items.
+    """
+    feed, messages = _logs(spark, data_dir)
+    root = outbox_root or new_work_dir(spark, "outbox")
+    write_outbox(R.daily_report_items(feed, messages, as_of), root, "daily_report",
+                 run_date(as_of).isoformat())
+    return R.daily_report_points(feed, messages, as_of)
+
+
+# Alerting
+
+
+def alert_list(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Metrics whose newest bucket is anomalous, with their bucket change."""
+    return A.alert_list(alert_scores(spark, data_dir, as_of), bucket_change(spark, data_dir, as_of))
+
+
+def alert_texts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """One alert message per anomalous metric."""
+    return A.alert_texts(alert_list(spark, data_dir, as_of))
+
+
+def forecast_chart_points(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Forecast chart data of every alert over the last three days."""
+    fitted = fitted_series(spark, data_dir, as_of)
+    return A.forecast_chart_points(fitted, D.scores_from_fit(fitted))
+
+
+def residual_chart_points(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Residual chart data of every alert over the last three days."""
+    fitted = fitted_series(spark, data_dir, as_of)
+    return A.residual_chart_points(fitted, D.scores_from_fit(fitted))
+
+
+def alert_check(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
+                outbox_root: str | None = None) -> DataFrame:
+    """The fifteen-minute check: store alerts in the outbox and return the scores."""
+    feed, messages = _logs(spark, data_dir)
+    root = outbox_root or new_work_dir(spark, "outbox")
+    return A.alert_check(feed, messages, as_of, root)
+
+
+def hourly_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The detector on hourly buckets with a daily period of 24."""
+    feed, messages = _logs(spark, data_dir)
+    return A.hourly_alert_scores(feed, messages, as_of)
+
+
+def country_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The alert check for every country's own series."""
+    feed, messages = _logs(spark, data_dir)
+    return A.country_alert_scores(feed, messages, as_of)
+
+
+def alert_backtest(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
+                   runs: int = 96) -> DataFrame:
+    """Scores the check would have given at each quarter hour of the last day."""
+    feed, messages = _logs(spark, data_dir)
+    return A.alert_backtest(feed, messages, as_of, runs)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
+                    runs: int = 96) -> DataFrame:
+    """Alert counts of the replayed check over a grid of multipliers."""
+    feed, messages = _logs(spark, data_dir)
+    return A.threshold_sweep(feed, messages, as_of, runs)

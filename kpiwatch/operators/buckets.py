@@ -145,51 +145,71 @@ def bucket_users_approx(feed: DataFrame, messages: DataFrame, as_of, minutes: in
         est(messages, MESSAGE_HISTORY_DAYS, "messages"))
 
 
-FEED_BUCKETS_15M_SQL = """
-SELECT ts, CAST(ts AS DATE) AS date, strftime(ts, '%H:%M') AS slot,
+def feed_buckets_sql(start: str, end: str, minutes: int = 15, keys=()) -> str:
+    """DuckDB SQL for feed buckets with event times in ``[start, end)`` UTC."""
+    k = "".join(f"{c}, " for c in keys)
+    return f"""
+SELECT {k}ts, CAST(ts AS DATE) AS date, strftime(ts, '%H:%M') AS slot,
        feed_users, views, likes, actions_ios, actions_android,
        round_even(likes::DOUBLE / nullif(views, 0) * 100, 0) / 100 + 0.0 AS ctr
 FROM (
-  SELECT time_bucket(INTERVAL 15 MINUTE, time AT TIME ZONE 'UTC') AS ts,
+  SELECT {k}time_bucket(INTERVAL {minutes} MINUTE, time AT TIME ZONE 'UTC') AS ts,
          count(DISTINCT user_id)::BIGINT AS feed_users,
-         count_if(user_id IS NOT NULL AND action = 'view')::BIGINT AS views,
-         count_if(user_id IS NOT NULL AND action = 'like')::BIGINT AS likes,
-         count_if(user_id IS NOT NULL AND os = 'iOS')::BIGINT AS actions_ios,
-         count_if(user_id IS NOT NULL AND os = 'Android')::BIGINT AS actions_android
+         count(*) FILTER (WHERE user_id IS NOT NULL AND action = 'view')::BIGINT AS views,
+         count(*) FILTER (WHERE user_id IS NOT NULL AND action = 'like')::BIGINT AS likes,
+         count(*) FILTER (WHERE user_id IS NOT NULL AND os = 'iOS')::BIGINT AS actions_ios,
+         count(*) FILTER (WHERE user_id IS NOT NULL AND os = 'Android')::BIGINT AS actions_android
   FROM feed_actions
-  WHERE time >= TIMESTAMPTZ '2026-02-01 00:00:00+00'
-    AND time < TIMESTAMPTZ '2026-02-22 13:00:00+00'
-  GROUP BY 1
+  WHERE time >= TIMESTAMPTZ '{start}+00' AND time < TIMESTAMPTZ '{end}+00'
+  GROUP BY ALL
 )
 """
 
-MESSAGE_BUCKETS_15M_SQL = """
-SELECT ts, CAST(ts AS DATE) AS date, strftime(ts, '%H:%M') AS slot,
+
+def message_buckets_sql(start: str, end: str, minutes: int = 15, keys=()) -> str:
+    """DuckDB SQL for message buckets with event times in ``[start, end)`` UTC."""
+    k = "".join(f"{c}, " for c in keys)
+    return f"""
+SELECT {k}ts, CAST(ts AS DATE) AS date, strftime(ts, '%H:%M') AS slot,
        message_users, messages_ios, messages_android
 FROM (
-  SELECT time_bucket(INTERVAL 15 MINUTE, time AT TIME ZONE 'UTC') AS ts,
+  SELECT {k}time_bucket(INTERVAL {minutes} MINUTE, time AT TIME ZONE 'UTC') AS ts,
          count(DISTINCT user_id)::BIGINT AS message_users,
-         count_if(user_id IS NOT NULL AND os = 'iOS')::BIGINT AS messages_ios,
-         count_if(user_id IS NOT NULL AND os = 'Android')::BIGINT AS messages_android
+         count(*) FILTER (WHERE user_id IS NOT NULL AND os = 'iOS')::BIGINT AS messages_ios,
+         count(*) FILTER (WHERE user_id IS NOT NULL AND os = 'Android')::BIGINT AS messages_android
   FROM message_actions
-  WHERE time >= TIMESTAMPTZ '2026-02-08 00:00:00+00'
-    AND time < TIMESTAMPTZ '2026-02-22 13:00:00+00'
-  GROUP BY 1
+  WHERE time >= TIMESTAMPTZ '{start}+00' AND time < TIMESTAMPTZ '{end}+00'
+  GROUP BY ALL
 )
 """
 
-METRIC_SERIES_SQL = f"""
-WITH f AS ({FEED_BUCKETS_15M_SQL}), m AS ({MESSAGE_BUCKETS_15M_SQL})
-SELECT 'feed_users' AS metric, ts, slot, feed_users::DOUBLE AS value FROM f
-UNION ALL SELECT 'views', ts, slot, views::DOUBLE FROM f
-UNION ALL SELECT 'likes', ts, slot, likes::DOUBLE FROM f
-UNION ALL SELECT 'ctr', ts, slot, ctr FROM f
-UNION ALL SELECT 'actions_ios', ts, slot, actions_ios::DOUBLE FROM f
-UNION ALL SELECT 'actions_android', ts, slot, actions_android::DOUBLE FROM f
-UNION ALL SELECT 'message_users', ts, slot, message_users::DOUBLE FROM m
-UNION ALL SELECT 'messages_ios', ts, slot, messages_ios::DOUBLE FROM m
-UNION ALL SELECT 'messages_android', ts, slot, messages_android::DOUBLE FROM m
-"""
+
+def series_sql(feed_start: str, message_start: str, end: str, minutes: int = 15,
+               keys=()) -> str:
+    """DuckDB SQL for the nine detector series in long form."""
+    k = "".join(f"{c}, " for c in keys)
+    f = feed_buckets_sql(feed_start, end, minutes, keys)
+    m = message_buckets_sql(message_start, end, minutes, keys)
+    parts = [f"SELECT {k}'{name}' AS metric, ts, slot, {name}::DOUBLE AS value FROM f"
+             for name in FEED_METRICS]
+    parts += [f"SELECT {k}'{name}' AS metric, ts, slot, {name}::DOUBLE AS value FROM m"
+              for name in MESSAGE_METRICS]
+    union = "\nUNION ALL ".join(parts)
+    return f"WITH f AS ({f}), m AS ({m})\n{union}\n"
+
+
+_FEED_START, _MESSAGE_START, _HISTORY_END = (
+    "2026-02-01 00:00:00", "2026-02-08 00:00:00", "2026-02-22 13:00:00")
+
+FEED_BUCKETS_15M_SQL = feed_buckets_sql(_FEED_START, _HISTORY_END)
+
+MESSAGE_BUCKETS_15M_SQL = message_buckets_sql(_MESSAGE_START, _HISTORY_END)
+
+METRIC_SERIES_SQL = series_sql(_FEED_START, _MESSAGE_START, _HISTORY_END)
+
+HOURLY_SERIES_SQL = series_sql(_FEED_START, _MESSAGE_START, _HISTORY_END, minutes=60)
+
+COUNTRY_SERIES_SQL = series_sql(_FEED_START, _MESSAGE_START, _HISTORY_END, keys=("country",))
 
 BUCKET_CHANGE_SQL = f"""
 WITH s AS ({METRIC_SERIES_SQL}), p AS (

@@ -26,7 +26,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.buckets import METRIC_SERIES_SQL
+from kpiwatch.operators.buckets import (
+    COUNTRY_SERIES_SQL, HOURLY_SERIES_SQL, METRIC_SERIES_SQL,
+)
 
 MARGIN = 1e-9
 PERIOD = 96
@@ -219,25 +221,53 @@ SELECT metric, count(residual)::BIGINT AS n, stddev_samp(residual) AS sigma,
 FROM d GROUP BY metric
 """
 
-_FITTED_SQL = f"""
-WITH d AS ({_DECOMPOSED_SQL}), st AS (
-  SELECT *, stddev_samp(residual) OVER (PARTITION BY metric) AS sigma,
-         quantile_cont(residual, 0.25) OVER (PARTITION BY metric) AS q25,
-         quantile_cont(residual, 0.75) OVER (PARTITION BY metric) AS q75
-  FROM d
+def fitted_sql(series_sql: str, period: int = PERIOD, keys=(), k_sigma: float = K_SIGMA,
+               k_iqr: float = K_IQR) -> str:
+    """DuckDB SQL fitting the detector to the series that ``series_sql`` returns."""
+    part = ", ".join([*keys, "metric"])
+    return f"""
+WITH s AS ({series_sql}), t AS (
+  SELECT *,
+         CASE WHEN count(value) OVER w = {period} THEN avg(value) OVER w END AS trend
+  FROM s
+  WINDOW w AS (PARTITION BY {part} ORDER BY ts ROWS BETWEEN {period - 1} PRECEDING AND CURRENT ROW)
+), d AS (
+  SELECT *, avg(value - trend) OVER (PARTITION BY {part}, slot) AS seasonal FROM t
+), r AS (
+  SELECT *, trend + seasonal AS forecast, value - (trend + seasonal) AS residual FROM d
+), st AS (
+  SELECT *, stddev_samp(residual) OVER (PARTITION BY {part}) AS sigma,
+         quantile_cont(residual, 0.25) OVER (PARTITION BY {part}) AS q25,
+         quantile_cont(residual, 0.75) OVER (PARTITION BY {part}) AS q75
+  FROM r
 ), b AS (
-  SELECT *, forecast - 2 * sigma AS lower, forecast + 2 * sigma AS upper,
-         q25 - 1.5 * (q75 - q25) AS iqr_low, q75 + 1.5 * (q75 - q25) AS iqr_high
+  SELECT *, forecast - {k_sigma} * sigma AS lower, forecast + {k_sigma} * sigma AS upper,
+         q25 - {k_iqr} * (q75 - q25) AS iqr_low, q75 + {k_iqr} * (q75 - q25) AS iqr_high
   FROM st
+), h AS (
+  SELECT *,
+         coalesce(value < lower - 1e-9 OR value > upper + 1e-9, false)
+           AND value IS NOT NULL AND lower IS NOT NULL AS sigma_hit,
+         coalesce(residual < iqr_low - 1e-9 OR residual > iqr_high + 1e-9, false)
+           AND residual IS NOT NULL AND iqr_low IS NOT NULL AS iqr_hit
+  FROM b
 )
-SELECT *,
-       coalesce(value < lower - 1e-9 OR value > upper + 1e-9, false)
-         AND value IS NOT NULL AND lower IS NOT NULL AS sigma_hit,
-       coalesce(residual < iqr_low - 1e-9 OR residual > iqr_high + 1e-9, false)
-         AND residual IS NOT NULL AND iqr_low IS NOT NULL AS iqr_hit
-FROM b
+SELECT *, (sigma_hit::INT + iqr_hit::INT) AS flags FROM h
+"""
+
+
+def scores_sql(series_sql: str, period: int = PERIOD, keys=()) -> str:
+    """DuckDB SQL for the newest point of each fitted series and its score."""
+    part = ", ".join([*keys, "metric"])
+    return f"""
+WITH f AS ({fitted_sql(series_sql, period, keys)})
+SELECT *, flags AS score FROM f
+QUALIFY ts = max(ts) OVER (PARTITION BY {part})
 """
 
+
+_FITTED_SQL = fitted_sql(METRIC_SERIES_SQL)
+
 DETECTOR_BOUNDS_SQL = f"""
 WITH f AS ({_FITTED_SQL})
 SELECT metric, ts, forecast, lower, upper, iqr_low, iqr_high FROM f
@@ -263,3 +293,42 @@ WITH d AS ({_DECOMPOSED_SQL})
 SELECT metric, ts, value, trend, forecast, residual FROM d
 QUALIFY row_number() OVER (PARTITION BY metric ORDER BY ts DESC) <= 288
 """
+
+HOURLY_ALERT_SCORES_SQL = f"""
+WITH x AS ({scores_sql(HOURLY_SERIES_SQL, 24)})
+SELECT metric, ts, value, score FROM x
+"""
+
+COUNTRY_ALERT_SCORES_SQL = f"""
+WITH x AS ({scores_sql(COUNTRY_SERIES_SQL, keys=("country",))})
+SELECT country, metric, ts, value, score FROM x
+"""
+
+_TAIL_SQL = f"""
+WITH f AS ({_FITTED_SQL}), a AS ({scores_sql(METRIC_SERIES_SQL)})
+SELECT f.* FROM f SEMI JOIN a ON f.metric = a.metric AND a.score > 0
+QUALIFY row_number() OVER (PARTITION BY f.metric ORDER BY f.ts DESC) <= 288
+"""
+
+FORECAST_CHART_POINTS_SQL = f"""
+WITH t AS ({_TAIL_SQL})
+SELECT metric, ts, 'actual' AS label, value AS y FROM t
+UNION ALL SELECT metric, ts, 'trend', trend FROM t
+UNION ALL SELECT metric, ts, 'forecast', forecast FROM t
+UNION ALL SELECT metric, ts, 'lower', lower FROM t
+UNION ALL SELECT metric, ts, 'upper', upper FROM t
+"""
+
+RESIDUAL_CHART_POINTS_SQL = f"""
+WITH t AS ({_TAIL_SQL})
+SELECT metric, ts, 'residual' AS label, residual AS y FROM t
+UNION ALL SELECT metric, ts, 'sigma_low', -2 * sigma FROM t
+UNION ALL SELECT metric, ts, 'sigma_high', 2 * sigma FROM t
+UNION ALL SELECT metric, ts, 'iqr_low', iqr_low FROM t
+UNION ALL SELECT metric, ts, 'iqr_high', iqr_high FROM t
+"""
+
+ALERT_CHECK_SQL = f"""
+WITH a AS ({ALERT_SCORES_SQL})
+SELECT metric, ts, value, score FROM a
+"""

@@ -77,18 +77,32 @@ def daily_kpis_zero_filled(feed: DataFrame, messages: DataFrame, as_of,
     )
 
 
+def _one_day(log: DataFrame, as_of, days_back: int, kpis_by_date) -> DataFrame:
+    d = run_date(as_of)
+    lo, hi = day_start(d, days_back), day_start(d, days_back - 1)
+    spine = F.broadcast(date_spine(log.sparkSession, lo.date(), 1))
+    return spine.join(kpis_by_date(time_range(log, lo, hi)), "event_date", "left")
+
+
+def feed_kpis_on_date(feed: DataFrame, as_of, days_back: int = 1) -> DataFrame:
+    """Feed KPIs of the single day ``d - days_back``; NULL when it has no rows."""
+    return _one_day(feed, as_of, days_back, feed_kpis_by_date)
+
+
+def message_kpis_on_date(messages: DataFrame, as_of, days_back: int = 1) -> DataFrame:
+    """Messenger KPIs of the single day ``d - days_back``; NULL when it has no rows."""
+    return _one_day(messages, as_of, days_back, message_kpis_by_date)
+
+
 def kpis_on_date(feed: DataFrame, messages: DataFrame, as_of,
                  days_back: int = 1) -> DataFrame:
     """Both services' KPIs of the single day ``d - days_back``.
 
     A log without rows that day gives NULL measures, never another day's.
     """
-    d = run_date(as_of)
-    lo, hi = day_start(d, days_back), day_start(d, days_back - 1)
-    spine = F.broadcast(date_spine(feed.sparkSession, lo.date(), 1))
-    f = feed_kpis_by_date(time_range(feed, lo, hi)).withColumnRenamed("dau", "feed_dau")
-    m = message_kpis_by_date(time_range(messages, lo, hi)).withColumnRenamed("dau", "message_dau")
-    return (spine.join(f, "event_date", "left").join(m, "event_date", "left")
+    f = feed_kpis_on_date(feed, as_of, days_back).withColumnRenamed("dau", "feed_dau")
+    m = message_kpis_on_date(messages, as_of, days_back).withColumnRenamed("dau", "message_dau")
+    return (f.join(m, "event_date", "left")
             .select("event_date", "feed_dau", "likes", "views", "ctr",
                     "message_dau", "messages_sent"))
 
@@ -164,10 +178,10 @@ def dau_approx_daily(feed: DataFrame, messages: DataFrame, as_of, days: int = 7,
 FEED_DAILY_KPIS_SQL = """
 SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS event_date,
        CAST(count(DISTINCT user_id) AS BIGINT) AS dau,
-       CAST(count_if(action = 'like') AS BIGINT) AS likes,
-       CAST(count_if(action = 'view') AS BIGINT) AS views,
-       round_even(count_if(action = 'like')::DOUBLE
-                  / nullif(count_if(action = 'view'), 0) * 100, 0) / 100 + 0.0 AS ctr
+       CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       CAST(count(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,
+       round_even(count(*) FILTER (WHERE action = 'like')::DOUBLE
+                  / nullif(count(*) FILTER (WHERE action = 'view'), 0) * 100, 0) / 100 + 0.0 AS ctr
 FROM feed_actions
 WHERE time >= TIMESTAMPTZ '2026-02-15 00:00:00+00'
   AND time < TIMESTAMPTZ '2026-02-22 00:00:00+00'
