@@ -8,17 +8,24 @@ time ``as_of`` is always explicit, never the wall clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from kpiwatch.functions.times import run_date
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators import kpis as K
+from kpiwatch.operators import quality as Q
 from kpiwatch.operators import segments as S
-from kpiwatch.functions.times import run_date
 from kpiwatch.plans import alerting as A
 from kpiwatch.plans import report as R
 from kpiwatch.session import new_work_dir, use_utc
-from kpiwatch.sources.logs import read_feed, read_messages
+from kpiwatch.sources.loads import load_feed_log, load_message_log
+from kpiwatch.sources.logs import (
+    BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, read_bus, read_feed, read_messages, table_path,
+)
 from kpiwatch.sources.outbox import write_outbox
+from kpiwatch.streaming import alerts as stream_alerts
+from kpiwatch.streaming import bus, ingest, metrics
 
 ALERT_AS_OF = "2026-02-22 13:07:00"
 REPORT_DATE = "2026-02-22"
@@ -332,3 +339,89 @@ def threshold_sweep(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
     """Alert counts of the replayed check over a grid of multipliers."""
     feed, messages = _logs(spark, data_dir)
     return A.threshold_sweep(feed, messages, as_of, runs)
+
+
+# Loading and data quality
+
+
+def _loaded(spark: SparkSession, path: str, schema) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
+    return spark.read.schema(full).parquet(path)
+
+
+def feed_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the raw feed table into a date-partitioned log; returns the loaded log."""
+    feed, _ = _logs(spark, data_dir)
+    root = work_dir or new_work_dir(spark, "feed-load")
+    load_feed_log(feed, f"{root}/feed_log", f"{root}/feed_quarantine")
+    return _loaded(spark, f"{root}/feed_log", FEED_SCHEMA)
+
+
+def message_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the raw message table into a date-partitioned log; returns the loaded log."""
+    _, messages = _logs(spark, data_dir)
+    root = work_dir or new_work_dir(spark, "message-load")
+    load_message_log(messages, f"{root}/message_log", f"{root}/message_quarantine")
+    return _loaded(spark, f"{root}/message_log", MESSAGE_SCHEMA)
+
+
+def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, null, unknown-value and repeated-row counts of both logs."""
+    feed, messages = _logs(spark, data_dir)
+    return Q.log_quality_summary(feed, messages)
+
+
+# Event bus
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def event_stream_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table into both logs; returns every accepted record once."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-ingest")
+    _drain(ingest.start_event_stream_load(spark, table_path(data_dir, BUS_TABLE), root))
+    return ingest.read_ingested(spark, root)
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table and return the records it set aside, with reasons."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-ingest")
+    _drain(ingest.start_event_stream_load(spark, table_path(data_dir, BUS_TABLE), root))
+    return ingest.read_quarantine(spark, root)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival lag of bus records per topic and lateness band."""
+    use_utc(spark)
+    return bus.late_arrivals(read_bus(spark, data_dir))
+
+
+def stream_bucket_metrics(spark: SparkSession, data_dir: str,
+                          work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table into closed 15-minute buckets; returns the emitted buckets."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-buckets")
+    _drain(metrics.start_bucket_metrics(spark, table_path(data_dir, BUS_TABLE), root))
+    return metrics.read_bucket_metrics(spark, root)
+
+
+def stream_daily_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table into running daily KPIs; returns the final table."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-daily")
+    _drain(metrics.start_daily_kpis(spark, table_path(data_dir, BUS_TABLE), root))
+    return metrics.read_daily_kpis(spark, root)
+
+
+def stream_alert_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table through the alert check; returns the final scores."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-alerts")
+    _drain(stream_alerts.start_stream_alert_check(spark, table_path(data_dir, BUS_TABLE), root))
+    return stream_alerts.score_history(stream_alerts.read_history(spark, root))
