@@ -45,8 +45,12 @@ def direction(cur, prev) -> Column:
 
 
 def fmt2(x, null_text: str = "n/a") -> Column:
-    """A number as text with exactly two decimals, ``null_text`` for NULL."""
-    return F.coalesce(F.format_string("%.2f", round2(x)), F.lit(null_text))
+    """A number as text with exactly two decimals, ``null_text`` for NULL.
+
+    ``format_string`` prints NULL as 'nu', so NULL is handled first.
+    """
+    c = _col(x)
+    return F.when(c.isNull(), F.lit(null_text)).otherwise(F.format_string("%.2f", round2(c)))
 
 
 def signed_pct_label(pct, plus_on_zero: bool) -> Column:
