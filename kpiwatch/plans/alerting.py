@@ -102,7 +102,8 @@ def alert_items(fitted: DataFrame, metric_order=B.ALL_METRICS,
                         F.lit(None).cast("string").alias("text"), "points"))
     no_points = F.lit(None).cast("array<struct<label:string,x:string,y:double>>")
     items = (texts.select("metric", F.lit("text").alias("kind"),
-                          F.concat(F.lit("Anomaly in "), F.col("metric")).alias("title"),
+                          F.concat(F.lit("Anomaly in "), F.col("metric"), F.lit(" at "), x)
+                          .alias("title"),
                           "text", no_points.alias("points"))
              .unionByName(charts(forecast_chart_points(fitted, scores, periods, period),
                                  "forecast_chart", ": actual, trend and forecast"))
