@@ -8,6 +8,7 @@ time ``as_of`` is always explicit, never the wall clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiwatch.functions.times import run_date
@@ -23,7 +24,7 @@ from kpiwatch.sources.loads import load_feed_log, load_message_log
 from kpiwatch.sources.logs import (
     BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, read_bus, read_feed, read_messages, table_path,
 )
-from kpiwatch.sources.outbox import write_outbox
+from kpiwatch.sources.outbox import read_outbox, write_outbox
 from kpiwatch.streaming import alerts as stream_alerts
 from kpiwatch.streaming import bus, ingest, metrics
 
@@ -273,13 +274,16 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     """Store the daily report's 11 outbox items and return its chart points.
 
     The outbox defaults to a fresh folder under the session's checkpoint
-    folder; a rerun of the same date replaces that run's items.
+    folder; a rerun of the same date replaces that run's items. The points
+    returned are those stored, read back from the outbox.
     """
     feed, messages = _logs(spark, data_dir)
     root = outbox_root or new_work_dir(spark, "outbox")
-    write_outbox(R.daily_report_items(feed, messages, as_of), root, "daily_report",
-                 run_date(as_of).isoformat())
-    return R.daily_report_points(feed, messages, as_of)
+    run_id = run_date(as_of).isoformat()
+    write_outbox(R.daily_report_items(feed, messages, as_of), root, "daily_report", run_id)
+    stored = read_outbox(spark, root).where(
+        (F.col("job") == "daily_report") & (F.col("run_id") == run_id))
+    return R.points_of_items(stored)
 
 
 # Alerting

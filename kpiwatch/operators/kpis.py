@@ -41,6 +41,42 @@ def message_kpis_by_date(messages: DataFrame) -> DataFrame:
                  F.count("user_id").alias("messages_sent")))
 
 
+def feed_user_segments(feed: DataFrame) -> DataFrame:
+    """Per date, source, OS and user (NULL users kept): rows, likes and views.
+
+    One scan and one shuffle of pre-aggregated rows give a table from which
+    both the daily KPIs and the segment tables follow, so a report reads the
+    raw log once.
+    """
+    return (feed.groupBy(event_date().alias("event_date"), "source", "os", "user_id")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(F.col("action") == "like").alias("likes"),
+                 F.count_if(F.col("action") == "view").alias("views")))
+
+
+def message_user_segments(messages: DataFrame) -> DataFrame:
+    """Per date, source, OS and sender (NULL senders kept): messages."""
+    return (messages.groupBy(event_date().alias("event_date"), "source", "os", "user_id")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def feed_kpis_from_segments(user_segments: DataFrame) -> DataFrame:
+    """Daily feed KPIs from per-user segment counts; equal to ``feed_kpis_by_date``."""
+    return (user_segments.groupBy("event_date")
+            .agg(F.count_distinct("user_id").alias("dau"), F.sum("likes").alias("likes"),
+                 F.sum("views").alias("views"))
+            .withColumn("ctr", ctr("likes", "views")))
+
+
+def message_kpis_from_segments(user_segments: DataFrame) -> DataFrame:
+    """Daily messenger KPIs from per-sender segment counts."""
+    known = F.col("user_id").isNotNull()
+    return (user_segments.groupBy("event_date")
+            .agg(F.count_distinct("user_id").alias("dau"),
+                 F.coalesce(F.sum(F.when(known, F.col("rows"))), F.lit(0)).cast("bigint")
+                 .alias("messages_sent")))
+
+
 def feed_daily_kpis(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Feed KPIs for each of the ``days`` whole days before the run date."""
     return feed_kpis_by_date(trailing_days(feed, as_of, days))
@@ -123,6 +159,12 @@ def message_kpi_change(messages: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Messenger DAU and messages with their change from the previous day."""
     d = run_date(as_of)
     daily = message_kpis_by_date(time_range(messages, day_start(d, days + 1), day_start(d)))
+    return kpi_change(daily, as_of, days)
+
+
+def kpi_change(daily: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Day-over-day change and signed labels of daily messenger KPIs."""
+    d = run_date(as_of)
     out = day_over_day(daily, {"dau": "prev_dau", "messages_sent": "prev_messages"})
     return (out.where(F.col("event_date") >= date_lit(day_start(d, days).date()))
             .withColumn("dau_pct", pct_change("dau", "prev_dau"))

@@ -43,6 +43,24 @@ def message_segment_daily(messages: DataFrame, as_of, days: int = 7) -> DataFram
                  F.count_distinct("user_id").alias("dau")))
 
 
+def feed_segments_from(user_segments: DataFrame) -> DataFrame:
+    """``feed_segment_daily`` from per-user segment counts."""
+    known = F.col("user_id").isNotNull()
+    return (user_segments.groupBy("event_date", "source", "os")
+            .agg(F.coalesce(F.sum(F.when(known, F.col("rows"))), F.lit(0)).cast("bigint")
+                 .alias("actions"),
+                 F.count("user_id").alias("dau")))
+
+
+def message_segments_from(user_segments: DataFrame) -> DataFrame:
+    """``message_segment_daily`` from per-sender segment counts."""
+    known = F.col("user_id").isNotNull()
+    return (user_segments.groupBy("event_date", "source", "os")
+            .agg(F.coalesce(F.sum(F.when(known, F.col("rows"))), F.lit(0)).cast("bigint")
+                 .alias("messages_sent"),
+                 F.count("user_id").alias("dau")))
+
+
 def segment_cube(feed_seg: DataFrame, msg_seg: DataFrame) -> DataFrame:
     """Every feed segment paired with every message segment of the same date.
 

@@ -17,6 +17,7 @@ from kpiwatch.functions.times import day_start, instant, open_bucket_start, ts_l
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators.filters import time_range
+from kpiwatch.session import cut_lineage
 from kpiwatch.sources.outbox import write_outbox
 
 SWEEP_K_SIGMA = (1.5, 2.0, 2.5, 3.0)
@@ -124,8 +125,10 @@ def alert_check(feed: DataFrame, messages: DataFrame, as_of, outbox_root: str,
 
     Writes the run's outbox items (none when every score is 0, which still
     replaces an earlier execution of the same run) and returns the scores.
+    The fitted series, at most one row per metric and bucket, is stored once
+    in the checkpoint folder; the items and the scores are read from it.
     """
-    fitted = D.fit(B.metric_series(feed, messages, as_of), period, k_sigma, k_iqr)
+    fitted = cut_lineage(D.fit(B.metric_series(feed, messages, as_of), period, k_sigma, k_iqr))
     write_outbox(alert_items(fitted, period=period, k_sigma=k_sigma),
                  outbox_root, job, run_id_of(as_of))
     return D.scores_from_fit(fitted).select("metric", "ts", "value", "score")

@@ -13,6 +13,8 @@ from kpiwatch.functions.scalars import date_label, fmt2
 from kpiwatch.functions.times import day_start, run_date
 from kpiwatch.operators import kpis as K
 from kpiwatch.operators import segments as S
+from kpiwatch.operators.filters import time_range, trailing_days
+from kpiwatch.session import cut_lineage
 
 LINE_CHARTS = (
     ("feed_dau", "dau", "feed_dau"),
@@ -39,17 +41,27 @@ FEED_ITEMS = ("feed_dau", "feed_views_likes", "feed_ctr")
 MESSAGE_ITEMS = ("message_dau", "messages")
 
 
+REPORT_ITEMS = ("feed_text", *FEED_ITEMS, "message_text", *MESSAGE_ITEMS,
+                *[c for c, _ in S.SHARE_CHARTS])
+
+
 def _n(c):
     return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
 
 
-def report_line_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Points of the five line charts, one per chart, series and day."""
+def _spine(spark, as_of, days: int, first_back: int | None = None):
     d = run_date(as_of)
-    spine = F.broadcast(K.date_spine(feed.sparkSession, day_start(d, days).date(), days))
-    f = K.feed_daily_kpis(feed, as_of, days).withColumnRenamed("dau", "feed_dau")
-    m = K.message_daily_kpis(messages, as_of, days).withColumnRenamed("dau", "message_dau")
-    wide = spine.join(f, "event_date", "left").join(m, "event_date", "left")
+    back = days if first_back is None else first_back
+    return F.broadcast(K.date_spine(spark, day_start(d, back).date(), days))
+
+
+def line_points_from(feed_kpis: DataFrame, message_kpis: DataFrame, as_of,
+                     days: int = 7) -> DataFrame:
+    """Line chart points from the daily KPI tables of both services."""
+    f = feed_kpis.withColumnRenamed("dau", "feed_dau")
+    m = message_kpis.withColumnRenamed("dau", "message_dau")
+    wide = (_spine(feed_kpis.sparkSession, as_of, days)
+            .join(f, "event_date", "left").join(m, "event_date", "left"))
     pts = F.explode(F.array(*[
         F.struct(F.lit(chart).alias("chart"), F.lit(label).alias("label"),
                  F.col(col).cast("double").alias("y")) for chart, label, col in LINE_CHARTS]))
@@ -57,37 +69,26 @@ def report_line_points(feed: DataFrame, messages: DataFrame, as_of, days: int =
             .select("p.chart", "p.label", "x", "p.y"))
 
 
-def share_chart_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Points of the four share charts: one per chart, layer and day."""
-    totals = S.segment_totals(S.feed_segment_daily(feed, as_of, days),
-                              S.message_segment_daily(messages, as_of, days), as_of, days)
+def share_points_from(totals: DataFrame) -> DataFrame:
+    """Share chart points from the segment totals."""
     return S.report_shares(totals).select(
         "chart", "label", date_label("event_date").alias("x"), F.col("share").alias("y"))
 
 
-def daily_report_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """All nine charts of the report: five line charts and four share charts."""
-    return report_line_points(feed, messages, as_of, days).unionByName(
-        share_chart_points(feed, messages, as_of, days))
-
-
-def feed_report_text(feed: DataFrame, as_of) -> DataFrame:
-    """Yesterday's feed summary: date, DAU, likes, views and CTR."""
-    day = K.feed_kpis_on_date(feed, as_of, 1)
+def feed_text_from(feed_kpis: DataFrame, as_of) -> DataFrame:
+    """Yesterday's feed text from the daily feed KPIs."""
+    day = _spine(feed_kpis.sparkSession, as_of, 1, 1).join(feed_kpis, "event_date", "left")
     text = F.concat(F.lit("Feed report for "), F.col("report_date"),
                     F.lit(": DAU "), _n("dau"), F.lit(", likes "), _n("likes"),
                     F.lit(", views "), _n("views"), F.lit(", CTR "), fmt2("ctr"))
-    return (day.select(date_label("event_date").alias("report_date"),
-                       "dau", "likes", "views", "ctr")
+    return (day.select(date_label("event_date").alias("report_date"), "dau", "likes", "views", "ctr")
             .withColumn("text", text))
 
 
-def message_report_text(messages: DataFrame, as_of) -> DataFrame:
-    """Yesterday's messenger summary: DAU and messages with their change."""
-    d = run_date(as_of)
-    spine = F.broadcast(K.date_spine(messages.sparkSession, day_start(d, 1).date(), 1))
-    change = K.message_kpi_change(messages, as_of, 1)
-    row = spine.join(change, "event_date", "left")
+def message_text_from(message_kpis: DataFrame, as_of) -> DataFrame:
+    """Yesterday's messenger text from daily messenger KPIs holding d-2 and d-1."""
+    change = K.kpi_change(message_kpis, as_of, 1)
+    row = _spine(message_kpis.sparkSession, as_of, 1, 1).join(change, "event_date", "left")
     na = F.lit("n/a")
 
     def pct(label):
@@ -103,17 +104,40 @@ def message_report_text(messages: DataFrame, as_of) -> DataFrame:
             .withColumn("text", text))
 
 
-def daily_report_items(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """The report's 11 outbox items in delivery order.
+def report_line_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Points of the five line charts, one per chart, series and day."""
+    return line_points_from(K.feed_daily_kpis(feed, as_of, days),
+                            K.message_daily_kpis(messages, as_of, days), as_of, days)
 
-    Feed text, three feed charts, messenger text, two messenger charts and
-    the four share charts. Each chart's points are a sorted array, at most
-    days x layers long.
-    """
-    points = daily_report_points(feed, messages, as_of, days)
-    order = ("feed_text", *FEED_ITEMS, "message_text", *MESSAGE_ITEMS,
-             *[c for c, _ in S.SHARE_CHARTS])
-    seq = {name: i + 1 for i, name in enumerate(order)}
+
+def share_chart_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Points of the four share charts: one per chart, layer and day."""
+    totals = S.segment_totals(S.feed_segment_daily(feed, as_of, days),
+                              S.message_segment_daily(messages, as_of, days), as_of, days)
+    return share_points_from(totals)
+
+
+def daily_report_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """All nine charts of the report: five line charts and four share charts."""
+    return report_line_points(feed, messages, as_of, days).unionByName(
+        share_chart_points(feed, messages, as_of, days))
+
+
+def feed_report_text(feed: DataFrame, as_of) -> DataFrame:
+    """Yesterday's feed summary: date, DAU, likes, views and CTR."""
+    return feed_text_from(K.feed_kpis_on_date(feed, as_of, 1), as_of)
+
+
+def message_report_text(messages: DataFrame, as_of) -> DataFrame:
+    """Yesterday's messenger summary: DAU and messages with their change."""
+    d = run_date(as_of)
+    daily = K.message_kpis_by_date(time_range(messages, day_start(d, 2), day_start(d)))
+    return message_text_from(daily, as_of)
+
+
+def items_from(points: DataFrame, feed_text: DataFrame, message_text: DataFrame) -> DataFrame:
+    """The report's outbox items from its chart points and two texts."""
+    seq = {name: i + 1 for i, name in enumerate(REPORT_ITEMS)}
     charts = (points.groupBy("chart")
               .agg(F.array_sort(F.collect_list(F.struct("label", "x", "y"))).alias("points")))
     seq_map = F.create_map(*[x for k, v in seq.items() for x in (F.lit(k), F.lit(v))])
@@ -123,13 +147,37 @@ def daily_report_items(feed: DataFrame, messages: DataFrame, as_of, days: int =
         title_map[F.col("chart")].alias("title"), F.lit(None).cast("string").alias("text"),
         "points")
     no_points = F.lit(None).cast("array<struct<label:string,x:string,y:double>>")
-    feed_text = feed_report_text(feed, as_of).select(
-        F.lit(seq["feed_text"]).alias("seq"), F.lit("text").alias("kind"),
-        F.lit("Feed daily report").alias("title"), "text", no_points.alias("points"))
-    msg_text = message_report_text(messages, as_of).select(
-        F.lit(seq["message_text"]).alias("seq"), F.lit("text").alias("kind"),
-        F.lit("Messenger daily report").alias("title"), "text", no_points.alias("points"))
-    return feed_text.unionByName(msg_text).unionByName(chart_items)
+    f = feed_text.select(F.lit(seq["feed_text"]).alias("seq"), F.lit("text").alias("kind"),
+                         F.lit("Feed daily report").alias("title"), "text", no_points.alias("points"))
+    m = message_text.select(F.lit(seq["message_text"]).alias("seq"), F.lit("text").alias("kind"),
+                            F.lit("Messenger daily report").alias("title"), "text",
+                            no_points.alias("points"))
+    return f.unionByName(m).unionByName(chart_items)
+
+
+def daily_report_items(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """The report's 11 outbox items in delivery order.
+
+    Feed text, three feed charts, messenger text, two messenger charts and
+    the four share charts. Each log is scanned once, into counts per date,
+    source, OS and user; that table is stored in the checkpoint folder and
+    every KPI, segment table, share and text of the report derives from it.
+    Each chart's points are a sorted array, at most days x layers long.
+    """
+    fu = cut_lineage(K.feed_user_segments(trailing_days(feed, as_of, days)))
+    mu = cut_lineage(K.message_user_segments(trailing_days(messages, as_of, days)))
+    f_kpis, m_kpis = K.feed_kpis_from_segments(fu), K.message_kpis_from_segments(mu)
+    totals = S.segment_totals(S.feed_segments_from(fu), S.message_segments_from(mu), as_of, days)
+    points = line_points_from(f_kpis, m_kpis, as_of, days).unionByName(share_points_from(totals))
+    return items_from(points, feed_text_from(f_kpis, as_of), message_text_from(m_kpis, as_of))
+
+
+def points_of_items(items: DataFrame) -> DataFrame:
+    """Chart points ``(chart, label, x, y)`` back from stored report items."""
+    charts = F.array(*[F.lit(c) for c in REPORT_ITEMS])
+    return (items.where(F.col("kind") == "chart")
+            .select(F.element_at(charts, F.col("seq")).alias("chart"), F.explode("points").alias("p"))
+            .select("chart", "p.label", "p.x", "p.y"))
 
 
 REPORT_LINE_POINTS_SQL = f"""

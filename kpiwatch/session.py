@@ -60,3 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and read it back.
+
+    Used where one small intermediate result feeds several outputs: it is
+    computed once, survives the loss of an executor, and later plans start
+    from the stored copy instead of the raw logs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
