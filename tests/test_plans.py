@@ -12,7 +12,7 @@ def plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["feed_daily_kpis", "feed_buckets_15m", "alert_scores", "cube_shares",
-                                  "daily_report", "threshold_sweep", "country_alert_scores"])
+                                  "report_line_points", "threshold_sweep", "country_alert_scores"])
 def test_time_filter_pushed_and_no_python(spark, name):
     text = plan(getattr(jobs, name)(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time," in text
