@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.functions.scalars import fmt2
+from kpiwatch.functions.scalars import direction, fmt2, relative_change
 from kpiwatch.functions.times import day_start, instant, open_bucket_start, ts_lit
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
@@ -85,37 +85,54 @@ def alert_items(fitted: DataFrame, metric_order=B.ALL_METRICS,
                 k_sigma: float = D.K_SIGMA) -> DataFrame:
     """Three outbox items per alerting metric: text, forecast chart, residual chart.
 
-    Items are numbered per run, metrics in ``metric_order`` and kinds in that
-    order. A run has at most three items per metric, so numbering them in
-    one small window is cheap.
+    One window pass per series, newest row first, gives every row its rank,
+    the previous bucket's value and the newest row's flags; the text comes
+    from the newest row and both charts from the ranks within the chart
+    window. Items are numbered per run, metrics in ``metric_order`` and kinds
+    in that order; a run has at most three items per metric, so numbering
+    them in one small window is cheap.
     """
-    scores = D.scores_from_fit(fitted)
-    texts = alert_texts(alert_list(scores, B.bucket_change(fitted.select(
-        "metric", "ts", "value"))))
+    w = Window.partitionBy("metric").orderBy(F.col("ts").desc())
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = fitted.select(
+        "*", F.row_number().over(w).alias("_rank"), F.lead("value").over(w).alias("prev_value"),
+        F.first("flags").over(whole).alias("_newest_flags"))
+    shown = ranked.where((F.col("_newest_flags") > 0) & (F.col("_rank") <= periods * period))
+    newest = (shown.where(F.col("_rank") == 1)
+              .withColumn("direction", direction("value", "prev_value"))
+              .withColumn("rel_change", relative_change("value", "prev_value")))
     x = F.date_format("ts", "yyyy-MM-dd HH:mm")
-
-    def charts(points: DataFrame, kind: str, title: str) -> DataFrame:
-        return (points.groupBy("metric")
-                .agg(F.array_sort(F.collect_list(F.struct("label", x.alias("x"), "y")))
-                     .alias("points"))
-                .select("metric", F.lit(kind).alias("kind"),
-                        F.concat(F.col("metric"), F.lit(title)).alias("title"),
-                        F.lit(None).cast("string").alias("text"), "points"))
     no_points = F.lit(None).cast("array<struct<label:string,x:string,y:double>>")
-    items = (texts.select("metric", F.lit("text").alias("kind"),
-                          F.concat(F.lit("Anomaly in "), F.col("metric"), F.lit(" at "), x)
-                          .alias("title"),
-                          "text", no_points.alias("points"))
-             .unionByName(charts(forecast_chart_points(fitted, scores, periods, period),
-                                 "forecast_chart", ": actual, trend and forecast"))
-             .unionByName(charts(residual_chart_points(fitted, scores, periods, period, k_sigma),
-                                 "residual_chart", ": residuals and bounds")))
+    texts = alert_texts(newest).select(
+        "metric", F.lit("text").alias("kind"),
+        F.concat(F.lit("Anomaly in "), F.col("metric"), F.lit(" at "), x).alias("title"),
+        "text", no_points.alias("points"))
+    band = F.lit(float(k_sigma)) * F.col("sigma")
+    labels = [("forecast_chart", "actual", F.col("value")), ("forecast_chart", "trend", F.col("trend")),
+              ("forecast_chart", "forecast", F.col("forecast")),
+              ("forecast_chart", "lower", F.col("lower")), ("forecast_chart", "upper", F.col("upper")),
+              ("residual_chart", "residual", F.col("residual")),
+              ("residual_chart", "sigma_low", -band), ("residual_chart", "sigma_high", band),
+              ("residual_chart", "iqr_low", F.col("iqr_low")),
+              ("residual_chart", "iqr_high", F.col("iqr_high"))]
+    pts = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.lit(lab).alias("label"),
+                                       x.alias("x"), y.alias("y")) for k, lab, y in labels]))
+    titles = {"forecast_chart": ": actual, trend and forecast",
+              "residual_chart": ": residuals and bounds"}
+    title = F.concat(F.col("metric"), F.when(F.col("kind") == "forecast_chart",
+                                             F.lit(titles["forecast_chart"]))
+                     .otherwise(F.lit(titles["residual_chart"])))
+    charts = (shown.select("metric", pts.alias("p"))
+              .groupBy("metric", F.col("p.kind").alias("kind"))
+              .agg(F.array_sort(F.collect_list(F.struct("p.label", "p.x", "p.y"))).alias("points"))
+              .select("metric", "kind", title.alias("title"),
+                      F.lit(None).cast("string").alias("text"), "points"))
     kinds = F.array(F.lit("text"), F.lit("forecast_chart"), F.lit("residual_chart"))
     metrics = F.array(*[F.lit(m) for m in metric_order])
     order = Window.orderBy(F.array_position(metrics, F.col("metric")),
                            F.array_position(kinds, F.col("kind")))
-    return items.select(F.row_number().over(order).cast("int").alias("seq"),
-                        "kind", "title", "text", "points")
+    return texts.unionByName(charts).select(
+        F.row_number().over(order).cast("int").alias("seq"), "kind", "title", "text", "points")
 
 
 def alert_check(feed: DataFrame, messages: DataFrame, as_of, outbox_root: str,
@@ -128,7 +145,8 @@ def alert_check(feed: DataFrame, messages: DataFrame, as_of, outbox_root: str,
     The fitted series, at most one row per metric and bucket, is stored once
     in the checkpoint folder; the items and the scores are read from it.
     """
-    fitted = cut_lineage(D.fit(B.metric_series(feed, messages, as_of), period, k_sigma, k_iqr))
+    fitted = cut_lineage(D.fit(B.metric_series(feed, messages, as_of), period, k_sigma, k_iqr),
+                         "fitted-series")
     write_outbox(alert_items(fitted, period=period, k_sigma=k_sigma),
                  outbox_root, job, run_id_of(as_of))
     return D.scores_from_fit(fitted).select("metric", "ts", "value", "score")

@@ -164,8 +164,9 @@ def daily_report_items(feed: DataFrame, messages: DataFrame, as_of, days: int =
     every KPI, segment table, share and text of the report derives from it.
     Each chart's points are a sorted array, at most days x layers long.
     """
-    fu = cut_lineage(K.feed_user_segments(trailing_days(feed, as_of, days)))
-    mu = cut_lineage(K.message_user_segments(trailing_days(messages, as_of, days)))
+    fu = cut_lineage(K.feed_user_segments(trailing_days(feed, as_of, days)), "feed-user-segments")
+    mu = cut_lineage(K.message_user_segments(trailing_days(messages, as_of, days)),
+                     "message-user-segments")
     f_kpis, m_kpis = K.feed_kpis_from_segments(fu), K.message_kpis_from_segments(mu)
     totals = S.segment_totals(S.feed_segments_from(fu), S.message_segments_from(mu), as_of, days)
     points = line_points_from(f_kpis, m_kpis, as_of, days).unionByName(share_points_from(totals))

@@ -62,12 +62,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize ``df`` in the shared checkpoint folder and read it back.
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used where one small intermediate result feeds several outputs: it is
-    computed once, survives the loss of an executor, and later plans start
-    from the stored copy instead of the raw logs.
+    Used where one intermediate result feeds several outputs: it is computed
+    a single time (an RDD checkpoint would compute it twice), the stored copy
+    survives the loss of an executor, and later plans start from it instead
+    of the raw logs. Each call writes to a fresh folder.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
