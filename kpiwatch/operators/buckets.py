@@ -17,6 +17,7 @@ from kpiwatch.functions.scalars import (
 )
 from kpiwatch.functions.times import day_start, open_bucket_start, run_date, ts_lit
 from kpiwatch.operators.filters import closed_history
+from kpiwatch.operators.kpis import conditional_counts, distinct_users
 
 FEED_METRICS = ("feed_users", "views", "likes", "ctr", "actions_ios", "actions_android")
 MESSAGE_METRICS = ("message_users", "messages_ios", "messages_android")
@@ -38,24 +39,22 @@ def feed_bucket_metrics(feed: DataFrame, minutes: int = 15, keys=()) -> DataFram
     ``feed_users`` counts distinct non-null users; views, likes and the OS
     counts take rows with a user whose value matches exactly.
     """
-    known = F.col("user_id").isNotNull()
+    counts = conditional_counts({
+        "views": F.col("action") == "view", "likes": F.col("action") == "like",
+        "actions_ios": F.col("os") == "iOS", "actions_android": F.col("os") == "Android",
+    }, require_user=True)
     agg = (feed.groupBy(*keys, bucket_start("time", minutes).alias("ts"))
-           .agg(F.count_distinct("user_id").alias("feed_users"),
-                F.count_if(known & (F.col("action") == "view")).alias("views"),
-                F.count_if(known & (F.col("action") == "like")).alias("likes"),
-                F.count_if(known & (F.col("os") == "iOS")).alias("actions_ios"),
-                F.count_if(known & (F.col("os") == "Android")).alias("actions_android"))
+           .agg(distinct_users().alias("feed_users"), *counts)
            .withColumn("ctr", ctr("likes", "views")))
     return _with_time_columns(agg, keys)
 
 
 def message_bucket_metrics(messages: DataFrame, minutes: int = 15, keys=()) -> DataFrame:
     """Messenger metrics for every bucket holding at least one row."""
-    known = F.col("user_id").isNotNull()
+    counts = conditional_counts({"messages_ios": F.col("os") == "iOS",
+                                 "messages_android": F.col("os") == "Android"}, require_user=True)
     agg = (messages.groupBy(*keys, bucket_start("time", minutes).alias("ts"))
-           .agg(F.count_distinct("user_id").alias("message_users"),
-                F.count_if(known & (F.col("os") == "iOS")).alias("messages_ios"),
-                F.count_if(known & (F.col("os") == "Android")).alias("messages_android")))
+           .agg(distinct_users().alias("message_users"), *counts))
     return _with_time_columns(agg, keys)
 
 
@@ -120,11 +119,14 @@ def empty_buckets(feed: DataFrame, messages: DataFrame, as_of, minutes: int = 15
     return parts[0].unionByName(parts[1])
 
 
+def previous_point(keys=()):
+    """The value of the preceding row of the series, older than one bucket after a gap."""
+    return F.lag("value").over(Window.partitionBy(*keys, "metric").orderBy("ts"))
+
+
 def bucket_change(series: DataFrame, keys=()) -> DataFrame:
     """Each bucket's change from the previous non-empty bucket of its series."""
-    w = Window.partitionBy(*keys, "metric").orderBy("ts")
-    prev = F.lag("value").over(w)
-    return (series.select(*keys, "metric", "ts", "value", prev.alias("prev_value"))
+    return (series.select(*keys, "metric", "ts", "value", previous_point(keys).alias("prev_value"))
             .withColumn("direction", direction("value", "prev_value"))
             .withColumn("rel_change", relative_change("value", "prev_value")))
 

@@ -50,8 +50,17 @@ def rolling_trend(series: DataFrame, period: int = PERIOD, keys=()) -> DataFrame
     """
     w = _series_window(keys).orderBy("ts").rowsBetween(-(period - 1), 0)
     trend = F.when(F.count("value").over(w) == period, F.avg("value").over(w))
-    return (series.withColumn("trend", trend)
-            .withColumn("detrended", F.col("value") - F.col("trend")))
+    return series.withColumn("trend", trend).withColumn("detrended", detrend())
+
+
+def detrend(value="value", trend="trend"):
+    """Value minus its trailing trend."""
+    return F.col(value) - F.col(trend)
+
+
+def season_slots(series: DataFrame, keys=()) -> DataFrame:
+    """The times of day present in each series."""
+    return series.select(*keys, "metric", "slot").distinct()
 
 
 def attach_seasonal(trended: DataFrame, keys=()) -> DataFrame:

@@ -36,3 +36,12 @@ def closed_history(events: DataFrame, as_of, days: int, minutes: int = 15) -> Da
     """From midnight of ``d-days`` up to the bucket still open at ``as_of``."""
     d = run_date(as_of)
     return time_range(events, day_start(d, days), open_bucket_start(as_of, minutes))
+
+
+def time_ordered(df: DataFrame, *by: str) -> DataFrame:
+    """Ascending order by date or bucket, for presentation only.
+
+    Operators never rely on row order; series order lives in their window
+    specifications. Sort only small final outputs.
+    """
+    return df.orderBy(*by)

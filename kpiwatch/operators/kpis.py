@@ -21,6 +21,27 @@ def event_date(time="time"):
     return F.to_date(F.col(time) if isinstance(time, str) else time)
 
 
+def distinct_users(user="user_id"):
+    """Aggregate: exact number of distinct non-null users."""
+    return F.count_distinct(user)
+
+
+def conditional_counts(conditions: dict, require_user: bool = False) -> list:
+    """Aggregates counting the rows that meet each named predicate.
+
+    With ``require_user`` only rows with a user count, as bucket metrics
+    need; daily likes and views count every row.
+    """
+    known = F.col("user_id").isNotNull()
+    return [F.count_if((known & cond) if require_user else cond).alias(name)
+            for name, cond in conditions.items()]
+
+
+def event_counts(user="user_id"):
+    """Aggregate: rows with a non-null user."""
+    return F.count(user)
+
+
 def feed_kpis_by_date(feed: DataFrame) -> DataFrame:
     """Per date: distinct users, likes, views and click-through rate.
 
@@ -28,17 +49,16 @@ def feed_kpis_by_date(feed: DataFrame) -> DataFrame:
     rows without a user included.
     """
     return (feed.groupBy(event_date().alias("event_date"))
-            .agg(F.count_distinct("user_id").alias("dau"),
-                 F.count_if(F.col("action") == "like").alias("likes"),
-                 F.count_if(F.col("action") == "view").alias("views"))
+            .agg(distinct_users().alias("dau"),
+                 *conditional_counts({"likes": F.col("action") == "like",
+                                      "views": F.col("action") == "view"}))
             .withColumn("ctr", ctr("likes", "views")))
 
 
 def message_kpis_by_date(messages: DataFrame) -> DataFrame:
     """Per date: distinct senders and messages with a sender."""
     return (messages.groupBy(event_date().alias("event_date"))
-            .agg(F.count_distinct("user_id").alias("dau"),
-                 F.count("user_id").alias("messages_sent")))
+            .agg(distinct_users().alias("dau"), event_counts().alias("messages_sent")))
 
 
 def feed_user_segments(feed: DataFrame) -> DataFrame:

@@ -242,3 +242,52 @@ SELECT a.metric, a.ts, a.value, a.score, c.prev_value, c.direction, c.rel_change
 FROM a JOIN c USING (metric, ts)
 WHERE a.score > 0
 """
+
+
+def _replay_sql() -> str:
+    feed = B.feed_buckets_sql("2026-01-31 00:00:00", "2026-02-22 13:00:00")
+    msgs = B.message_buckets_sql("2026-02-07 00:00:00", "2026-02-22 13:00:00")
+    long = [f"SELECT '{m}' AS metric, ts, slot, {m}::DOUBLE AS value, 21 AS days FROM f"
+            for m in B.FEED_METRICS]
+    long += [f"SELECT '{m}' AS metric, ts, slot, {m}::DOUBLE AS value, 14 AS days FROM m"
+             for m in B.MESSAGE_METRICS]
+    union = "\nUNION ALL ".join(long)
+    return f"""
+WITH f AS ({feed}), m AS ({msgs}), s AS ({union}),
+runs AS (
+  SELECT t AS run_ts FROM range(TIMESTAMP '2026-02-21 13:00:00', TIMESTAMP '2026-02-22 13:00:00',
+                                INTERVAL 15 MINUTE) r(t)
+)
+SELECT r.run_ts, s.metric, s.ts, s.slot, s.value
+FROM s JOIN runs r
+  ON s.ts <= r.run_ts
+ AND s.ts >= CAST(CAST(r.run_ts + INTERVAL 15 MINUTE AS DATE) AS TIMESTAMP) - s.days * INTERVAL 1 DAY
+"""
+
+
+ALERT_BACKTEST_SQL = f"""
+WITH x AS ({D.scores_sql(_replay_sql(), keys=("run_ts",))})
+SELECT run_ts, metric, ts, value, score FROM x
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH f AS ({D.fitted_sql(_replay_sql(), keys=("run_ts",))}),
+newest AS (SELECT * FROM f QUALIFY ts = max(ts) OVER (PARTITION BY run_ts, metric)),
+grid AS (
+  SELECT ks::DOUBLE AS k_sigma, ki::DOUBLE AS k_iqr
+  FROM (VALUES (1.5), (2.0), (2.5), (3.0)) a(ks), (VALUES (1.0), (1.5), (2.0), (3.0)) b(ki)
+),
+flags AS (
+  SELECT g.k_sigma, g.k_iqr, n.metric,
+         coalesce(n.value < n.forecast - g.k_sigma * n.sigma - 1e-9
+                  OR n.value > n.forecast + g.k_sigma * n.sigma + 1e-9, false) AS sigma_hit,
+         coalesce(n.residual < n.q25 - g.k_iqr * (n.q75 - n.q25) - 1e-9
+                  OR n.residual > n.q75 + g.k_iqr * (n.q75 - n.q25) + 1e-9, false) AS iqr_hit
+  FROM newest n, grid g
+)
+SELECT k_sigma, k_iqr, metric,
+       count(*) FILTER (WHERE sigma_hit)::BIGINT AS sigma_alerts,
+       count(*) FILTER (WHERE iqr_hit)::BIGINT AS iqr_alerts,
+       count(*) FILTER (WHERE sigma_hit OR iqr_hit)::BIGINT AS alerts
+FROM flags GROUP BY ALL
+"""

@@ -175,3 +175,17 @@ SELECT topic, band, count(*)::BIGINT AS records,
        max(lag) AS max_lag_seconds
 FROM b GROUP BY topic, band
 """
+
+STREAM_DAILY_KPIS_SQL = f"""
+WITH a AS ({EVENT_STREAM_LOAD_SQL})
+SELECT CAST(time AS DATE) AS event_date,
+       count(DISTINCT user_id) FILTER (WHERE topic = 'feed_actions')::BIGINT AS feed_dau,
+       count(*) FILTER (WHERE topic = 'feed_actions' AND action = 'like')::BIGINT AS likes,
+       count(*) FILTER (WHERE topic = 'feed_actions' AND action = 'view')::BIGINT AS views,
+       round_even((count(*) FILTER (WHERE topic = 'feed_actions' AND action = 'like'))::DOUBLE
+                  / nullif(count(*) FILTER (WHERE topic = 'feed_actions' AND action = 'view'), 0)
+                  * 100, 0) / 100 + 0.0 AS ctr,
+       count(DISTINCT user_id) FILTER (WHERE topic = 'message_actions')::BIGINT AS message_dau,
+       count(*) FILTER (WHERE topic = 'message_actions')::BIGINT AS messages_sent
+FROM a GROUP BY 1
+"""
