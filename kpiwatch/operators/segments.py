@@ -246,20 +246,27 @@ def cube_shares_direct(cube: DataFrame, as_of, days: int = 7) -> DataFrame:
 
 
 def report_shares(totals: DataFrame) -> DataFrame:
-    """The four share charts of the report as (chart, event_date, label, share)."""
-    tables = {
-        "service_actions": activity_share_by_service(totals),
-        "service_dau": dau_share_by_service(totals),
-        "source_actions": activity_share_by_source(totals),
-        "os_actions": activity_share_by_os(totals),
-    }
-    out = None
-    for chart, layers in SHARE_CHARTS:
-        pos = F.array_position(F.array(*[F.lit(x) for x in layers]), F.col("label")).cast("int")
-        t = tables[chart].select(F.lit(chart).alias("chart"), "event_date", "label",
-                                 pos.alias("position"), "share")
-        out = t if out is None else out.unionByName(t)
-    return out
+    """The four share charts of the report as (chart, event_date, label, position, share).
+
+    All four come from one pass over the segment totals: each source row
+    feeds the service charts and the source chart, each OS row the OS chart,
+    then one aggregation and one window per date and chart.
+    """
+    svc, val = F.col("service"), F.concat_ws("_", "service", "value")
+
+    def part(chart, label, measure):
+        return F.struct(F.lit(chart).alias("chart"), label.alias("label"),
+                        F.col(measure).alias("part"))
+    parts = F.when(F.col("dim") == "source", F.array(
+        part("service_actions", svc, "activity"), part("service_dau", svc, "dau"),
+        part("source_actions", val, "activity"))).otherwise(F.array(part("os_actions", val, "activity")))
+    sums = (totals.select("event_date", F.explode(parts).alias("p"))
+            .groupBy("event_date", "p.chart", "p.label").agg(F.sum("p.part").alias("part")))
+    order = F.create_map(*[x for chart, layers in SHARE_CHARTS for i, lab in enumerate(layers)
+                           for x in (F.lit(f"{chart}|{lab}"), F.lit(i + 1))])
+    position = order[F.concat_ws("|", "chart", "label")].cast("int")
+    return (_share(sums, ("event_date", "chart"))
+            .select("chart", "event_date", "label", position.alias("position"), "share"))
 
 
 def stack_layers(shares: DataFrame) -> DataFrame:
