@@ -239,7 +239,7 @@ def activity_share_by_os(spark: SparkSession, data_dir: str, as_of=REPORT_DATE)
 
 
 def cube_shares(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """The original report's exact share numbers over the date-paired cube."""
+    """Share numbers summed over the date-paired segment cube, row repetition included."""
     return S.cube_shares(*_segments(spark, data_dir, as_of), as_of)
 
 

@@ -64,8 +64,9 @@ def message_segments_from(user_segments: DataFrame) -> DataFrame:
 def segment_cube(feed_seg: DataFrame, msg_seg: DataFrame) -> DataFrame:
     """Every feed segment paired with every message segment of the same date.
 
-    This is the date-only pairing of the original report, row repetition
-    included. Its size is bounded by the segment values per day.
+    Pairing on the date alone repeats each feed segment once per message
+    segment of its date and the reverse. The size is bounded by the segment
+    values per day.
     """
     f = feed_seg.select("event_date", F.col("source").alias("feed_source"),
                         F.col("os").alias("feed_os"), "actions",
@@ -95,7 +96,7 @@ def _listed(seg: DataFrame, service: str, activity: str) -> DataFrame:
 def segment_totals(feed_seg: DataFrame, msg_seg: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per day and service, activity and summed DAU of each listed source and OS.
 
-    Summed DAU counts a user once per segment, as the original report did.
+    Summed DAU counts a user once per segment, so it can exceed distinct users.
     Every (day, service, dimension, value) has a row, zero when empty.
     """
     rows = _listed(feed_seg, "feed", "actions").unionByName(
@@ -180,7 +181,7 @@ def _cube_side(seg: DataFrame, activity: str, prefix: str) -> DataFrame:
 
 
 def cube_shares(feed_seg: DataFrame, msg_seg: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """The original report's share numbers over the date-paired segment cube.
+    """Share numbers summed over the date-paired segment cube.
 
     Each feed segment appears in the cube once per message segment of its
     date and the reverse, so a sum over cube rows equals the one-sided sum
