@@ -83,31 +83,67 @@ def read_bucket_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BUCKET_SCHEMA).parquet(f"{root}/buckets")
 
 
-USER_DAY_SCHEMA = T.StructType([
+DAILY_SCHEMA = T.StructType([
+    T.StructField("feed_dau", T.LongType()),
+    T.StructField("likes", T.LongType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("ctr", T.DoubleType()),
+    T.StructField("message_dau", T.LongType()),
+    T.StructField("messages_sent", T.LongType()),
+    T.StructField("event_date", T.DateType()),
+])
+
+USER_KEY_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("user_id", T.LongType()),
-    T.StructField("views", T.LongType()),
-    T.StructField("likes", T.LongType()),
-    T.StructField("records", T.LongType()),
     T.StructField("event_date", T.DateType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
+DELTA_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()),
+    T.StructField("new_feed_users", T.LongType()),
+    T.StructField("new_message_users", T.LongType()),
+    T.StructField("likes", T.LongType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("messages_sent", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
-def daily_kpis_from_user_days(user_days: DataFrame) -> DataFrame:
-    """Daily KPIs of both topics from per-batch (date, topic, user) counts."""
-    feed = F.col("topic") == FEED_TOPIC
-    msg = F.col("topic") == MESSAGE_TOPIC
-    per_user = (user_days.groupBy("event_date", "topic", "user_id")
-                .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"),
-                     F.sum("records").alias("records")))
+
+def batch_deltas(records: DataFrame, seen_keys: DataFrame, batch_id: int):
+    """The new user keys of one batch and its per-date KPI increments.
+
+    ``seen_keys`` holds the (event_date, topic, user_id) keys stored by
+    earlier batches; a key counts towards DAU only in the batch that first
+    brings it.
+    """
+    recs = records.withColumn("event_date", F.to_date("time"))
+    keys = recs.select("event_date", "topic", "user_id").distinct()
+    new_keys = (keys.join(seen_keys.select("event_date", "topic", "user_id"),
+                          ["event_date", "topic", "user_id"], "left_anti")
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    feed, msg = F.col("topic") == FEED_TOPIC, F.col("topic") == MESSAGE_TOPIC
+    counts = recs.groupBy("event_date").agg(
+        F.count_if(feed & (F.col("action") == "like")).alias("likes"),
+        F.count_if(feed & (F.col("action") == "view")).alias("views"),
+        F.count_if(msg).alias("messages_sent"))
+    users = new_keys.groupBy("event_date").agg(
+        F.count_if(feed).alias("new_feed_users"), F.count_if(msg).alias("new_message_users"))
     zero = F.lit(0).cast("bigint")
-    return (per_user.groupBy("event_date")
-            .agg(F.count_if(feed & F.col("user_id").isNotNull()).alias("feed_dau"),
-                 F.coalesce(F.sum(F.when(feed, F.col("likes"))), zero).alias("likes"),
-                 F.coalesce(F.sum(F.when(feed, F.col("views"))), zero).alias("views"),
-                 F.count_if(msg & F.col("user_id").isNotNull()).alias("message_dau"),
-                 F.coalesce(F.sum(F.when(msg, F.col("records"))), zero).alias("messages_sent"))
+    deltas = counts.join(users, "event_date", "full").select(
+        "event_date", *[F.coalesce(c, zero).alias(c) for c in
+                        ("new_feed_users", "new_message_users", "likes", "views", "messages_sent")],
+        F.lit(batch_id).cast("bigint").alias("batch_id"))
+    return new_keys, deltas
+
+
+def daily_kpis_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Daily KPIs of both topics as the sum of all batches' increments."""
+    return (deltas.groupBy("event_date")
+            .agg(F.sum("new_feed_users").alias("feed_dau"), F.sum("likes").alias("likes"),
+                 F.sum("views").alias("views"), F.sum("new_message_users").alias("message_dau"),
+                 F.sum("messages_sent").alias("messages_sent"))
             .withColumn("ctr", ctr("likes", "views"))
             .select("event_date", "feed_dau", "likes", "views", "ctr", "message_dau",
                     "messages_sent"))
@@ -118,27 +154,35 @@ def start_daily_kpis(spark: SparkSession, source_path: str, root: str,
                      available_now: bool = True) -> StreamingQuery:
     """Keep a daily KPI table current from the bus stream; late records count.
 
-    Each micro-batch stores its per (date, topic, user) counts under its
-    batch id, then recomputes only the dates it touched from all stored
-    counts and replaces those partitions of the daily table. A replayed
-    batch rewrites the same files, so nothing is counted twice, and no
-    record is dropped for being late.
+    Each micro-batch finds the (date, topic, user) keys that no earlier
+    batch stored, by an anti join that reads only the dates it touches,
+    stores them and its per-date increments under its batch id, and
+    replaces the touched dates of the daily table with the sum of all
+    increments. Every user-day is stored once, so the work of a batch grows
+    with its own size and the users of its dates, not with the number of
+    batches. A replayed batch reads only earlier batches and rewrites its
+    own files, so nothing is counted twice; no record is dropped as late.
     """
     parsed = bus_stream(spark, source_path, max_files_per_trigger)
+    keys_path, deltas_path = f"{root}/user_keys", f"{root}/deltas"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = accepted(batch)
-        counts = (recs.groupBy(F.to_date("time").alias("event_date"), "topic", "user_id")
-                  .agg(F.count_if(F.col("action") == "view").alias("views"),
-                       F.count_if(F.col("action") == "like").alias("likes"),
-                       F.count(F.lit(1)).alias("records"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        write_partitions(counts, f"{root}/user_days", ("event_date", "batch_id"))
-        stored = spark.read.schema(USER_DAY_SCHEMA).parquet(f"{root}/user_days")
-        touched = stored.where(F.col("batch_id") == batch_id).select("event_date").distinct()
-        daily = daily_kpis_from_user_days(stored.join(touched, "event_date", "left_semi"))
+        recs = accepted(batch).persist()
+        touched = recs.select(F.to_date("time").alias("event_date")).distinct()
+        seen = (spark.read.schema(USER_KEY_SCHEMA).parquet(keys_path)
+                .where(F.col("batch_id") < batch_id)
+                .join(touched, "event_date", "left_semi"))
+        new_keys, deltas = batch_deltas(recs, seen, batch_id)
+        write_partitions(new_keys, keys_path, ("event_date", "batch_id"))
+        write_partitions(deltas, deltas_path, ("batch_id",))
+        stored = (spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
+                  .where(F.col("batch_id") <= batch_id))
+        daily = daily_kpis_from_deltas(stored.join(touched, "event_date", "left_semi"))
         write_partitions(daily, f"{root}/daily_kpis")
+        recs.unpersist()
 
+    for path, schema in ((keys_path, USER_KEY_SCHEMA), (deltas_path, DELTA_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
     writer = (parsed.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/_checkpoints/daily"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -147,5 +191,5 @@ def start_daily_kpis(spark: SparkSession, source_path: str, root: str,
 
 def read_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The daily KPI table kept by the stream."""
-    return spark.read.parquet(f"{root}/daily_kpis").select(
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{root}/daily_kpis").select(
         "event_date", "feed_dau", "likes", "views", "ctr", "message_dau", "messages_sent")

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kpiwatch.functions.scalars import ctr
 from kpiwatch.operators import buckets as B
 from kpiwatch.sources.logs import BUS_TABLE, read_bus, table_path
 from kpiwatch.sources.outbox import read_outbox
@@ -131,15 +132,26 @@ def test_daily_kpi_stream_restart_equals_batch(spark, tmp_path, bus_parts):
     root = two_phase(spark, tmp_path, bus_parts, metrics.start_daily_kpis, "daily")
     got = metrics.read_daily_kpis(spark, root)
     recs = bus.accepted(bus.parse_records(bus.distinct_records(read_bus(spark, sf_dir("sf0.01")))))
-    ud = (recs.groupBy(F.to_date("time").alias("event_date"), "topic", "user_id")
-          .agg(F.count_if(F.col("action") == "view").alias("views"),
-               F.count_if(F.col("action") == "like").alias("likes"),
-               F.count(F.lit(1)).alias("records")))
-    expected = metrics.daily_kpis_from_user_days(ud)
+    feed = F.col("topic") == bus.FEED_TOPIC
+    msg = F.col("topic") == bus.MESSAGE_TOPIC
+    expected = (recs.groupBy(F.to_date("time").alias("event_date"))
+                .agg(F.count_distinct(F.when(feed, F.col("user_id"))).alias("feed_dau"),
+                     F.count_if(feed & (F.col("action") == "like")).alias("likes"),
+                     F.count_if(feed & (F.col("action") == "view")).alias("views"),
+                     F.count_distinct(F.when(msg, F.col("user_id"))).alias("message_dau"),
+                     F.count_if(msg).alias("messages_sent"))
+                .withColumn("ctr", ctr("likes", "views"))
+                .select("event_date", "feed_dau", "likes", "views", "ctr", "message_dau", "messages_sent"))
     assert rows(got) == rows(expected)
     assert got.count() == got.select("event_date").distinct().count()
 
 
+def test_daily_kpi_stream_counts_each_user_day_once(spark, tmp_path, bus_parts):
+    root = two_phase(spark, tmp_path, bus_parts, metrics.start_daily_kpis, "daily-keys")
+    keys = spark.read.schema(metrics.USER_KEY_SCHEMA).parquet(f"{root}/user_keys")
+    assert keys.count() == keys.select("event_date", "topic", "user_id").distinct().count()
+
+
 def test_stream_alert_check_restart_alerts_once(spark, tmp_path, bus_parts):
     root = two_phase(spark, tmp_path, bus_parts, alerts.start_stream_alert_check, "alerts")
     history = alerts.read_history(spark, root)
