@@ -17,6 +17,7 @@ from kpiwatch.functions.scalars import slot_label
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.plans.alerting import alert_items
+from kpiwatch.sources.logs import ensure_folder
 from kpiwatch.sources.outbox import write_outbox
 from kpiwatch.streaming.bus import FEED_TOPIC
 from kpiwatch.streaming.ingest import parsed_stream
@@ -67,6 +68,7 @@ def start_stream_alert_check(spark: SparkSession, source_path: str, root: str,
         alerting = fitted.join(newest_fresh.select("metric"), "metric", "left_semi")
         write_outbox(alert_items(alerting), f"{root}/outbox", JOB, f"batch {batch_id:08d}")
 
+    ensure_folder(spark, f"{root}/history")
     writer = (buckets.writeStream.foreachBatch(write_batch).outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoints/alerts"))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -3,10 +3,10 @@
 Redeliveries are dropped by bus coordinate with state bounded by a watermark
 on arrival time, records are parsed with an explicit schema, accepted ones
 are appended to the log of their topic and rejected ones to a quarantine
-table. Each micro-batch writes under its own ``batch_id`` folder with
-overwrite, so a batch replayed after a failure replaces its own output and
-the checkpoint makes a restart continue where the last committed batch
-ended: every record lands exactly once.
+table. Each micro-batch writes partitions keyed by its ``batch_id`` with
+dynamic overwrite, so a batch replayed after a failure replaces its own
+output, and the checkpoint makes a restart continue where the last
+committed batch ended: every record lands exactly once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiwatch.sources.logs import BUS_SCHEMA, stream_source
+from kpiwatch.sources.loads import write_partitions
+from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
 from kpiwatch.streaming.bus import (
     ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, parse_records, rejected,
 )
@@ -71,11 +72,15 @@ def parsed_stream(spark: SparkSession, source_path: str,
     return parse_records(stream_source(spark, source_path, BUS_SCHEMA, max_files_per_trigger))
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_cols=()) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(f"{path}/batch_id={batch_id}")
+def _write_batch_partitions(df: DataFrame, path: str, batch_id: int, by_date: bool) -> None:
+    """Write one batch's rows, replacing only partitions of this batch id.
+
+    Logs are laid out by date first, so a reader of some days lists only
+    their folders; the batch id below the date makes a replayed batch
+    replace exactly what it wrote before.
+    """
+    cols = ("event_date", "batch_id") if by_date else ("batch_id",)
+    write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, cols)
 
 
 def start_event_stream_load(spark: SparkSession, source_path: str, root: str,
@@ -87,13 +92,15 @@ def start_event_stream_load(spark: SparkSession, source_path: str, root: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good = accepted(batch).withColumn("event_date", F.to_date("time"))
-        _overwrite_batch(good.where(F.col("topic") == FEED_TOPIC), f"{root}/feed_log",
-                         batch_id, ("event_date",))
-        _overwrite_batch(good.where(F.col("topic") == MESSAGE_TOPIC), f"{root}/message_log",
-                         batch_id, ("event_date",))
-        _overwrite_batch(rejected(batch), f"{root}/quarantine", batch_id)
+        _write_batch_partitions(good.where(F.col("topic") == FEED_TOPIC), f"{root}/feed_log",
+                                batch_id, by_date=True)
+        _write_batch_partitions(good.where(F.col("topic") == MESSAGE_TOPIC),
+                                f"{root}/message_log", batch_id, by_date=True)
+        _write_batch_partitions(rejected(batch), f"{root}/quarantine", batch_id, by_date=False)
         batch.unpersist()
 
+    for table in ("feed_log", "message_log", "quarantine"):
+        ensure_folder(spark, f"{root}/{table}")
     writer = (parsed.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/_checkpoints/ingest"))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiwatch.functions.scalars import ctr
 from kpiwatch.operators.buckets import FEED_METRICS, MESSAGE_METRICS
 from kpiwatch.sources.loads import write_partitions
+from kpiwatch.sources.logs import ensure_folder
 from kpiwatch.streaming.bus import BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted
 from kpiwatch.streaming.ingest import bus_stream, parsed_stream
 
@@ -181,8 +182,8 @@ def start_daily_kpis(spark: SparkSession, source_path: str, root: str,
         write_partitions(daily, f"{root}/daily_kpis")
         recs.unpersist()
 
-    for path, schema in ((keys_path, USER_KEY_SCHEMA), (deltas_path, DELTA_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    for path in (keys_path, deltas_path, f"{root}/daily_kpis"):
+        ensure_folder(spark, path)
     writer = (parsed.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/_checkpoints/daily"))
     writer = writer.trigger(availableNow=True) if available_now else writer
