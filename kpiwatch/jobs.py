@@ -28,11 +28,13 @@ from kpiwatch.sources.outbox import read_outbox, write_outbox
 from kpiwatch.streaming import alerts as stream_alerts
 from kpiwatch.streaming import bus, ingest, metrics
 
+# Default run times: the alert check's as_of and the daily report's date.
 ALERT_AS_OF = "2026-02-22 13:07:00"
 REPORT_DATE = "2026-02-22"
 
 
-def _logs(spark: SparkSession, data_dir: str):
+def read_logs(spark: SparkSession, data_dir: str):
+    """The feed and message logs of a data folder, with the session set to UTC."""
     use_utc(spark)
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
@@ -42,44 +44,44 @@ def _logs(spark: SparkSession, data_dir: str):
 
 def feed_daily_kpis(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """DAU, likes, views and CTR for each of the last seven whole days."""
-    feed, _ = _logs(spark, data_dir)
+    feed, _ = read_logs(spark, data_dir)
     return K.feed_daily_kpis(feed, as_of)
 
 
 def message_daily_kpis(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Distinct senders and messages sent for each of the last seven days."""
-    _, messages = _logs(spark, data_dir)
+    _, messages = read_logs(spark, data_dir)
     return K.message_daily_kpis(messages, as_of)
 
 
 def daily_kpis_zero_filled(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Both services' seven-day KPIs with a row for every calendar day."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return K.daily_kpis_zero_filled(feed, messages, as_of)
 
 
 def kpis_on_date(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
                  days_back: int = 1) -> DataFrame:
     """Both services' KPIs of one day ``days_back`` days before the run date."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return K.kpis_on_date(feed, messages, as_of, days_back)
 
 
 def message_kpi_change(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Messenger KPIs with their day-over-day change and signed labels."""
-    _, messages = _logs(spark, data_dir)
+    _, messages = read_logs(spark, data_dir)
     return K.message_kpi_change(messages, as_of)
 
 
 def app_dau_overlap(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Per day, users of the feed, the messenger, both and either."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return K.app_dau_overlap(feed, messages, as_of)
 
 
 def dau_approx_daily(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Daily distinct users of both services from HyperLogLog++ sketches."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return K.dau_approx_daily(feed, messages, as_of)
 
 
@@ -88,25 +90,25 @@ def dau_approx_daily(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> D
 
 def feed_buckets_15m(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Feed metrics per non-empty quarter hour over three weeks of closed buckets."""
-    feed, _ = _logs(spark, data_dir)
+    feed, _ = read_logs(spark, data_dir)
     return B.feed_buckets(feed, as_of)
 
 
 def message_buckets_15m(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Messenger metrics per non-empty quarter hour over two weeks of closed buckets."""
-    _, messages = _logs(spark, data_dir)
+    _, messages = read_logs(spark, data_dir)
     return B.message_buckets(messages, as_of)
 
 
 def metric_series(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """The nine detector series in long form."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return B.metric_series(feed, messages, as_of)
 
 
 def empty_buckets(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Quarter hours without any event inside each detector history."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return B.empty_buckets(feed, messages, as_of)
 
 
@@ -117,7 +119,7 @@ def bucket_change(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> Data
 
 def bucket_users_approx(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Estimated distinct users per quarter hour of both logs."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return B.bucket_users_approx(feed, messages, as_of)
 
 
@@ -189,7 +191,7 @@ def residual_quartiles_approx(spark: SparkSession, data_dir: str, as_of=ALERT_AS
 
 
 def _segments(spark: SparkSession, data_dir: str, as_of):
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return S.feed_segment_daily(feed, as_of), S.message_segment_daily(messages, as_of)
 
 
@@ -253,19 +255,19 @@ def stack_layers(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataF
 
 def report_line_points(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Points of the report's five seven-day line charts."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return R.report_line_points(feed, messages, as_of)
 
 
 def feed_report_text(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Yesterday's feed summary message."""
-    feed, _ = _logs(spark, data_dir)
+    feed, _ = read_logs(spark, data_dir)
     return R.feed_report_text(feed, as_of)
 
 
 def message_report_text(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Yesterday's messenger summary message with day-over-day changes."""
-    _, messages = _logs(spark, data_dir)
+    _, messages = read_logs(spark, data_dir)
     return R.message_report_text(messages, as_of)
 
 
@@ -277,7 +279,7 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     folder; a rerun of the same date replaces that run's items. The points
     returned are those stored, read back from the outbox.
     """
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     root = outbox_root or new_work_dir(spark, "outbox")
     run_id = run_date(as_of).isoformat()
     write_outbox(R.daily_report_items(feed, messages, as_of), root, "daily_report", run_id)
@@ -314,34 +316,34 @@ def residual_chart_points(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF)
 def alert_check(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
                 outbox_root: str | None = None) -> DataFrame:
     """The fifteen-minute check: store alerts in the outbox and return the scores."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     root = outbox_root or new_work_dir(spark, "outbox")
     return A.alert_check(feed, messages, as_of, root)
 
 
 def hourly_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """The detector on hourly buckets with a daily period of 24."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return A.hourly_alert_scores(feed, messages, as_of)
 
 
 def country_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """The alert check for every country's own series."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return A.country_alert_scores(feed, messages, as_of)
 
 
 def alert_backtest(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
                    runs: int = 96) -> DataFrame:
     """Scores the check would have given at each quarter hour of the last day."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return A.alert_backtest(feed, messages, as_of, runs)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
                     runs: int = 96) -> DataFrame:
     """Alert counts of the replayed check over a grid of multipliers."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return A.threshold_sweep(feed, messages, as_of, runs)
 
 
@@ -355,7 +357,7 @@ def _loaded(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def feed_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the raw feed table into a date-partitioned log; returns the loaded log."""
-    feed, _ = _logs(spark, data_dir)
+    feed, _ = read_logs(spark, data_dir)
     root = work_dir or new_work_dir(spark, "feed-load")
     load_feed_log(feed, f"{root}/feed_log", f"{root}/feed_quarantine")
     return _loaded(spark, f"{root}/feed_log", FEED_SCHEMA)
@@ -363,7 +365,7 @@ def feed_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 def message_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the raw message table into a date-partitioned log; returns the loaded log."""
-    _, messages = _logs(spark, data_dir)
+    _, messages = read_logs(spark, data_dir)
     root = work_dir or new_work_dir(spark, "message-load")
     load_message_log(messages, f"{root}/message_log", f"{root}/message_quarantine")
     return _loaded(spark, f"{root}/message_log", MESSAGE_SCHEMA)
@@ -371,7 +373,7 @@ def message_log_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume, null, unknown-value and repeated-row counts of both logs."""
-    feed, messages = _logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir)
     return Q.log_quality_summary(feed, messages)
 
 

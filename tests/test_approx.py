@@ -14,7 +14,7 @@ AS_OF = "2026-02-22 13:07:00"
 
 def test_daily_dau_estimates_within_five_percent(spark):
     data = sf_dir("sf0.1")
-    feed, msgs = jobs._logs(spark, data)
+    feed, msgs = jobs.read_logs(spark, data)
     est = {str(r["event_date"]): r for r in K.dau_approx_daily(feed, msgs, "2026-02-22").collect()}
     exact_f = {str(r["event_date"]): r["dau"] for r in K.feed_daily_kpis(feed, "2026-02-22").collect()}
     exact_m = {str(r["event_date"]): r["dau"] for r in K.message_daily_kpis(msgs, "2026-02-22").collect()}
@@ -25,14 +25,14 @@ def test_daily_dau_estimates_within_five_percent(spark):
 
 
 def test_repeated_rows_do_not_change_estimates(spark):
-    feed, msgs = jobs._logs(spark, sf_dir("sf0.01"))
+    feed, msgs = jobs.read_logs(spark, sf_dir("sf0.01"))
     a = sorted(tuple(r) for r in K.dau_approx_daily(feed, msgs, "2026-02-22").collect())
     b = sorted(tuple(r) for r in K.dau_approx_daily(feed.unionByName(feed), msgs, "2026-02-22").collect())
     assert a == b
 
 
 def test_bucket_user_estimates_within_bounds(spark):
-    feed, msgs = jobs._logs(spark, sf_dir("sf0.1"))
+    feed, msgs = jobs.read_logs(spark, sf_dir("sf0.1"))
     est = {(r["service"], r["ts"]): r["users"] for r in B.bucket_users_approx(feed, msgs, AS_OF).collect()}
     exact = {("feed", r["ts"]): r["feed_users"] for r in B.feed_buckets(feed, AS_OF).collect()}
     exact.update({("messages", r["ts"]): r["message_users"] for r in B.message_buckets(msgs, AS_OF).collect()})
@@ -43,7 +43,7 @@ def test_bucket_user_estimates_within_bounds(spark):
 
 
 def test_approximate_quartiles_within_rank_error(spark):
-    feed, msgs = jobs._logs(spark, sf_dir("sf0.01"))
+    feed, msgs = jobs.read_logs(spark, sf_dir("sf0.01"))
     dec = D.decompose(B.metric_series(feed, msgs, AS_OF))
     approx = {r["metric"]: r for r in D.residual_quartiles_approx(dec).collect()}
     residuals = (dec.where(F.col("residual").isNotNull()).groupBy("metric")

@@ -13,7 +13,7 @@ from tests.conftest import sf_dir
 
 
 def test_backtest_equals_single_runs_across_midnight(spark):
-    feed, msgs = jobs._logs(spark, sf_dir("sf0.01"))
+    feed, msgs = jobs.read_logs(spark, sf_dir("sf0.01"))
     last = "2026-02-22 00:20:00"
     got = {(r["run_ts"], r["metric"]): (r["ts"], r["value"], r["score"])
            for r in A.alert_backtest(feed, msgs, last, runs=3).collect()}
@@ -29,7 +29,7 @@ def test_backtest_equals_single_runs_across_midnight(spark):
 
 
 def test_threshold_sweep_laws(spark):
-    feed, msgs = jobs._logs(spark, sf_dir("sf0.01"))
+    feed, msgs = jobs.read_logs(spark, sf_dir("sf0.01"))
     rows = A.threshold_sweep(feed, msgs, "2026-02-22 13:07:00", runs=8).collect()
     assert len(rows) == 16 * 9
     by = {(r["k_sigma"], r["k_iqr"], r["metric"]): r for r in rows}

@@ -13,7 +13,7 @@ AS_OF = "2026-02-22 13:07:00"
 
 
 def test_countries_do_not_affect_each_other_and_one_country_equals_the_plain_check(spark):
-    feed, msgs = jobs._logs(spark, sf_dir("sf0.01"))
+    feed, msgs = jobs.read_logs(spark, sf_dir("sf0.01"))
     country = feed.groupBy("country").count().orderBy(F.desc("count"), "country").first()["country"]
     everyone = {r["metric"]: (r["ts"], r["value"], r["score"])
                 for r in A.country_alert_scores(feed, msgs, AS_OF).collect() if r["country"] == country}
