@@ -93,3 +93,12 @@ def test_series_tail_keeps_newest_rows(spark):
     assert len(tail) == 6
     assert min(r["value"] for r in tail) == 14.0
     assert len(D.series_tail(fitted, periods=30, period=2).collect()) == 20
+
+
+def test_trend_counts_rows_not_time_across_a_gap(spark):
+    t0 = dt.datetime(2026, 1, 1)
+    times = [t0 + dt.timedelta(minutes=15 * i) for i in (0, 1, 2, 10, 11)]
+    rows = [("m", t, t.strftime("%H:%M"), float(v)) for t, v in zip(times, (1, 2, 3, 4, 5))]
+    df = spark.createDataFrame(rows, "metric string, ts timestamp, slot string, value double")
+    trend = [r["trend"] for r in D.rolling_trend(df, period=3).orderBy("ts").collect()]
+    assert trend == [None, None, 2.0, 3.0, 4.0]
