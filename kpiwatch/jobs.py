@@ -20,7 +20,7 @@ from kpiwatch.operators import segments as S
 from kpiwatch.plans import alerting as A
 from kpiwatch.plans import report as R
 from kpiwatch.session import new_work_dir, use_utc
-from kpiwatch.sources.loads import load_feed_log, load_message_log
+from kpiwatch.sources.loads import load_feed_log, load_message_log, log_path
 from kpiwatch.sources.logs import (
     BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, read_bus, read_feed, read_messages, table_path,
 )
@@ -359,16 +359,16 @@ def feed_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Load the raw feed table into a date-partitioned log; returns the loaded log."""
     feed, _ = read_logs(spark, data_dir)
     root = work_dir or new_work_dir(spark, "feed-load")
-    load_feed_log(feed, f"{root}/feed_log", f"{root}/feed_quarantine")
-    return _loaded(spark, f"{root}/feed_log", FEED_SCHEMA)
+    load_feed_log(feed, root)
+    return _loaded(spark, log_path(root), FEED_SCHEMA)
 
 
 def message_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the raw message table into a date-partitioned log; returns the loaded log."""
     _, messages = read_logs(spark, data_dir)
     root = work_dir or new_work_dir(spark, "message-load")
-    load_message_log(messages, f"{root}/message_log", f"{root}/message_quarantine")
-    return _loaded(spark, f"{root}/message_log", MESSAGE_SCHEMA)
+    load_message_log(messages, root)
+    return _loaded(spark, log_path(root), MESSAGE_SCHEMA)
 
 
 def log_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

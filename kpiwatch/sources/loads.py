@@ -2,11 +2,14 @@
 
 Accepted rows keep all their columns unchanged and gain ``event_date``;
 rejected rows go to a quarantine table with the first reason that applies.
-Both writes overwrite only the date partitions present in the input
-(dynamic partition overwrite), so a rerun over the same input replaces
-what it wrote and never duplicates it, while other dates stay untouched.
-Writing is partitioned on the fly inside each task, with no shuffle, so a
-day holding most of the rows is still written by many tasks in parallel.
+Both come from one pass over the input: every row is tagged once and
+written under ``status=accepted`` (the log) or ``status=rejected`` (the
+quarantine), each partitioned by date. The write overwrites only the
+partitions present in the input (dynamic partition overwrite), so a rerun
+over the same input replaces what it wrote and never duplicates it, while
+other dates stay untouched. Rows are partitioned on the fly inside each task,
+with no shuffle, so a day holding most of the rows is still written by many
+tasks in parallel.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.operators.kpis import event_date
 from kpiwatch.operators.quality import KNOWN_ACTIONS
+from kpiwatch.sources.logs import ensure_folder
 
 PARTITION = "event_date"
 
@@ -26,44 +30,51 @@ def write_partitions(df: DataFrame, path: str, partition_cols=(PARTITION,)) -> N
      .partitionBy(*partition_cols).parquet(path))
 
 
-def split_feed(feed: DataFrame):
-    """Accepted feed rows and rejected ones with their ``reason``.
+def feed_reason():
+    """Why a feed row is unusable, or NULL when it is accepted.
 
     A row is usable when it has a time and its action is exactly 'view' or
     'like'; case and white space matter.
     """
     ok_action = F.coalesce(F.col("action").isin(*KNOWN_ACTIONS), F.lit(False))
-    reason = (F.when(F.col("time").isNull(), F.lit("no_time"))
-              .when(~ok_action, F.lit("bad_action")))
-    tagged = feed.select("*", event_date().alias(PARTITION), reason.alias("reason"))
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    return accepted, tagged.where(F.col("reason").isNotNull())
+    return (F.when(F.col("time").isNull(), F.lit("no_time"))
+            .when(~ok_action, F.lit("bad_action")))
 
 
-def split_messages(messages: DataFrame):
-    """Accepted message rows (time and sender present) and rejected ones."""
-    reason = (F.when(F.col("time").isNull(), F.lit("no_time"))
-              .when(F.col("user_id").isNull(), F.lit("no_sender")))
-    tagged = messages.select("*", event_date().alias(PARTITION), reason.alias("reason"))
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    return accepted, tagged.where(F.col("reason").isNotNull())
+def message_reason():
+    """Why a message row is unusable (no time, no sender), or NULL."""
+    return (F.when(F.col("time").isNull(), F.lit("no_time"))
+            .when(F.col("user_id").isNull(), F.lit("no_sender")))
 
 
-def load_log(raw: DataFrame, splitter, log_path: str, quarantine_path: str) -> None:
-    """Write accepted rows to the log and rejected rows to the quarantine."""
-    accepted, rejected = splitter(raw)
-    write_partitions(accepted, log_path)
-    write_partitions(rejected, quarantine_path)
+def log_path(root: str) -> str:
+    """The loaded log inside a load folder, a table partitioned by date."""
+    return f"{root}/status=accepted"
 
 
-def load_feed_log(raw: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Load raw feed rows into the feed log partitioned by date."""
-    load_log(raw, split_feed, log_path, quarantine_path)
+def quarantine_path(root: str) -> str:
+    """The quarantine inside a load folder: rejected rows with their reason."""
+    return f"{root}/status=rejected"
 
 
-def load_message_log(raw: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Load raw message rows into the message log partitioned by date."""
-    load_log(raw, split_messages, log_path, quarantine_path)
+def load_log(raw: DataFrame, reason, root: str) -> None:
+    """Tag every row once and write the log and the quarantine in one pass."""
+    status = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    tagged = raw.select("*", event_date().alias(PARTITION), reason.alias("reason"),
+                        status.alias("status"))
+    write_partitions(tagged, root, ("status", PARTITION))
+    ensure_folder(raw.sparkSession, log_path(root))
+    ensure_folder(raw.sparkSession, quarantine_path(root))
+
+
+def load_feed_log(raw: DataFrame, root: str) -> None:
+    """Load raw feed rows into the feed log partitioned by date, under ``root``."""
+    load_log(raw, feed_reason(), root)
+
+
+def load_message_log(raw: DataFrame, root: str) -> None:
+    """Load raw message rows into the message log partitioned by date, under ``root``."""
+    load_log(raw, message_reason(), root)
 
 
 FEED_LOG_LOAD_SQL = """

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from kpiwatch import jobs
 from kpiwatch.sources.logs import FEED_SCHEMA, MESSAGE_SCHEMA
 
+from kpiwatch.sources.loads import load_feed_log, load_message_log, log_path, quarantine_path
+
 from tests.builders import feed_rows, message_rows
 from tests.conftest import sf_dir
 
@@ -18,7 +20,7 @@ def test_feed_load_rerun_replaces_partitions(spark, tmp_path):
     raw = spark.read.schema(FEED_SCHEMA).parquet(f"{data}/feed_actions.parquet")
     bad = raw.where(~F.coalesce(F.col("action").isin("view", "like"), F.lit(False))).count()
     assert first + bad == raw.count()
-    quarantine = spark.read.parquet(f"{root}/feed_quarantine")
+    quarantine = spark.read.parquet(quarantine_path(root))
     assert quarantine.count() == bad
     assert {r["reason"] for r in quarantine.select("reason").distinct().collect()} <= {"bad_action", "no_time"}
 
@@ -29,20 +31,21 @@ def test_message_load_sets_aside_rows_without_sender(spark, tmp_path):
     loaded = jobs.message_log_load(spark, data, work_dir=root)
     raw = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{data}/message_actions.parquet")
     assert loaded.count() == raw.where(F.col("user_id").isNotNull()).count()
-    q = spark.read.parquet(f"{root}/message_quarantine")
+    q = spark.read.parquet(quarantine_path(root))
     assert q.count() == raw.where(F.col("user_id").isNull()).count()
     assert {r["reason"] for r in q.select("reason").distinct().collect()} == {"no_sender"}
 
 
 def test_load_keeps_values_exactly(spark, tmp_path):
-    from kpiwatch.sources.loads import load_feed_log, load_message_log
     feed = feed_rows(spark, [(1, "view", "2026-02-21 10:00:00", " iOS", "ads "),
                              (2, "View", "2026-02-21 10:00:00", "iOS", "ads"),
                              (None, "like", "2031-01-01 00:00:00", None, None)])
-    load_feed_log(feed, str(tmp_path / "f"), str(tmp_path / "fq"))
+    load_feed_log(feed, str(tmp_path / "f"))
     got = sorted((r["user_id"] or 0, r["os"], r["source"], str(r["event_date"]))
-                 for r in spark.read.parquet(str(tmp_path / "f")).collect())
+                 for r in spark.read.parquet(log_path(str(tmp_path / "f"))).collect())
     assert got == [(0, None, None, "2031-01-01"), (1, " iOS", "ads ", "2026-02-21")]
     msgs = message_rows(spark, [(None, "2026-02-21 10:00:00", "iOS", "ads"), (3, "2026-02-21 10:00:00", "Web", "x")])
-    load_message_log(msgs, str(tmp_path / "m"), str(tmp_path / "mq"))
-    assert [r["os"] for r in spark.read.parquet(str(tmp_path / "m")).collect()] == ["Web"]
+    load_message_log(msgs, str(tmp_path / "m"))
+    assert [r["os"] for r in spark.read.parquet(log_path(str(tmp_path / "m"))).collect()] == ["Web"]
+    assert [r["reason"] for r in spark.read.parquet(quarantine_path(str(tmp_path / "m"))).collect()] == [
+        "no_sender"]
