@@ -63,3 +63,12 @@ def test_alert_check_stores_three_items_per_alert(spark, tmp_path):
     marks = [text.index(first["direction"]), text.index(first["metric"]),
              text.index(f"{first['value']:.2f}"), text.index(change)]
     assert marks == sorted(marks)
+
+
+def test_alert_scores_are_not_vacuous(spark):
+    rows = {r["metric"]: r for r in jobs.alert_scores(spark, sf_dir("sf0.01")).collect()}
+    assert len(rows) == 9
+    assert any(r["score"] > 0 for r in rows.values())
+    assert rows["ctr"]["residual"] is not None
+    spread = {r["metric"]: r for r in jobs.residual_spread(spark, sf_dir("sf0.01")).collect()}
+    assert spread["ctr"]["n"] > 1000
