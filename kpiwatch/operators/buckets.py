@@ -90,6 +90,36 @@ def metric_series(feed: DataFrame, messages: DataFrame, as_of, minutes: int = 15
     return f.unionByName(m)
 
 
+# Columns of a stored bucket table (service, ts, users, ...) that hold each metric.
+STORED_METRIC_COLUMNS = {
+    "feed": (("feed_users", "users"), ("views", "views"), ("likes", "likes"), ("ctr", "ctr"),
+             ("actions_ios", "actions_ios"), ("actions_android", "actions_android")),
+    "messages": (("message_users", "users"), ("messages_ios", "messages_ios"),
+                 ("messages_android", "messages_android")),
+}
+
+
+def series_from_bucket_table(buckets: DataFrame, as_of, minutes: int = 15,
+                             feed_days: int = FEED_HISTORY_DAYS,
+                             message_days: int = MESSAGE_HISTORY_DAYS) -> DataFrame:
+    """The nine detector series read from a stored bucket table.
+
+    ``buckets`` has one row per service and bucket (see the bucket merge).
+    Reading it replaces a scan of weeks of raw events by one of at most a few
+    thousand rows per service; the series equal ``metric_series``.
+    """
+    d, end = run_date(as_of), open_bucket_start(as_of, minutes)
+    parts = []
+    for service, days in (("feed", feed_days), ("messages", message_days)):
+        rows = buckets.where((F.col("service") == service)
+                             & (F.col("ts") >= ts_lit(day_start(d, days)))
+                             & (F.col("ts") < ts_lit(end)))
+        wide = rows.select("ts", slot_label("ts").alias("slot"),
+                           *[F.col(c).alias(m) for m, c in STORED_METRIC_COLUMNS[service]])
+        parts.append(metrics_long(wide, [m for m, _ in STORED_METRIC_COLUMNS[service]]))
+    return parts[0].unionByName(parts[1])
+
+
 def bucket_spine(spark, start: dt.datetime, end: dt.datetime, minutes: int = 15) -> DataFrame:
     """Every bucket start from ``start`` up to, not including, ``end``."""
     n = int((end - start) // dt.timedelta(minutes=minutes))

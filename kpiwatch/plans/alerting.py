@@ -152,6 +152,22 @@ def alert_check(feed: DataFrame, messages: DataFrame, as_of, outbox_root: str,
     return D.scores_from_fit(fitted).select("metric", "ts", "value", "score")
 
 
+def alert_check_from_buckets(buckets: DataFrame, as_of, outbox_root: str,
+                             job: str = "alert_check", period: int = D.PERIOD,
+                             k_sigma: float = D.K_SIGMA, k_iqr: float = D.K_IQR) -> DataFrame:
+    """The alert check on a stored bucket table kept current by the bucket merge.
+
+    This is the path for frequent checks at scale: each run reads the few
+    thousand stored buckets of its history instead of weeks of raw events,
+    and gives the same scores and items as ``alert_check``.
+    """
+    fitted = cut_lineage(D.fit(B.series_from_bucket_table(buckets, as_of), period, k_sigma, k_iqr),
+                         "fitted-series")
+    write_outbox(alert_items(fitted, period=period, k_sigma=k_sigma),
+                 outbox_root, job, run_id_of(as_of))
+    return D.scores_from_fit(fitted).select("metric", "ts", "value", "score")
+
+
 def hourly_alert_scores(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     """The detector on hourly buckets with a 24-point daily period."""
     series = B.metric_series(feed, messages, as_of, minutes=60)

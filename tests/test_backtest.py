@@ -49,3 +49,15 @@ def test_threshold_sweep_laws(spark):
     counted = {r["metric"]: r["n"] for r in replay.groupBy("metric")
                .agg(F.count_if(F.col("score") > 0).alias("n")).collect()}
     assert default == counted
+
+
+def test_series_from_stored_buckets_equal_series_from_raw_events(spark):
+    from kpiwatch.plans import maintenance
+    feed, msgs = jobs.read_logs(spark, sf_dir("odd"))
+    as_of = "2026-02-22 13:07:00"
+    stored = maintenance.bucket_metrics_all(feed, msgs)
+    a = sorted((r["metric"], r["ts"], r["slot"], r["value"])
+               for r in B.series_from_bucket_table(stored, as_of).collect())
+    b = sorted((r["metric"], r["ts"], r["slot"], r["value"])
+               for r in B.metric_series(feed, msgs, as_of).collect())
+    assert a == b
