@@ -12,16 +12,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from kpiwatch import jobs
 from kpiwatch.session import build_session
 
 
 def job_names() -> list[str]:
-    """Public job functions: those taking (spark, data_dir, ...)."""
+    """Public jobs: functions taking (spark, data_dir, ...) and returning a DataFrame."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+        sig = inspect.signature(fn)
+        if (fn.__module__ == jobs.__name__ and not name.startswith("_")
+                and list(sig.parameters)[:2] == ["spark", "data_dir"]
+                and sig.return_annotation in ("DataFrame", DataFrame)):
             names.append(name)
     return sorted(names)
 
