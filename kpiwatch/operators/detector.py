@@ -37,6 +37,13 @@ K_IQR = 1.5
 PERIODS_SHOWN = 3
 
 
+def period_for(minutes: int) -> int:
+    """Buckets in a day: the seasonal period of a series of that bucket width."""
+    if (24 * 60) % minutes:
+        raise ValueError("bucket width must divide 24 hours")
+    return 24 * 60 // minutes
+
+
 def _series_window(keys):
     return Window.partitionBy(*keys, "metric")
 

@@ -171,7 +171,7 @@ def alert_check_from_buckets(buckets: DataFrame, as_of, outbox_root: str,
 def hourly_alert_scores(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     """The detector on hourly buckets with a 24-point daily period."""
     series = B.metric_series(feed, messages, as_of, minutes=60)
-    return D.alert_scores(series, period=24).select("metric", "ts", "value", "score")
+    return D.alert_scores(series, period=D.period_for(60)).select("metric", "ts", "value", "score")
 
 
 def country_alert_scores(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:

@@ -59,3 +59,11 @@ def test_open_bucket_start():
     assert open_bucket_start("2026-02-22 13:07:00") == dt.datetime(2026, 2, 22, 13, 0)
     assert open_bucket_start("2026-02-22 13:00:00") == dt.datetime(2026, 2, 22, 13, 0)
     assert open_bucket_start("2026-02-22 13:07:00", 60) == dt.datetime(2026, 2, 22, 13, 0)
+
+
+def test_period_is_buckets_per_day():
+    import pytest
+    from kpiwatch.operators.detector import period_for
+    assert (period_for(15), period_for(60)) == (96, 24)
+    with pytest.raises(ValueError):
+        period_for(7)
