@@ -96,3 +96,17 @@ def test_base_tables_agree_with_direct_aggregates(spark, events):
         S.feed_segment_daily(feed, as_of))
     assert rows(S.message_segments_from(K.message_user_segments(K.trailing_days(msgs, as_of)))) == rows(
         S.message_segment_daily(msgs, as_of))
+
+
+@SETTINGS
+@given(events=st.lists(event, min_size=1, max_size=80), msg_events=st.lists(event, min_size=0, max_size=40))
+def test_cube_shares_equal_sums_over_the_materialized_cube(spark, events, msg_events):
+    feed = feed_rows(spark, events)
+    msgs = message_rows(spark, [(u, t, o, s) for u, _, t, o, s in msg_events])
+    as_of = "2026-02-23"
+    fs, ms = S.feed_segment_daily(feed, as_of), S.message_segment_daily(msgs, as_of)
+    fast = {(r[0], r[1], r[2]): r[3] for r in S.cube_shares(fs, ms, as_of).collect()}
+    slow = {(r[0], r[1], r[2]): r[3] for r in S.cube_shares_direct(S.segment_cube(fs, ms), as_of).collect()}
+    assert fast.keys() == slow.keys() and len(fast) == 84
+    for k, v in fast.items():
+        assert (v is None and slow[k] is None) or v == pytest.approx(slow[k])
