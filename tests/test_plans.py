@@ -1,5 +1,7 @@
 """Plan shape: time filters reach the scan, only needed columns are read, no Python UDFs."""
 
+import re
+
 import pytest
 
 from kpiwatch import jobs
@@ -26,3 +28,13 @@ def test_scan_reads_only_needed_columns(spark):
     assert "user_id" in schema and "action" in schema and "time" in schema
     for unused in ("city", "country", "post_id", "age", "gender"):
         assert unused not in schema
+
+
+def test_one_shuffle_on_the_series_key_serves_every_detector_window(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(jobs.alert_scores(spark, sf_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"Exchange hashpartitioning\(metric#\d+, \d+\)", text)) == 1
+    assert text.count("Window [") >= 4
