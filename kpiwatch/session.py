@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -35,6 +36,20 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the calling process did.
+
+    This serves local sessions started in any folder. On a cluster the
+    library is installed or sent with ``--py-files``, and the path added here
+    is ignored.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
