@@ -44,7 +44,7 @@ def presence(texts: list[bytes]) -> np.ndarray:
     framed = b"  ".join([b"", *texts, b""])
     codes = _PLAIN[np.frombuffer(framed, np.uint8)]
     owner = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
-    owner = np.append(owner, [len(texts) - 1] * (len(codes) - len(owner))) if texts else owner
+    owner = np.append(owner, [len(texts) - 1] * 2)
     stay = np.ones(len(codes), bool)
     stay[1:] = (codes[1:] != 32) | (codes[:-1] != 32)
     codes, owner = codes[stay], owner[stay]
@@ -79,15 +79,16 @@ def fit_language_model(texts: list[bytes], languages: list[str], landmarks: int
     if not names:
         return LanguageModel([], np.zeros((SPECTRUM + 1, 0), np.float32))
     labels = np.array([names.index(x) for x in languages])
-    rows = np.concatenate([presence(texts[i:i + 256]) for i in range(0, len(texts), 256)])
     turn = np.zeros(len(labels), int)
     for label in range(len(names)):
         turn[labels == label] = np.arange((labels == label).sum())
-    marks = rows[np.argsort(turn, kind="stable")[:landmarks]]
+    marks = presence([texts[i] for i in np.argsort(turn, kind="stable")[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     use = values > 1e-6 * values.max()
-    basis = marks.T @ (vectors[:, use] / np.sqrt(values[use]))
-    features = np.hstack([rows @ basis, np.ones((len(rows), 1))])
+    basis = (marks.T @ (vectors[:, use] / np.sqrt(values[use]))).astype(np.float32)
+    features = np.ones((len(texts), basis.shape[1] + 1))
+    for i in range(0, len(texts), 256):  # presence rows are wide: keep one block of them
+        features[i:i + 256, :-1] = presence(texts[i:i + 256]) @ basis
     targets = np.where(labels[:, None] == np.arange(len(names)), 1.0, -1.0)
     # Every language weighs the same, however many texts it has.
     weight = (1 / np.bincount(labels))[labels][:, None] * len(labels) / len(names)
