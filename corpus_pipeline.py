@@ -22,7 +22,7 @@ from kpiwatch.session import cut_lineage
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
-    model = train_quality_model(jobs.training_rows(spark, data_dir, "quality"))
+    model = train_quality_model(*jobs.training_tables(spark, data_dir))
     scored = score_quality(docs, model, score="_quality", keep_text=True)
     return scored.where(F.col("_quality") >= jobs.GOOD_QUALITY).select(*docs.columns)
 

@@ -41,11 +41,10 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
 
 
-def training_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Labelled documents outside the test fold: id, text and the label."""
-    labels = read(spark, data_dir, "labels").where(F.col(label).isNotNull() & ~held_out(5, 0))
-    return read(spark, data_dir, "documents").select("doc_id", "text").join(
-        labels.select("doc_id", label), "doc_id")
+def training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All documents' texts, and the labels outside the test fold."""
+    return (read(spark, data_dir, "documents").select("doc_id", "text"),
+            read(spark, data_dir, "labels").where(~held_out(5, 0)))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +66,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document by a model of its lines, trained on the labels."""
-    model = train_quality_model(training_rows(spark, data_dir, "quality"))
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs, labels = training_tables(spark, data_dir)
+    model = train_quality_model(docs, labels)
     return _predictions(score_quality(docs, model, score="score"), GOOD_QUALITY)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by a model of its words, trained on the labels."""
-    model = train_toxicity_model(training_rows(spark, data_dir, "toxic"))
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs, labels = training_tables(spark, data_dir)
+    model = train_toxicity_model(docs, labels)
     return _predictions(score_toxicity(docs, model, score="score"), TOXIC)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiwatch.llm.sampling import bounded_sample, fit_logistic, sigmoid
+from kpiwatch.llm.sampling import fit_logistic, labelled_sample, sigmoid
 
 TRAINING_ROWS = 6_000
 TRAINING_LINES = 48
@@ -178,15 +178,14 @@ def fit_quality_model(lines: Lines, good: np.ndarray, steps: int = 250, rate: fl
     return model
 
 
-def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
+def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
                         id_col: str = "doc_id", most: int = TRAINING_ROWS) -> QualityModel:
     """Fit on about ``most`` labelled texts, each by up to ``TRAINING_LINES`` lines from its start.
 
     Only line features reach Spark's driver. Without labelled rows every text
     scores one half.
     """
-    known = labelled.where(F.col(label_col).isNotNull())
-    sample = bounded_sample(known, F.col(id_col), most)
+    sample = labelled_sample(docs, labels, label_col, id_col, most)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,6 +14,17 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
                       < int(share * (1 << 30)))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str,
+                    most: int) -> DataFrame:
+    """The documents of about ``most`` labels, with the label.
+
+    Labels are sampled before the join, so that the side sent to every task
+    is bounded and no text is shuffled.
+    """
+    known = labels.where(F.col(label).isNotNull()).select(id_col, label)
+    return docs.drop(label).join(F.broadcast(bounded_sample(known, F.col(id_col), most)), id_col)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiwatch.llm.sampling import bounded_sample, fit_logistic, sigmoid
+from kpiwatch.llm.sampling import fit_logistic, labelled_sample, sigmoid
 
 DECAY = 0.7
 REACH = 5
@@ -134,11 +134,11 @@ class ToxicityModel:
 
 def fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 40) -> np.ndarray:
     """A linear support vector machine with squared hinge loss, by Newton steps; bias last."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         inside = y * (x @ w) < 1
-        rows = x[inside] * cost[inside, None]
+        rows = x[inside] * cost[inside, None].astype(np.float32)
         new = np.linalg.solve(rows.T @ x[inside] + np.eye(len(w)), rows.T @ y[inside])
         if np.allclose(new, w, atol=1e-6):
             break
@@ -162,7 +162,7 @@ def fit_words(insults: dict[str, int], others: list[str],
     basis = basis[:, use] / np.sqrt(values[use])
     words = [w.encode() for w in [*insults, *others]]
     read = Words.of(words)
-    similar = np.zeros((len(words), len(marks)))
+    similar = np.zeros((len(words), len(marks)), np.float32)
     for column, vector in enumerate(vectors):
         similar[read.texts, column] = read.kernel(vector)
     y = np.array([1.0] * len(insults) + [-1.0] * len(others))
@@ -180,7 +180,7 @@ def insults_and_others(counts: list[tuple[str, int, int]]) -> tuple[dict[str, in
     return insults, [word for word, _, clean in counts if clean > 0 and word not in insults]
 
 
-def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
                          id_col: str = "doc_id", most: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on the sentences of about ``most`` labelled texts.
 
@@ -191,9 +191,8 @@ def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col:
     words that the first one takes for insults most. Only word counts and two
     numbers per text reach Spark's driver.
     """
-    known = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = bounded_sample(known, F.col(id_col), most).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
+    sample = labelled_sample(docs.where(F.col(text_col).isNotNull()), labels, label_col, id_col, most) \
+        .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
     sentences = sample.select("id", "toxic", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("s"))
     words = (sentences.select("id", "toxic", F.explode(F.split("s", r"[^\p{L}]+")).alias("word"))
              .where(F.length("word").between(3, 40)).distinct()
