@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 LONG_FRAGMENT = 100
-CHUNK_CHARACTERS = 2_000_000
+CHUNK_CHARACTERS = 1_000_000
 NEVER = 1 << 30
 # Controls that Python counts as white space and Unicode does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -57,7 +57,7 @@ class Codec:
         self.pieces = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
                                     .replace(r"\s", r"\p{White_Space}"))
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.names = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
 
         symbols = byte_symbols()
         self.byte_ids = np.array([[vocab[c] for c in symbols], [vocab[c + suffix] for c in symbols]])
@@ -167,7 +167,9 @@ class Codec:
             self.known_pieces.clear()
         self.words.update((f" {token}", (i,)) for token, i in self.special.items())
         new = [w for w in words if w not in self.words]
-        split = [self.pieces.findall(w) for w in new]
+        # A word of letters is one piece, and most others are one with a sign behind it.
+        split = [[w] if w.isalpha() else [w[:-1], w[-1]] if w[:-1].isalpha() and w[-1] in ",.;:!?"
+                 else self.pieces.findall(w) for w in new]
         pieces = list({p for ps in split for p in ps if p not in self.known_pieces})
         if pieces:
             self.known_pieces.update(zip(pieces, self.encode_pieces(pieces)))
@@ -190,9 +192,9 @@ class Codec:
             start = match.end()
         return words + normalized_words(text[start:] if start else text)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens of ``ids`` with a space between each two, as a file without decoder asks."""
-        return " ".join([self.names[i] for i in ids])
+        return " ".join(self.names[ids])
 
 
 def normalized_words(text: str) -> list[str]:
@@ -252,7 +254,9 @@ def decode_ids(rows: DataFrame, spec: str, ids: str = "ids", text: str = "decode
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = codec(spec)
         for batch in batches:
-            texts = [decoder.decode(i) if i else "" for i in batch.column(at).to_pylist()]
+            lists = pc.fill_null(batch.column(at), []) if batch.column(at).null_count else batch.column(at)
+            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            texts = [decoder.decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              schema.names)
 
