@@ -196,6 +196,10 @@ class Codec:
         """The tokens of ``ids`` with a space between each two, as a file without decoder asks."""
         return " ".join(self.names[ids])
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return pa.array([self.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+
 
 def normalized_words(text: str) -> list[str]:
     """Lower-cased words between white space; lower case is taken letter by letter."""
@@ -216,14 +220,18 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", ids: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """The rows with the token ids of their text in column ``ids`` instead of the text.
 
     ``spec`` is the text of a tokenizer file. Null and empty texts have no
-    ids. Other columns are kept, but for one already called ``ids``.
+    ids. With ``decoded`` the text decoded from the ids is added under that
+    name, in the same pass. Other columns are kept, but for those that already
+    have one of the new names.
     """
-    kept = [f for f in docs.schema.fields if f.name not in (text_col, ids)]
-    schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    kept = [f for f in docs.schema.fields if f.name not in (text_col, ids, decoded)]
+    schema = T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType())),
+                           *([T.StructField(decoded, T.StringType())] if decoded else [])])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = codec(spec)
@@ -233,7 +241,10 @@ def encode_texts(docs: DataFrame, spec: str, text_col: str = "text", ids: str =
                     np.diff(sizes // CHUNK_CHARACTERS)) + 1):
                 part = batch.slice(rows[0], len(rows)) if len(rows) else batch
                 found = encoder.encode([t or "" for t in part.column(len(kept)).to_pylist()])
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _lists(found)], schema.names)
+                new = [_lists(found)]
+                if decoded:
+                    new.append(encoder.decode_lists(new[0]))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], schema.names)
 
     columns = [F.col(f.name) for f in kept]
     return docs.select(*columns, F.col(text_col)).mapInArrow(encode, schema)
@@ -254,10 +265,7 @@ def decode_ids(rows: DataFrame, spec: str, ids: str = "ids", text: str = "decode
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = codec(spec)
         for batch in batches:
-            lists = pc.fill_null(batch.column(at), []) if batch.column(at).null_count else batch.column(at)
-            flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [decoder.decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             schema.names)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, decoder.decode_lists(batch.column(at))], schema.names)
 
     return rows.select(*[f.name for f in kept]).mapInArrow(decode, schema)

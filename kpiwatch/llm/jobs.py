@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.bpe import decode_ids, encode_texts, read_spec
+from kpiwatch.llm.bpe import encode_texts, read_spec
 from kpiwatch.llm.exact_dedup import exact_copy_groups
 from kpiwatch.llm.html_text import extract_main_text
 from kpiwatch.llm.language import detect_language, train_language_model
@@ -110,7 +110,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Number of tokens per document, and digests of its ids and of the text decoded from them."""
     spec = read_spec(tokenizer)
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), spec), spec)
+    decoded = encode_texts(docs.select("doc_id", "text"), spec, decoded="decoded")
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
