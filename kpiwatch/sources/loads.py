@@ -25,8 +25,12 @@ PARTITION = "event_date"
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols=(PARTITION,)) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of ``path`` that ``df`` has rows for.
+
+    Rows are dealt by partition first, so that a date gets few files. Adaptive
+    execution splits large dates and merges small ones.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 

@@ -1,7 +1,8 @@
 """Streaming the event bus into the feed and message logs.
 
-Redeliveries are dropped by bus coordinate with state bounded by a watermark
-on arrival time, records are parsed with an explicit schema, accepted ones
+Redeliveries are dropped by comparing each micro-batch with the bus coordinates
+that earlier ones stored, so a record counts however far behind it arrives.
+Records are parsed with an explicit schema, accepted ones
 are appended to the log of their topic and rejected ones to a quarantine
 table. Each micro-batch writes partitions keyed by its ``batch_id`` with
 dynamic overwrite, so a batch replayed after a failure replaces its own
@@ -19,10 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiwatch.sources.loads import write_partitions
 from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
 from kpiwatch.streaming.bus import (
-    ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, parse_records, rejected,
+    ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, distinct_records,
+    parse_records, rejected,
 )
 
-REDELIVERY_DELAY = "1 hour"
+SEEN_SCHEMA = T.StructType([
+    *[BUS_SCHEMA[c] for c in BUS_KEY],
+    T.StructField("ingest_date", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
 
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -49,21 +55,32 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def deduplicated(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop redelivered copies of a bus record, keeping state for ``delay``.
+def first_deliveries(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The records of a micro-batch that no earlier one had, each once.
 
-    Copies carry the original's arrival time, so state older than the
-    arrival watermark can never match again and is evicted.
+    The table at ``seen_path`` holds the bus coordinates of earlier batches.
+    Copies carry the arrival time of their original, so only the arrival dates
+    of this batch are read from it. A replayed batch ignores what it stored
+    itself.
     """
-    return (records.withWatermark("ingest_time", delay)
-            .dropDuplicatesWithinWatermark(list(BUS_KEY)))
+    spark = batch.sparkSession
+    dated = distinct_records(batch).withColumn("ingest_date", F.to_date("ingest_time"))
+    seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+            .where(F.col("ingest_date").isin(dates_of(dated, "ingest_date"))
+                   & (F.col("batch_id") < batch_id)))
+    return dated.join(seen, [*BUS_KEY, "ingest_date"], "left_anti").persist()
 
 
-def bus_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None,
-               delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Parsed bus records read as a stream, redeliveries dropped by arrival time."""
-    records = stream_source(spark, source_path, BUS_SCHEMA, max_files_per_trigger)
-    return parse_records(deduplicated(records, delay))
+def remember(new: DataFrame, batch_id: int, seen_path: str) -> None:
+    """Store the bus coordinates of a batch, the last thing it writes."""
+    keys = new.select(*BUS_KEY, "ingest_date", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    write_partitions(keys, seen_path, ("ingest_date", "batch_id"))
+    new.unpersist()
+
+
+def dates_of(rows: DataFrame, column: str) -> list:
+    """The distinct dates of a column, as literals that prune partitions; bounded by the calendar."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
 
 
 def parsed_stream(spark: SparkSession, source_path: str,
@@ -87,21 +104,22 @@ def start_event_stream_load(spark: SparkSession, source_path: str, root: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream that fills ``root``'s feed log, message log and quarantine."""
-    parsed = bus_stream(spark, source_path, max_files_per_trigger)
+    records = stream_source(spark, source_path, BUS_SCHEMA, max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write_batch(records: DataFrame, batch_id: int) -> None:
+        new = first_deliveries(records, batch_id, f"{root}/seen")
+        batch = parse_records(new)
         good = accepted(batch).withColumn("event_date", F.to_date("time"))
         _write_batch_partitions(good.where(F.col("topic") == FEED_TOPIC), f"{root}/feed_log",
                                 batch_id, by_date=True)
         _write_batch_partitions(good.where(F.col("topic") == MESSAGE_TOPIC),
                                 f"{root}/message_log", batch_id, by_date=True)
         _write_batch_partitions(rejected(batch), f"{root}/quarantine", batch_id, by_date=False)
-        batch.unpersist()
+        remember(new, batch_id, f"{root}/seen")
 
-    for table in ("feed_log", "message_log", "quarantine"):
+    for table in ("feed_log", "message_log", "quarantine", "seen"):
         ensure_folder(spark, f"{root}/{table}")
-    writer = (parsed.writeStream.foreachBatch(write_batch)
+    writer = (records.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/_checkpoints/ingest"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiwatch.functions.scalars import ctr
 from kpiwatch.operators.buckets import FEED_METRICS, MESSAGE_METRICS
 from kpiwatch.sources.loads import write_partitions
-from kpiwatch.sources.logs import ensure_folder
-from kpiwatch.streaming.bus import BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted
-from kpiwatch.streaming.ingest import bus_stream, parsed_stream
+from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
+from kpiwatch.streaming.bus import BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, parse_records
+from kpiwatch.streaming.ingest import dates_of, first_deliveries, parsed_stream, remember
 
 LATENESS = "2 hours"
 
@@ -164,27 +164,28 @@ def start_daily_kpis(spark: SparkSession, source_path: str, root: str,
     batches. A replayed batch reads only earlier batches and rewrites its
     own files, so nothing is counted twice; no record is dropped as late.
     """
-    parsed = bus_stream(spark, source_path, max_files_per_trigger)
-    keys_path, deltas_path = f"{root}/user_keys", f"{root}/deltas"
+    records = stream_source(spark, source_path, BUS_SCHEMA, max_files_per_trigger)
+    keys_path, deltas_path, seen_path = (f"{root}/{t}" for t in ("user_keys", "deltas", "seen"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = accepted(batch).persist()
-        touched = recs.select(F.to_date("time").alias("event_date")).distinct()
+        new = first_deliveries(batch, batch_id, seen_path)
+        recs = accepted(parse_records(new)).persist()
+        touched = F.col("event_date").isin(
+            dates_of(recs.select(F.to_date("time").alias("event_date")), "event_date"))
         seen = (spark.read.schema(USER_KEY_SCHEMA).parquet(keys_path)
-                .where(F.col("batch_id") < batch_id)
-                .join(touched, "event_date", "left_semi"))
+                .where(touched & (F.col("batch_id") < batch_id)))
         new_keys, deltas = batch_deltas(recs, seen, batch_id)
         write_partitions(new_keys, keys_path, ("event_date", "batch_id"))
-        write_partitions(deltas, deltas_path, ("batch_id",))
+        write_partitions(deltas, deltas_path, ("event_date", "batch_id"))
         stored = (spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
-                  .where(F.col("batch_id") <= batch_id))
-        daily = daily_kpis_from_deltas(stored.join(touched, "event_date", "left_semi"))
-        write_partitions(daily, f"{root}/daily_kpis")
+                  .where(touched & (F.col("batch_id") <= batch_id)))
+        write_partitions(daily_kpis_from_deltas(stored), f"{root}/daily_kpis")
         recs.unpersist()
+        remember(new, batch_id, seen_path)
 
-    for path in (keys_path, deltas_path, f"{root}/daily_kpis"):
+    for path in (keys_path, deltas_path, seen_path, f"{root}/daily_kpis"):
         ensure_folder(spark, path)
-    writer = (parsed.writeStream.foreachBatch(write_batch)
+    writer = (records.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{root}/_checkpoints/daily"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -65,6 +65,33 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+@pytest.fixture(scope="module")
+def lagging_parts(tmp_path_factory):
+    """The bus table with one file per bus partition, as after a backlog of all but the first."""
+    table = pq.read_table(table_path(sf_dir("sf0.01"), BUS_TABLE))
+    folder = tmp_path_factory.mktemp("lagging-parts")
+    keys = table.select(["topic", "partition"]).to_pandas()
+    paths = []
+    for i, (_, rows_) in enumerate(keys.groupby(["topic", "partition"]).groups.items()):
+        path = folder / f"part-{i:02d}.parquet"
+        pq.write_table(table.take(list(rows_)), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        paths.append(path)
+    return paths
+
+
+def test_records_of_lagging_bus_partitions_are_kept(spark, tmp_path, lagging_parts):
+    batch = bus.parse_records(bus.distinct_records(read_bus(spark, sf_dir("sf0.01"))))
+    root = two_phase(spark, tmp_path, lagging_parts, ingest.start_event_stream_load, "lagging")
+    assert rows(ingest.read_ingested(spark, root)) == rows(bus.accepted(batch))
+    assert rows(ingest.read_quarantine(spark, root)) == rows(bus.rejected(batch))
+    root = two_phase(spark, tmp_path, lagging_parts, metrics.start_daily_kpis, "lagging-daily")
+    daily = metrics.read_daily_kpis(spark, root).agg(F.sum("views"), F.sum("messages_sent")).first()
+    good = bus.accepted(batch)
+    assert daily[0] == good.where("topic = 'feed_actions' AND action = 'view'").count()
+    assert daily[1] == good.where("topic = 'message_actions'").count()
+
+
 def test_ingest_restart_gives_every_record_once(spark, tmp_path, bus_parts):
     root = two_phase(spark, tmp_path, bus_parts, ingest.start_event_stream_load, "ingest")
     got = ingest.read_ingested(spark, root)
