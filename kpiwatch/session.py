@@ -67,7 +67,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="kpiwatch-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
