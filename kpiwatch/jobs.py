@@ -333,6 +333,12 @@ def country_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF)
     return A.country_alert_scores(feed, messages, as_of)
 
 
+def segment_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The alert check for every traffic source and OS, to see which segment is out of line."""
+    feed, messages = read_logs(spark, data_dir)
+    return A.segment_alert_scores(feed, messages, as_of)
+
+
 def alert_backtest(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
                    runs: int = 96) -> DataFrame:
     """Scores the check would have given at each quarter hour of the last day."""

@@ -181,6 +181,16 @@ def country_alert_scores(feed: DataFrame, messages: DataFrame, as_of) -> DataFra
     return D.alert_scores(series, keys=keys).select("country", "metric", "ts", "value", "score")
 
 
+def segment_alert_scores(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+    """The alert check run independently for every pair of traffic source and OS.
+
+    Values are compared exactly, and null is a value of its own.
+    """
+    keys = ("source", "os")
+    series = B.metric_series(feed, messages, as_of, keys=keys)
+    return D.alert_scores(series, keys=keys).select(*keys, "metric", "ts", "value", "score")
+
+
 def replay_series(feed: DataFrame, messages: DataFrame, last_as_of, runs: int = 96,
                   minutes: int = 15) -> DataFrame:
     """The detector series of ``runs`` consecutive checks, keyed by ``run_ts``.
