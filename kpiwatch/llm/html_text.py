@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiwatch.session import cut_lineage
+
 # Elements whose content is no text, read up to their end tag.
 RAW = "script style noscript template textarea iframe svg object title select button"
 # Containers that make up a path.
@@ -189,7 +191,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(found, pa.string())],
                                              schema.names)
 
-    paths = host_paths(pages, url_col, html_col).toDF("_host", "_path")
+    # Stored first, the table's size is known when the join is planned. A small one is
+    # broadcast, so that pages stay where they are however many a host has.
+    paths = cut_lineage(host_paths(pages, url_col, html_col).toDF("_host", "_path"), "host-paths")
     return (pages.withColumn("_page_host", page_host(url_col))
             .join(paths, F.col("_page_host") == F.col("_host"), "left")
             .select(*[F.col(f.name) for f in kept], html_col, "_path").mapInArrow(extract, schema))
