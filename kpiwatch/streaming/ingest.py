@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kpiwatch.sources.loads import write_partitions
+from kpiwatch.sources.loads import dates_of, write_partitions
 from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
 from kpiwatch.streaming.bus import (
     ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, distinct_records,
@@ -78,11 +78,6 @@ def remember(new: DataFrame, batch_id: int, seen_path: str) -> None:
     new.unpersist()
 
 
-def dates_of(rows: DataFrame, column: str) -> list:
-    """The distinct dates of a column, as literals that prune partitions; bounded by the calendar."""
-    return [r[0] for r in rows.select(column).distinct().collect()]
-
-
 def parsed_stream(spark: SparkSession, source_path: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Parsed bus records read as a stream, not yet deduplicated."""

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpiwatch.functions.scalars import ctr
 from kpiwatch.operators.buckets import FEED_METRICS, MESSAGE_METRICS
-from kpiwatch.sources.loads import write_partitions
+from kpiwatch.sources.loads import dates_of, write_partitions
 from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
 from kpiwatch.streaming.bus import BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, parse_records
-from kpiwatch.streaming.ingest import dates_of, first_deliveries, parsed_stream, remember
+from kpiwatch.streaming.ingest import first_deliveries, parsed_stream, remember
 
 LATENESS = "2 hours"
 
