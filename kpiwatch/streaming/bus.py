@@ -1,8 +1,8 @@
 """Parsing event bus records into feed and message events.
 
 A record is accepted when its payload is a JSON object whose ``user_id`` is
-a number and whose ``time`` is ISO-8601 text; otherwise it is rejected with
-the first reason that applies. Parsing uses an explicit schema and built-in
+a whole number and whose ``time`` is an ISO-8601 instant; otherwise it is
+rejected with the first reason that applies. Parsing uses an explicit schema and built-in
 JSON functions only, so it runs inside whole-stage code generation, in batch
 and in streaming alike.
 """
@@ -18,7 +18,7 @@ MESSAGE_TOPIC = "message_actions"
 BUS_KEY = ("topic", "partition", "offset")
 
 PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
+    T.StructField("user_id", T.DoubleType()),  # null unless a JSON number
     T.StructField("time", T.StringType()),
     T.StructField("os", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -28,38 +28,52 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("receiver_id", T.LongType()),
 ])
 
-# An ISO-8601 date and time: date, 'T' or space, hours and minutes, optional
-# seconds and fraction, optional 'Z' or numeric offset.
-ISO_INSTANT = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-               r"(Z|[+-]\d{2}(:?\d{2})?)?$")
+# An ISO-8601 instant: date, 'T' or space, hours and minutes, optional seconds
+# and fraction, then 'Z' or a numeric offset.
+ISO_INSTANT = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+               r"(Z|[+-]\d{2}(:?\d{2})?)$")
 
 ACCEPTED_COLUMNS = ("topic", "partition", "offset", "ingest_time", "user_id", "time", "os",
                     "source", "country", "post_id", "action", "receiver_id")
 REJECTED_COLUMNS = ("topic", "partition", "offset", "ingest_time", "payload", "reason")
 
 
+def is_json_object(text: str):
+    """Whether a column holds one JSON object and nothing after it.
+
+    Spark's JSON functions ignore what follows the first value. Inside an
+    array and inside an object it cannot hide: one bracket or the other does
+    not match.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & in_array & in_object, F.lit(False))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Bus records with their parsed fields and a ``reason`` (NULL when accepted).
 
     Reasons, first that applies: 'null_payload', 'bad_json' (not a JSON
-    object), 'no_user' (absent, null or not a number), 'no_time' (absent,
+    object), 'no_user' (absent, null or not a whole number), 'no_time' (absent,
     null, not text, or text that is not an ISO-8601 instant).
     """
     j = F.from_json("payload", PAYLOAD_SCHEMA)
-    is_object = F.json_object_keys("payload").isNotNull()
-    parsed = records.select("*", j.alias("j"), is_object.alias("_object"))
+    exact = F.from_json("payload", "user_id DECIMAL(38,18)")["user_id"]
+    user = F.when(F.col("j.user_id").isNotNull() & (F.col("_exact") == F.floor("_exact")),
+                  F.col("_exact").try_cast("bigint"))
+    parsed = records.select("*", j.alias("j"), exact.alias("_exact")).withColumn("_user", user)
     text = F.col("j.time")
     iso = text.rlike(ISO_INSTANT)
     when_ = F.when(F.coalesce(iso, F.lit(False)), F.try_to_timestamp(text))
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
-              .when(~F.col("_object"), F.lit("bad_json"))
-              .when(F.col("j.user_id").isNull(), F.lit("no_user"))
+              .when(~is_json_object("payload"), F.lit("bad_json"))
+              .when(F.col("_user").isNull(), F.lit("no_user"))
               .when(when_.isNull(), F.lit("no_time")))
     feed = F.col("topic") == FEED_TOPIC
     msg = F.col("topic") == MESSAGE_TOPIC
     return parsed.select(
         "topic", "partition", "offset", "ingest_time", "payload",
-        F.col("j.user_id").alias("user_id"), when_.alias("time"),
+        F.col("_user").alias("user_id"), when_.alias("time"),
         F.col("j.os").alias("os"), F.col("j.source").alias("source"),
         F.col("j.country").alias("country"),
         F.when(feed, F.col("j.post_id")).alias("post_id"),
@@ -98,10 +112,11 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     """How late accepted records arrive after their event time, per topic and band.
 
     ``lag`` is ingest time minus event time in seconds with fractions; each
-    band includes its lower and excludes its upper bound.
+    band includes its lower and excludes its upper bound. Redeliveries are
+    dropped after parsing, so only bus coordinates and lags are shuffled.
     """
-    recs = accepted(parse_records(distinct_records(records)))
     lag = (F.unix_micros("ingest_time") - F.unix_micros("time")) / 1e6
+    recs = distinct_records(accepted(parse_records(records)).select(*BUS_KEY, lag.alias("lag")))
     band = None
     for name, lo, hi in LATENESS_BANDS:
         cond = F.lit(True)
@@ -110,7 +125,7 @@ def late_arrivals(records: DataFrame) -> DataFrame:
         if hi is not None:
             cond = cond & (F.col("lag") < hi)
         band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
-    out = (recs.select("topic", lag.alias("lag")).withColumn("band", band)
+    out = (recs.withColumn("band", band)
            .groupBy("topic", "band")
            .agg(F.count(F.lit(1)).alias("records"), F.max("lag").alias("max_lag_seconds")))
     total = F.sum("records").over(Window.partitionBy("topic"))
@@ -137,7 +152,8 @@ r AS (
   SELECT *,
     CASE WHEN payload IS NULL THEN 'null_payload'
          WHEN NOT coalesce(is_object, false) THEN 'bad_json'
-         WHEN user_type IS NULL OR user_type NOT IN ('UBIGINT', 'BIGINT') THEN 'no_user'
+         WHEN user_type IS NULL OR user_type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              OR try_cast(pj->>'$.user_id' AS DOUBLE) % 1 <> 0 THEN 'no_user'
          WHEN time_type IS DISTINCT FROM 'VARCHAR' OR NOT regexp_matches(time_text, '{_ISO_SQL}')
               OR try_cast(time_text AS TIMESTAMPTZ) IS NULL THEN 'no_time'
     END AS reason
@@ -151,7 +167,7 @@ SELECT topic, partition, "offset", ingest_time, payload, reason FROM r WHERE rea
 
 EVENT_STREAM_LOAD_SQL = _PARSED_SQL + """
 SELECT topic, partition, "offset", ingest_time,
-       (pj->>'$.user_id')::BIGINT AS user_id,
+       (pj->>'$.user_id')::DECIMAL(38, 9)::BIGINT AS user_id,
        CAST(time_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS time,
        pj->>'$.os' AS os, pj->>'$.source' AS source, pj->>'$.country' AS country,
        CASE WHEN topic = 'feed_actions' THEN (pj->>'$.post_id')::BIGINT END AS post_id,
