@@ -2,12 +2,15 @@
 
 The detector's season, spread and quartiles depend on the whole history, so
 there is no small running state to keep; each micro-batch instead appends
-its closed buckets to a stored history and refits the detector over that
-history, which is bounded by the history span, not by the event volume.
+its closed buckets to a stored history, partitioned by date, and refits the
+detector over the last three weeks of it. A micro-batch that closes no bucket
+stores nothing and refits nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +20,7 @@ from kpiwatch.functions.scalars import slot_label
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.plans.alerting import alert_items
+from kpiwatch.sources.loads import write_partitions
 from kpiwatch.sources.logs import ensure_folder
 from kpiwatch.sources.outbox import write_outbox
 from kpiwatch.streaming.bus import FEED_TOPIC
@@ -50,8 +54,8 @@ def start_stream_alert_check(spark: SparkSession, source_path: str, root: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream that stores closed buckets and alerts on new ones.
 
-    A micro-batch writes its buckets under its batch id, refits over all
-    stored buckets and stores, as the outbox run of that batch, the alerts
+    A micro-batch writes its buckets under its batch id, refits over the
+    stored history and stores, as the outbox run of that batch, the alerts
     of metrics whose newest bucket arrived in it. A replayed batch replaces
     both, so every metric and bucket alerts at most once.
     """
@@ -59,16 +63,24 @@ def start_stream_alert_check(spark: SparkSession, source_path: str, root: str,
                                     lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/history/batch_id={batch_id}")
+        dated = batch.select("*", F.to_date("ts").alias("event_date"),
+                             F.lit(batch_id).cast("bigint").alias("batch_id"))
+        write_partitions(dated, f"{root}/history", ("event_date", "batch_id"))
         history = read_history(spark, root)
-        fitted = D.fit(history_series(history))
-        fresh = (history.where(F.col("batch_id") == batch_id)
-                 .select("metric", "ts").distinct())
+        fresh = history.where(F.col("batch_id") == batch_id)
+        first_day = fresh.agg(F.min("event_date")).first()[0]
+        if first_day is None:
+            return
+        since = first_day - dt.timedelta(days=max(B.FEED_HISTORY_DAYS, B.MESSAGE_HISTORY_DAYS))
+        fitted = D.fit(history_series(history.where(F.col("event_date") >= F.lit(since))))
+        fresh = fresh.select("metric", "ts").distinct()
         newest_fresh = D.latest_point(fitted).join(fresh, ["metric", "ts"], "left_semi")
         alerting = fitted.join(newest_fresh.select("metric"), "metric", "left_semi")
         write_outbox(alert_items(alerting), f"{root}/outbox", JOB, f"batch {batch_id:08d}")
 
     ensure_folder(spark, f"{root}/history")
+    for table in ("items", "manifest"):
+        ensure_folder(spark, f"{root}/outbox/{table}")
     writer = (buckets.writeStream.foreachBatch(write_batch).outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoints/alerts"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -77,5 +89,6 @@ def start_stream_alert_check(spark: SparkSession, source_path: str, root: str,
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """All buckets stored by the alert stream, with the batch that stored them."""
-    schema = T.StructType([*BUCKET_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    schema = T.StructType([*BUCKET_SCHEMA.fields, T.StructField("event_date", T.DateType()),
+                           T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(f"{root}/history")
