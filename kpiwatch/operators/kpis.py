@@ -8,7 +8,7 @@ in every task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.scalars import ctr, pct_change, signed_pct_label
@@ -167,12 +167,12 @@ def day_over_day(daily: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Adds each measure's value on the previous calendar day.
 
     ``measures`` maps a column to the name of its previous-day column. The
-    previous day is found by date arithmetic, so after a missing day it is
-    NULL rather than an older day's value.
+    previous day is found by its date, so after a missing day it is NULL
+    rather than an older day's value. ``daily`` has one row per day, few enough
+    for one window, and is computed once.
     """
-    prev = daily.select(F.date_add("event_date", 1).alias("event_date"),
-                        *[F.col(c).alias(p) for c, p in measures.items()])
-    return daily.join(prev, "event_date", "left")
+    day_before = Window.orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
+    return daily.select("*", *[F.max(c).over(day_before).alias(p) for c, p in measures.items()])
 
 
 def message_kpi_change(messages: DataFrame, as_of, days: int = 7) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.operators.kpis import event_date
+from kpiwatch.session import cut_lineage
 
 KNOWN_OS = ("iOS", "Android")
 KNOWN_SOURCES = ("organic", "ads")
@@ -15,29 +16,34 @@ KNOWN_ACTIONS = ("view", "like")
 def log_quality(log: DataFrame, name: str) -> DataFrame:
     """Per UTC date: rows, null users, unknown OS, source and action values, repeats.
 
-    Rows are first grouped on all their columns (NULLs equal), so each
-    distinct row carries its count. A group of copies, however large, is
-    pre-aggregated in every task before the shuffle, and every count below
-    is a sum over those groups. Comparisons are exact.
+    A log without actions has no bad ones. Rows without a time have the date NULL.
     """
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-
-    def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(0))
-    has_action = "action" in log.columns
-    bad_action = (rows_where(~F.coalesce(F.col("action").isin(*KNOWN_ACTIONS), F.lit(False)))
-                  if has_action else F.lit(0))
-    return (copies.groupBy(event_date().alias("event_date"))
-            .agg(F.sum(n).alias("rows"),
-                 rows_where(F.col("user_id").isNull()).alias("null_users"),
-                 rows_where(~F.coalesce(F.col("os").isin(*KNOWN_OS), F.lit(False))).alias("unknown_os"),
-                 rows_where(~F.coalesce(F.col("source").isin(*KNOWN_SOURCES), F.lit(False)))
-                 .alias("unknown_source"),
-                 bad_action.cast("bigint").alias("bad_action"),
-                 F.sum(n - 1).alias("repeated_rows"))
+    def unknown(column, values):
+        return F.count_if(~F.coalesce(F.col(column).isin(*values), F.lit(False)))
+    bad_action = unknown("action", KNOWN_ACTIONS) if "action" in log.columns else F.lit(0).cast("bigint")
+    counts = log.groupBy(event_date().alias("event_date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("user_id").isNull()).alias("null_users"),
+        unknown("os", KNOWN_OS).alias("unknown_os"), unknown("source", KNOWN_SOURCES).alias("unknown_source"),
+        bad_action.alias("bad_action"))
+    repeats = repeated_rows(log).withColumnRenamed("event_date", "_date")
+    return (counts.join(repeats, F.col("event_date").eqNullSafe(F.col("_date")), "left")
             .select(F.lit(name).alias("log"), "event_date", "rows", "null_users", "unknown_os",
-                    "unknown_source", "bad_action", "repeated_rows"))
+                    "unknown_source", "bad_action",
+                    F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows")))
+
+
+def repeated_rows(log: DataFrame) -> DataFrame:
+    """Per UTC date with any, the rows that copy another one in every column (NULLs equal).
+
+    Only hashes of the rows are shuffled to find candidates. Rows whose hash
+    occurs once are left out; the others are compared in full, so equal
+    hashes of different rows do no harm.
+    """
+    hashed = log.withColumn("_hash", F.xxhash64(*log.columns))
+    shared = cut_lineage(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "row-hashes")
+    copies = (hashed.join(shared, "_hash", "left_semi").groupBy(*log.columns)
+              .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    return copies.groupBy(event_date().alias("event_date")).agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
 
 
 def log_quality_summary(feed: DataFrame, messages: DataFrame) -> DataFrame:

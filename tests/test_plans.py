@@ -38,3 +38,12 @@ def test_one_shuffle_on_the_series_key_serves_every_detector_window(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(re.findall(r"Exchange hashpartitioning\(metric#\d+, \d+\)", text)) == 1
     assert text.count("Window [") >= 4
+
+
+def test_day_over_day_reads_the_log_once(spark):
+    assert plan(jobs.message_kpi_change(spark, sf_dir("sf0.001"))).count("FileScan") == 1
+
+
+def test_lateness_shuffles_no_payloads(spark):
+    text = plan(jobs.late_arrivals(spark, sf_dir("sf0.001")))
+    assert "SortAggregate" not in text
