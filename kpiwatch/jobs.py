@@ -7,20 +7,25 @@ time ``as_of`` is always explicit, never the wall clock.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiwatch.functions.times import run_date
+from kpiwatch.functions.times import day_start, run_date
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators import kpis as K
 from kpiwatch.operators import quality as Q
 from kpiwatch.operators import segments as S
+from kpiwatch.operators import users as U
+from kpiwatch.operators.filters import time_range
 from kpiwatch.plans import alerting as A
+from kpiwatch.plans import maintenance as M
 from kpiwatch.plans import report as R
 from kpiwatch.session import new_work_dir, use_utc
-from kpiwatch.sources.loads import load_feed_log, load_message_log, log_path
+from kpiwatch.sources.loads import load_feed_log, load_message_log, log_path, write_partitions
 from kpiwatch.sources.logs import (
     BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, read_bus, read_feed, read_messages, table_path,
 )
@@ -321,6 +326,31 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
     return A.alert_check(feed, messages, as_of, root)
 
 
+def alert_check_from_buckets(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
+                             work_dir: str | None = None, outbox_root: str | None = None,
+                             refresh: bool = True) -> DataFrame:
+    """The alert check on the quarter-hour metrics stored in ``work_dir``.
+
+    ``refresh`` first brings them up to date with both logs. Without it the
+    raw logs are not read at all, for runs between the merges that keep the
+    metrics current.
+    """
+    use_utc(spark)
+    store = work_dir or new_work_dir(spark, "buckets")
+    if refresh:
+        M.rebuild_bucket_metrics(*read_logs(spark, data_dir), store)
+    return A.alert_check_from_buckets(M.read_bucket_metrics(spark, store), as_of,
+                                      outbox_root or new_work_dir(spark, "outbox"))
+
+
+def alert_cooldown(spark: SparkSession, data_dir: str, as_of="2026-02-22 13:00:00", runs: int = 532,
+                   cooldown: int = 4, outbox_root: str | None = None) -> DataFrame:
+    """Alerts of many runs, with repeats held back for ``cooldown`` quarter hours after one was sent."""
+    feed, messages = read_logs(spark, data_dir)
+    return A.alert_cooldown(feed, messages, as_of, outbox_root or new_work_dir(spark, "outbox"),
+                            runs, cooldown)
+
+
 def hourly_alert_scores(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """The detector on hourly buckets with a daily period of 24."""
     feed, messages = read_logs(spark, data_dir)
@@ -353,6 +383,35 @@ def threshold_sweep(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
     return A.threshold_sweep(feed, messages, as_of, runs)
 
 
+# Users
+
+
+def user_daily_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                        day: str | None = None) -> DataFrame:
+    """What each user did per day in both services, stored by date.
+
+    With ``day`` only that date is computed and replaced.
+    """
+    feed, messages = read_logs(spark, data_dir)
+    root = work_dir or new_work_dir(spark, "user-activity")
+    if day:
+        start = day_start(run_date(day))
+        feed, messages = (time_range(log, start, start + dt.timedelta(days=1)) for log in (feed, messages))
+    activity = U.user_daily_activity(feed, messages)
+    write_partitions(activity, root)
+    return spark.read.schema(activity.schema).parquet(root).select(*activity.columns)
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Share of each day's new users that came back on every later day."""
+    return U.retention_cohorts(*read_logs(spark, data_dir), as_of)
+
+
+def experiment_ctr(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Click-through rates of the experiment groups, compared pair by pair."""
+    return U.experiment_ctr(read_logs(spark, data_dir)[0], as_of)
+
+
 # Loading and data quality
 
 

@@ -237,6 +237,49 @@ def alert_backtest(feed: DataFrame, messages: DataFrame, last_as_of, runs: int =
     return newest.select("run_ts", "metric", "ts", "value", F.col("flags").alias("score"))
 
 
+def hold_back_repeats(alerts: DataFrame, cooldown: int, minutes: int = 15) -> DataFrame:
+    """Alerts with ``sent`` and ``last_sent_ts``, the metric's last sent run before this one.
+
+    An alert is held back if one of its metric was sent at most ``cooldown``
+    buckets earlier. Alerts held back start no cooldown of their own, so each
+    depends on the decision before it. A metric's alerts, one per run at most,
+    are therefore walked through in order.
+    """
+    wait = F.expr(f"INTERVAL {cooldown * minutes} MINUTES")
+    row = F.struct("run_ts", "ts", "value", "score")
+    kind = "array<struct<run_ts:timestamp,ts:timestamp,value:double,score:int,sent:boolean,last:timestamp>>"
+    start = F.struct(F.array().cast(kind).alias("done"), F.lit(None).cast("timestamp").alias("last"))
+
+    def step(state, alert):
+        sent = state["last"].isNull() | (alert["run_ts"] > state["last"] + wait)
+        decided = F.struct(alert["run_ts"].alias("run_ts"), alert["ts"].alias("ts"),
+                           alert["value"].alias("value"), alert["score"].alias("score"),
+                           F.coalesce(sent, F.lit(True)).alias("sent"), state["last"].alias("last"))
+        return F.struct(F.concat(state["done"], F.array(decided)).alias("done"),
+                        F.when(sent, alert["run_ts"]).otherwise(state["last"]).alias("last"))
+
+    walked = (alerts.groupBy("metric").agg(F.array_sort(F.collect_list(row)).alias("alerts"))
+              .select("metric", F.explode(F.aggregate("alerts", start, step)["done"]).alias("a")))
+    return walked.select("a.run_ts", "metric", "a.ts", "a.value", "a.score", "a.sent",
+                         F.col("a.last").alias("last_sent_ts"))
+
+
+def alert_cooldown(feed: DataFrame, messages: DataFrame, last_as_of, outbox_root: str, runs: int,
+                   cooldown: int = 4) -> DataFrame:
+    """Replay ``runs`` checks and store a notification for every alert not held back."""
+    scored = alert_backtest(feed, messages, last_as_of, runs).where("score > 0")
+    alerts = cut_lineage(hold_back_repeats(scored, cooldown), "cooldown")
+    at = F.date_format("run_ts", "yyyy-MM-dd HH:mm")
+    order = Window.orderBy("run_ts", "metric")  # at most one row per metric and run
+    items = alerts.where("sent").select(
+        F.row_number().over(order).alias("seq"), F.lit("text").alias("kind"),
+        F.concat(F.lit("Anomaly in "), "metric", F.lit(" at "), at).alias("title"),
+        F.concat(F.lit("Anomaly: "), "metric", F.lit(" is "), fmt2("value")).alias("text"),
+        F.lit(None).alias("points"))
+    write_outbox(items, outbox_root, "alert_cooldown", run_id_of(last_as_of))
+    return alerts
+
+
 def threshold_sweep(feed: DataFrame, messages: DataFrame, last_as_of, runs: int = 96,
                     period: int = D.PERIOD, k_sigmas=SWEEP_K_SIGMA,
                     k_iqrs=SWEEP_K_IQR) -> DataFrame:

@@ -11,20 +11,24 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "kpiwatch",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "kpiwatch",
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create or get a session configured the way the jobs expect.
 
     Times are UTC, adaptive execution re-plans joins and partition counts at
-    run time, and the web UI stays off for batch runs.
+    run time, and the web UI stays off for batch runs. The master and the
+    number of shuffle partitions are the cluster's own unless given.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

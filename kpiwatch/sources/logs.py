@@ -2,6 +2,10 @@
 
 Every reader applies an explicit schema, so nothing is inferred, and selects
 columns by name, so the scan reads only what a query uses.
+
+A log is the Parquet table of its name in the data folder, unless the session
+setting ``spark.kpiwatch.<name>`` says where it is: ``table:app.feed_log`` for a
+table of the catalog, or a format and a path such as ``orc:/logs/feed``.
 """
 
 from __future__ import annotations
@@ -55,24 +59,38 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet log with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+def read_log(spark: SparkSession, path: str, schema: T.StructType, source: str = "parquet",
+             **options: str) -> DataFrame:
+    """Read a log with its declared schema, in any format that Spark reads.
+
+    With the source ``table``, ``path`` names a table of the catalog. Partition
+    columns, such as the date of a loaded log, are kept.
+    """
+    if source == "table":
+        return spark.read.options(**options).table(path)
+    return spark.read.format(source).options(**options).schema(schema).load(path)
+
+
+def read_named(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The log called ``name``, from where the session says or else from the data folder."""
+    source, _, path = (spark.conf.get(f"spark.kpiwatch.{name}", None)
+                       or f"parquet:{table_path(data_dir, name)}").partition(":")
+    return read_log(spark, path, schema, source)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log (one row per view or like) of a data folder."""
-    return read_log(spark, table_path(data_dir, FEED_TABLE), FEED_SCHEMA)
+    return read_named(spark, data_dir, FEED_TABLE, FEED_SCHEMA)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log (one row per sent message) of a data folder."""
-    return read_log(spark, table_path(data_dir, MESSAGE_TABLE), MESSAGE_SCHEMA)
+    return read_named(spark, data_dir, MESSAGE_TABLE, MESSAGE_SCHEMA)
 
 
 def read_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event bus records of a data folder, as a batch."""
-    return read_log(spark, table_path(data_dir, BUS_TABLE), BUS_SCHEMA)
+    return read_named(spark, data_dir, BUS_TABLE, BUS_SCHEMA)
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,

@@ -1,6 +1,9 @@
 """The command-line runner lists every job and runs one."""
 
+import pytest
+
 from kpiwatch.__main__ import job_names, main
+from kpiwatch.sources.outbox import read_outbox
 
 from tests.conftest import sf_dir
 
@@ -16,3 +19,18 @@ def test_runs_a_job_into_parquet(spark, tmp_path):
     out = str(tmp_path / "kpis")
     main(["feed_daily_kpis", sf_dir("sf0.001"), "--as-of", "2026-02-22", "--output", out])
     assert spark.read.parquet(out).count() == 7
+
+
+def test_rerun_of_an_alert_check_leaves_one_set_of_items(spark, tmp_path):
+    outbox = str(tmp_path / "outbox")
+    call = ["alert_check", sf_dir("sf0.01"), "--as-of", "2026-02-22 13:07:00", "--outbox", outbox]
+    found = []
+    for _ in range(2):
+        main(call)
+        found.append(sorted((r.run_id, r.seq, r.title) for r in read_outbox(spark, outbox).collect()))
+    assert found[0] == found[1] and len(found[0]) == len(set(found[0]))
+
+
+def test_jobs_that_store_something_need_a_folder():
+    with pytest.raises(SystemExit):
+        main(["alert_check", "/nowhere"])

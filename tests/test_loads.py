@@ -49,3 +49,17 @@ def test_load_keeps_values_exactly(spark, tmp_path):
     assert [r["os"] for r in spark.read.parquet(log_path(str(tmp_path / "m"))).collect()] == ["Web"]
     assert [r["reason"] for r in spark.read.parquet(quarantine_path(str(tmp_path / "m"))).collect()] == [
         "no_sender"]
+
+
+def test_jobs_run_on_a_loaded_log(spark, tmp_path):
+    data = sf_dir("sf0.01")
+    jobs.feed_log_load(spark, data, work_dir=str(tmp_path))
+    expected = jobs.feed_buckets_15m(spark, data).where("views > 0").select("ts", "views").collect()
+    spark.conf.set("spark.kpiwatch.feed_actions", f"parquet:{log_path(str(tmp_path))}")
+    try:
+        found = jobs.feed_buckets_15m(spark, data)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "event_date" in plan[plan.index("PartitionFilters: "):].partition("PushedFilters")[0]
+        assert sorted(found.where("views > 0").select("ts", "views").collect()) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.kpiwatch.feed_actions")
