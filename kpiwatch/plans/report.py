@@ -110,19 +110,6 @@ def report_line_points(feed: DataFrame, messages: DataFrame, as_of, days: int =
                             K.message_daily_kpis(messages, as_of, days), as_of, days)
 
 
-def share_chart_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Points of the four share charts: one per chart, layer and day."""
-    totals = S.segment_totals(S.feed_segment_daily(feed, as_of, days),
-                              S.message_segment_daily(messages, as_of, days), as_of, days)
-    return share_points_from(totals)
-
-
-def daily_report_points(feed: DataFrame, messages: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """All nine charts of the report: five line charts and four share charts."""
-    return report_line_points(feed, messages, as_of, days).unionByName(
-        share_chart_points(feed, messages, as_of, days))
-
-
 def feed_report_text(feed: DataFrame, as_of) -> DataFrame:
     """Yesterday's feed summary: date, DAU, likes, views and CTR."""
     return feed_text_from(K.feed_kpis_on_date(feed, as_of, 1), as_of)
