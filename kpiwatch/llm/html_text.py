@@ -30,6 +30,8 @@ CONTAINERS = set("html body main article section div table tbody tr td center fi
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr th caption thead tfoot figcaption address "
              "summary legend option".split())
 CLUTTER_TAGS = set("nav footer aside form menu dialog head fieldset".split())
+# Of these, the ones that some sites put around the whole page.
+FRAME_TAGS = {"form", "fieldset"}
 # Words in a class, id or role that name something beside the article.
 CLUTTER_WORDS = set("""
     ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
@@ -50,24 +52,70 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class Container:
-    """An open container: its path and whether it is beside the article."""
+    """An open container: its path, and whether it is beside the article.
 
-    __slots__ = ("tag", "path", "clutter")
+    ``mark`` is the innermost container around the text, itself included, that
+    looks like clutter, and ``outer`` the next one around that. ``fixed`` says
+    that one of them is clutter by its tag, whatever it holds. ``main`` tells
+    that something within the mark announces an article.
+    """
+
+    __slots__ = ("tag", "path", "mark", "outer", "fixed", "main")
 
     def __init__(self, tag: str, attributes: str, parent: Container | None):
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} \
             if attributes else {}
-        words = set(_WORDS.findall(" ".join(names.values()).lower()))
+        named = [set(_WORDS.findall(n)) for n in " ".join(names.values()).lower().split()]
+        clutter_name = any(n & CLUTTER_WORDS for n in named)
         # A header within an article holds its title; any other is the site's.
         beside = tag in CLUTTER_TAGS or tag == "header" and not (
             parent and re.search(r"/(article|main)\b", parent.path))
-        self.clutter = (parent is not None and parent.clutter) or beside or (
-            bool(words & CLUTTER_WORDS) and tag not in ("html", "body", "main", "article"))
+        marked = beside or clutter_name and tag not in ("html", "body", "main", "article")
+        self.outer = parent.mark if parent else None
+        self.mark = self if marked else self.outer
+        self.fixed = parent is not None and parent.fixed or beside and tag not in FRAME_TAGS
+        self.main = (not marked and parent is not None and parent.main) or tag == "main" or (
+            tag == "article" and not clutter_name) or tag not in ("html", "body") and any(
+            n & MAIN_WORDS and not n & CLUTTER_WORDS for n in named)
         classes = re.sub(r"\d+", "#", ".".join(names.get("class", "").split()))
         self.tag = tag
         self.path = (parent.path if parent else "") + "/" + tag + ("." + classes if classes else "")
 
 
+def outside_clutter(blocks: list[tuple[Container, str, int]]) -> list[tuple[Container, str, int]]:
+    """The blocks that are not in clutter.
+
+    A class such as "no-sidebar" or a form may also stand around the whole
+    page. So if no article is left, the marked container that holds one counts
+    as part of the page, with all around it; clutter inside it stays clutter.
+    On pages where nothing announces an article, that is the container with
+    nearly all of the text.
+    """
+    kept = [b for b in blocks if b[0].mark is None]
+    if any(c.main and len(text) > 2 * linked for c, text, linked in kept):
+        return kept
+    worth: Counter[Container] = Counter()
+    articles = set()
+    for container, text, linked in blocks:
+        if container.mark and not container.fixed:
+            worth[container.mark] += len(text) - 2 * linked
+            if container.main:
+                articles.add(container.mark)
+    if not worth:
+        return kept
+    frame = max(worth, key=lambda mark: (mark in articles and worth[mark] > 0, worth[mark]))
+    least = max(0, sum(len(text) - 2 * linked for _, text, linked in kept))
+    if frame not in articles:
+        least = max(9 * least, sum(len(text) - linked for _, text, linked in blocks) / 2)
+    if worth[frame] <= least:
+        return kept
+    page = {None}
+    while frame:
+        page.add(frame)
+        frame = frame.outer
+    return [b for b in blocks if b[0].mark in page]
+
+
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """(path of the container, text, characters inside links) of every block outside clutter.
 
@@ -79,10 +127,10 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
 
     def close_block() -> None:
         nonlocal linked
-        if parts and not stack[-1].clutter:
+        if parts and stack[-1].tag != "head":
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((stack[-1].path, text, linked))
+                blocks.append((stack[-1], text, linked))
         parts.clear()
         linked = 0
 
@@ -109,7 +157,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
                 stack.append(Container(tag, match[4], stack[-1]))
     parts.append(html[at:])
     close_block()
-    return blocks
+    return [(container.path, text, linked) for container, text, linked in outside_clutter(blocks)]
 
 
 def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kpiwatch.llm import jobs, simhash
 from kpiwatch.llm.bpe import Codec, decode_ids, encode_texts, read_spec
 from kpiwatch.llm.exact_dedup import EXACT_COPIES_SQL, PatriciaTrie, drop_exact_copies
-from kpiwatch.llm.html_text import extract_main_text
+from kpiwatch.llm.html_text import extract_main_text, main_text
 from kpiwatch.llm.mixing import mix_plan, mix_sources
 from kpiwatch.llm.sharding import assign_shards, balanced_tree, grown, number_slots
 from kpiwatch.llm.top_k import NEAREST_VECTORS_SQL, top_k
@@ -162,6 +162,25 @@ def test_main_text_follows_the_host(spark):
     assert texts[8] == texts[9] == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='page no-sidebar'>", "</div>"), ("<form id='page' action='/'>", "</form>"),
+    ("<div class='has-sidebar'><form>", "</form></div>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_clutter_names_around_the_whole_page_keep_the_article(start, end, tag):
+    # Made-up page.
+    page = (f"<body>{start}<nav><a href='/'>Home</a></nav><{tag}><h1>Title</h1>"
+            f"<p>All of the article's text.</p></{tag}><div class='sidebar'><p>Other news</p></div>"
+            f"<div id='comments'><article class='comment'><p>Me too</p></article></div>{end}"
+            "<footer>Imprint</footer></body>")
+    assert main_text(page, None) == "Title\nAll of the article's text."
+
+
+def test_pages_of_clutter_alone_have_no_text():
+    # Made-up page.
+    page = "<nav><a href='/'>Home</a></nav><aside><p>Other news</p></aside><footer>Imprint</footer>"
+    assert main_text(page, None) == ""
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
