@@ -3,8 +3,8 @@
 Every page scores its containers and votes for the path of the best one. A
 path is the chain of container tags with their classes, numbers taken out, so
 that pages from one template agree. The path with most votes on a host is then
-used to extract all of its pages; a page on which that path holds little text
-keeps its own choice.
+used to extract all of its pages; a page on which that path holds little text,
+or only part of the page's own choice, keeps its own.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
+# A path up to its innermost article or main element.
+_ARTICLE = re.compile(r".*/(?:article|main)(?![^./])[^/]*")
 
 
 class Container:
@@ -163,9 +165,10 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
 def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
     """The container path with the highest score, and the score.
 
-    A container scores the text below it, links counting against it. Names
-    that announce an article count a quarter more, each level of depth two
-    percent, so that of two containers with the same text the inner one wins.
+    A container scores the text below it, links counting against it. Of
+    containers with the same score the innermost wins, so an inner one is
+    chosen only if nothing but links lies around it. If it is part of an article
+    or main element, that element is chosen, with its headings.
     """
     scores: Counter[str] = Counter()
     for path, text, linked in blocks:
@@ -174,13 +177,12 @@ def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
         while at > 0:
             scores[path[:at]] += worth
             at = path.rfind("/", 0, at)
-    best = ("", 0.0)
-    for path, worth in scores.items():
-        main = MAIN_WORDS & set(_WORDS.findall(path.rpartition("/")[2]))
-        score = worth * (1.25 if main else 1.0) * (1 + 0.02 * min(10, path.count("/")))
-        if (score, path) > (best[1], best[0]):
-            best = (path, score)
-    return best
+    score, _, path = max(((worth, path.count("/"), path) for path, worth in scores.items()),
+                         default=(0, 0, ""))
+    if score <= 0:
+        return "", 0.0
+    article = _ARTICLE.match(path)
+    return article[0] if article else path, float(score)
 
 
 def text_below(blocks: list[tuple[str, str, int]], path: str) -> str:
@@ -188,10 +190,17 @@ def text_below(blocks: list[tuple[str, str, int]], path: str) -> str:
 
 
 def main_text(html: str, host_path: str | None) -> str:
-    """Text of the host's path, or of the page's own best path if that holds over twice as much."""
+    """Text of the host's path, or of the page's own best path.
+
+    The page's own is used if it encloses the host's, which would drop part of
+    the article, or if it holds over twice as much text.
+    """
     blocks = text_blocks(html)
-    agreed = text_below(blocks, host_path) if host_path else ""
-    own = text_below(blocks, best_path(blocks)[0])
+    own_path = best_path(blocks)[0]
+    own = text_below(blocks, own_path)
+    if not host_path or own_path and host_path.startswith(own_path + "/"):
+        return own
+    agreed = text_below(blocks, host_path)
     return agreed if 2 * len(agreed) >= len(own) else own
 
 

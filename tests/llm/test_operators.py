@@ -168,13 +168,23 @@ def test_main_text_follows_the_host(spark):
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_clutter_names_around_the_whole_page_keep_the_article(start, end, tag):
     # Made-up page.
-    page = (f"<body>{start}<nav><a href='/'>Home</a></nav><{tag}><h1>Title</h1>"
+    page = (f"<body><a href='#a'>Skip</a>{start}<nav><a href='/'>Home</a></nav><{tag}><h1>Title</h1>"
             f"<p>All of the article's text.</p></{tag}><div class='sidebar'><p>Other news</p></div>"
             f"<div id='comments'><article class='comment'><p>Me too</p></article></div>{end}"
             "<footer>Imprint</footer></body>")
     assert main_text(page, None) == "Title\nAll of the article's text."
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_long_nested_pages_keep_their_headings(outer):
+    # Made-up page; the host's path stands for pages without a heading.
+    body = "\n".join(["A sentence of a long article."] * 200)
+    page = (f"<html><body><{outer}><h1>Title</h1><p>Opening.</p><div class='body'><div>"
+            f"<p>{body.replace(chr(10), '<p>')}</div></div></{outer}></body></html>")
+    for host_path in (None, f"/html/body/{outer}/div.body"):
+        assert main_text(page, host_path) == f"Title\nOpening.\n{body}"
+
+
 def test_pages_of_clutter_alone_have_no_text():
     # Made-up page.
     page = "<nav><a href='/'>Home</a></nav><aside><p>Other news</p></aside><footer>Imprint</footer>"
