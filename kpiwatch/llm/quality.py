@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiwatch.llm.sampling import fit_logistic, labelled_sample, sigmoid
+from kpiwatch.llm.sampling import bounded_sample, fit_logistic, labelled_sample, sigmoid
 
 TRAINING_ROWS = 6_000
-TRAINING_LINES = 48
+# Training reads whole texts in pieces of up to so many lines, and about so many pieces in all.
+PIECE_LINES = 48
+TRAINING_PIECES = 8_000
 BLOCK_BYTES = 1 << 22
 
 SPACE, LOWER, UPPER, DIGIT, STOP, BANG, BAR, SYMBOL, OTHER = range(9)
@@ -151,14 +153,39 @@ class QualityModel:
         weight = lines.lengths + 1
         return np.bincount(text, weight * self.line_quality(lines)) / np.bincount(text, weight)
 
+    def log_odds(self, texts: list[bytes]) -> np.ndarray:
+        """Quality of whole texts before calibration, as log odds."""
+        found = [np.zeros(0)]
+        for block in in_blocks(texts):
+            mean = np.clip(self.text_quality(Lines.of(block)), 1e-4, 1 - 1e-4)
+            found.append(np.log(mean / (1 - mean)))
+        return np.concatenate(found)
+
     def score(self, texts: list[bytes]) -> np.ndarray:
-        mean = np.clip(self.text_quality(Lines.of(texts)), 1e-4, 1 - 1e-4)
-        return sigmoid(np.log(mean / (1 - mean)) * self.calibration[0] + self.calibration[1])
+        return sigmoid(self.log_odds(texts) * self.calibration[0] + self.calibration[1])
+
+
+def in_blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in turn, in blocks of about ``BLOCK_BYTES``."""
+    ends = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def piece_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each piece, and its number of lines; together they are all lines of the texts."""
+    pieces = -(-counts // PIECE_LINES)
+    lines = np.full(pieces.sum(), PIECE_LINES)
+    lines[np.cumsum(pieces) - 1] = counts - (pieces - 1) * PIECE_LINES
+    return np.repeat(np.arange(len(counts)), pieces), lines
 
 
 def fit_quality_model(lines: Lines, good: np.ndarray, steps: int = 250, rate: float = 0.08,
                       ridge: float = 1e-4) -> QualityModel:
-    """Maximise the likelihood of the lines' labels, which are those of their texts (Adam steps)."""
+    """Maximise the likelihood of the lines' labels, which are those of their texts (Adam steps).
+
+    The model is not calibrated yet.
+    """
     center, scale = lines.features.mean(axis=0), lines.features.std(axis=0) + 1e-3
     x = np.hstack(((lines.features - center) / scale, np.ones((len(lines.features), 1))))
     label = np.repeat(good, lines.counts)
@@ -172,38 +199,46 @@ def fit_quality_model(lines: Lines, good: np.ndarray, steps: int = 250, rate: fl
         slope = slope / len(x) - ridge * at
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         at = at + rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    model = QualityModel(center, scale, at[:-4], at[-4:].reshape(2, 2), np.array([1.0, 0.0]))
-    quality = np.clip(model.text_quality(lines), 1e-4, 1 - 1e-4)
-    model.calibration = fit_logistic(np.log(quality / (1 - quality))[:, None], good, ridge=0.1)
-    return model
+    return QualityModel(center, scale, at[:-4], at[-4:].reshape(2, 2), np.array([1.0, 0.0]))
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
                         id_col: str = "doc_id", most: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on about ``most`` labelled texts, each by up to ``TRAINING_LINES`` lines from its start.
-
-    Only line features reach Spark's driver. Without labelled rows every text
-    scores one half.
+    """Fit on about ``most`` labelled texts, read as a whole.
+
+    The lines are learned in pieces, so that a long text needs no more memory
+    than several short ones; if there are more than ``TRAINING_PIECES``, a
+    sample of them from all parts of the texts is used. The calibration is
+    fitted on the scores of the whole texts. Only line features and two numbers
+    per text reach Spark's driver. Without labelled rows every text scores one
+    half.
     """
-    sample = labelled_sample(docs, labels, label_col, id_col, most)
+    sample = labelled_sample(docs, labels, label_col, id_col, most).select(
+        F.col(text_col).cast("binary").alias("text"), (F.col(label_col) == 1).cast("double").alias("good"),
+        F.xxhash64(id_col).alias("key"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"\n".join((t or b"").split(b"\n")[:TRAINING_LINES])
-                     for t in batch.column(0).to_pylist()]
-            if texts:
-                lines = Lines.of(texts)
-                ends = pa.array(np.append(0, np.cumsum(lines.counts)), pa.int32())
+            done = 0
+            for block in in_blocks([t or b"" for t in batch.column(0).to_pylist()]):
+                lines = Lines.of(block)
+                text, counts = piece_counts(lines.counts)
+                ends = np.append(0, np.cumsum(counts))
                 width = lines.features.shape[1]
+                rows = pa.array(text + done)
+                piece = np.arange(len(text)) - np.searchsorted(text, text)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(ends.to_numpy() * width, pa.int32()),
+                    [pa.ListArray.from_arrays(pa.array(ends * width, pa.int32()),
                                               pa.array(lines.features.ravel().astype(np.float32))),
-                     pa.ListArray.from_arrays(ends, pa.array(lines.lengths)), batch.column(1)],
-                    ["features", "lengths", "good"])
-
-    rows = (sample.select(F.col(text_col).cast("binary"), (F.col(label_col) == 1).cast("double"))
-            .mapInArrow(features, "features array<float>, lengths array<long>, good double")
-            .toArrow())
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lines.lengths)),
+                     batch.column(1).take(rows), batch.column(2).take(rows), pa.array(piece)],
+                    ["features", "lengths", "good", "key", "piece"])
+                done += len(block)
+
+    pieces = sample.mapInArrow(
+        features, "features array<float>, lengths array<long>, good double, key long, piece long")
+    rows = (bounded_sample(pieces, F.struct("key", "piece"), TRAINING_PIECES)
+            .select("features", "lengths", "good").toArrow())
     if not rows.num_rows:
         width = Lines.of([b""]).features.shape[1]
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros((2, 2)),
@@ -213,7 +248,17 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, text_col: str = "tex
     counts = np.array([len(x) for x in lengths])
     values = rows.column("features").combine_chunks().flatten().to_numpy()
     lines = Lines(values.reshape(len(flat), -1).astype(float), flat, counts)
-    return fit_quality_model(lines, rows.column("good").to_numpy())
+    model = fit_quality_model(lines, rows.column("good").to_numpy())
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = model.log_odds([t or b"" for t in batch.column(0).to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column(1)], ["odds", "good"])
+
+    scored = sample.select("text", "good").mapInArrow(whole, "odds double, good double").toArrow()
+    model.calibration = fit_logistic(scored.column("odds").to_numpy()[:, None],
+                                     scored.column("good").to_numpy(), ridge=0.1)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
@@ -230,11 +275,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column(len(kept)).to_pylist()]
-            ends = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-            found = [model.score(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.concatenate([np.zeros(0), *found]))], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.score(texts))],
+                                             schema.names)
 
     columns = [F.col(f.name) for f in kept]
     return docs.select(*columns, F.col(text_col).cast("binary").alias("_text")).mapInArrow(scored, schema)

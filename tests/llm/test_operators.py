@@ -14,6 +14,7 @@ from kpiwatch.llm.bpe import Codec, decode_ids, encode_texts, read_spec
 from kpiwatch.llm.exact_dedup import EXACT_COPIES_SQL, PatriciaTrie, drop_exact_copies
 from kpiwatch.llm.html_text import extract_main_text, main_text
 from kpiwatch.llm.mixing import mix_plan, mix_sources
+from kpiwatch.llm.quality import train_quality_model
 from kpiwatch.llm.sharding import assign_shards, balanced_tree, grown, number_slots
 from kpiwatch.llm.top_k import NEAREST_VECTORS_SQL, top_k
 from kpiwatch.llm.toxicity import Words
@@ -121,6 +122,17 @@ def test_labels_of_held_out_documents(spark, job, label, least):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    # Made-up texts: the bad ones turn to junk after 60 good lines.
+    good = "A plain sentence about the weather."
+    texts = ["\n".join([good] * (60 + i % 5) + ["@# $%^ ||| 0x!!"] * (300 * (i % 2))) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) AS quality")
+    model = train_quality_model(docs, labels)
+    scores = model.score([t.encode() for t in texts])
+    assert scores[::2].min() > 0.8 and scores[1::2].max() < 0.2
+
+
 def test_gapped_insults_read_like_plain_ones():
     # Made-up spellings of one mild insult.
     spelled = [Words.of([t]).codes.tolist() for t in (b"idiot", b"i d i o t", b"id-iot", b"I.D.I.O.T")]
