@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kpiwatch.llm.sampling import bounded_sample
+from kpiwatch.llm.sampling import sample_with_rare
 
 UNDETERMINED = "und"
 SPECTRUM = 1 << 13
 TRAINING_ROWS = 6_000
+RARE_ROWS = 100
 TRAINING_BYTES = 4_000
 LANDMARKS = 256
 BLOCK_BYTES = 1 << 22
@@ -101,12 +102,15 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
                          id_col: str = "doc_id", most: int = TRAINING_ROWS) -> LanguageModel:
     """Fit on about ``most`` rows with text and language, each by a passage of its text.
 
+    Of a language too rare for that, about ``RARE_ROWS`` rows are used, or all
+    it has, so that it is known however large the table is.
+
     A passage of up to ``TRAINING_BYTES`` bounds what reaches Spark's driver;
     scoring always reads whole texts. Half of the passages are far shorter, so
     that short texts are learned too.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = bounded_sample(known, F.col(id_col), most).select(
+    rows = sample_with_rare(known, F.col(id_col), lang_col, most, RARE_ROWS).select(
         F.substring(F.col(text_col), 1, TRAINING_BYTES // 2), lang_col).collect()
     texts = [r[0].encode() for r in rows]
     short = [t[:20 + 40 * (i % 7)] for i, t in enumerate(texts)]

@@ -14,6 +14,18 @@ def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
                       < int(share * (1 << 30)))
 
 
+def sample_with_rare(rows: DataFrame, key: Column, group: str, most: int, least: int) -> DataFrame:
+    """About ``most`` rows chosen by a hash of ``key``, but about ``least`` of each ``group`` or all it has."""
+    sizes = {r[0]: r[1] for r in rows.groupBy(group).count().collect()}
+    if not sizes:
+        return rows
+    share = most / sum(sizes.values())
+    chances = [F.lit(x) for name, size in sizes.items()
+               for x in (name, int(min(1.0, max(share, least / size)) * (1 << 30)))]
+    return rows.where(F.pmod(F.xxhash64(key, F.lit("training")), F.lit(1 << 30))
+                      < F.create_map(*chances)[F.col(group)])
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, id_col: str,
                     most: int) -> DataFrame:
     """The documents of about ``most`` labels, with the label.

@@ -13,6 +13,7 @@ from kpiwatch.llm import jobs, simhash
 from kpiwatch.llm.bpe import Codec, decode_ids, encode_texts, read_spec
 from kpiwatch.llm.exact_dedup import EXACT_COPIES_SQL, PatriciaTrie, drop_exact_copies
 from kpiwatch.llm.html_text import extract_main_text, main_text
+from kpiwatch.llm.language import train_language_model
 from kpiwatch.llm.mixing import mix_plan, mix_sources
 from kpiwatch.llm.quality import train_quality_model
 from kpiwatch.llm.sharding import assign_shards, balanced_tree, grown, number_slots
@@ -147,6 +148,14 @@ def test_languages_of_held_out_documents(spark):
     assert all(r.lang_pred == "und" for r in rows if not re.search(r"[^\W\d_]", r.text or ""))
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts; three of 3,000 are in the second language.
+    rows = [(i, "the weather is fine today", "en") for i in range(2_997)]
+    rows += [(i, "žluťoučký kůň úpěl ďábelské ódy", "cs") for i in range(3_000, 3_003)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=50)
+    assert model.languages == ["cs", "en"]
+
+
 def test_nearest_vectors_equal_sql(spark):
     got = jobs.nearest_vectors(spark, sf_dir("sf0.01")).collect()
     assert sorted(map(tuple, got)) == sql_rows(NEAREST_VECTORS_SQL, "sf0.01", "embeddings")
