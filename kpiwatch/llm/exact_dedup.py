@@ -7,8 +7,9 @@ hashes.
 
 Copies are first merged inside each Arrow batch, so a text that fills a third
 of the table reaches its owner's task as one row per batch. Rows then arrive
-sorted by length and hash, which are the trie's first branches: one subtree is
-in memory at a time, and Spark's sort spills the others to disk.
+sorted by length and hash. A trie takes the texts of a range of them, until it
+holds ``TRIE_BYTES``; equal texts are neighbours, so the next trie needs none of
+its texts. Spark's sort spills the rows still to come to disk.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pyspark.sql import types as T
 
 from kpiwatch.session import cut_lineage
 
+# A trie is full at so many bytes of text and nodes; a node takes about NODE_BYTES.
+TRIE_BYTES = 1 << 24
+NODE_BYTES = 500
+
 # What exact copies look like in SQL, at the settings of jobs.exact_copies.
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -126,10 +131,10 @@ def merged_in_batches(docs: DataFrame, id_col: str, text_col: str, keep: str) ->
 
 
 class _Owners:
-    """Inserts sorted rows into the trie of the current length and hash."""
+    """Inserts sorted rows into the trie of the current range of lengths and hashes."""
 
     def __init__(self):
-        self.branch, self.trie = None, PatriciaTrie()
+        self.branch, self.trie, self.held = None, PatriciaTrie(), 0
 
     def of(self, batch: pa.RecordBatch) -> tuple[list[int | None], list[bool]]:
         """Per row the id of its text's owner, and whether the row is that owner."""
@@ -137,9 +142,13 @@ class _Owners:
         columns = (batch.column(c).to_pylist() for c in ("length", "hash", "bytes", "id"))
         for length, content, text, row_id in zip(*columns, strict=True):
             if (length, content) != self.branch:
-                self.branch, self.trie = (length, content), PatriciaTrie()
+                self.branch = length, content
+                if self.held >= TRIE_BYTES:
+                    self.trie, self.held = PatriciaTrie(), 0
             mine = [row_id]
             owner = self.trie.insert(text, mine)
+            if owner is mine:
+                self.held += length + 2 * NODE_BYTES
             ids.append(owner[0])
             first.append(owner is mine)
         return ids, first

@@ -5,11 +5,12 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from kpiwatch.llm import jobs, simhash
+from kpiwatch.llm import exact_dedup, jobs, simhash
 from kpiwatch.llm.bpe import Codec, decode_ids, encode_texts, read_spec
 from kpiwatch.llm.exact_dedup import EXACT_COPIES_SQL, PatriciaTrie, drop_exact_copies
 from kpiwatch.llm.html_text import extract_main_text, main_text
@@ -60,6 +61,15 @@ def test_trie_owns_each_string_once():
         assert trie.insert(word, [i]) == [first.setdefault(word, i)]
 
 
+@pytest.mark.parametrize("most, labels", [(1 << 24, [b"ab"]), (1, [b"abd"])])
+def test_a_trie_holds_a_range_of_texts(monkeypatch, most, labels):
+    monkeypatch.setattr(exact_dedup, "TRIE_BYTES", most)
+    owners = exact_dedup._Owners()
+    rows = {"length": [3] * 4, "hash": [1, 1, 2, 2], "bytes": [b"abc", b"abc", b"abd", b"abd"], "id": [1, 2, 3, 4]}
+    assert owners.of(pa.RecordBatch.from_pydict(rows)) == ([1, 1, 3, 3], [True, False, True, False])
+    assert [b.label for b in owners.trie.branches.values()] == labels
+
+
 def test_exact_copies_equal_sql(spark):
     got = jobs.exact_copies(spark, sf_dir("sf0.01")).collect()
     assert sorted(map(tuple, got)) == sql_rows(EXACT_COPIES_SQL, "sf0.01", "documents")
