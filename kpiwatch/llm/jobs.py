@@ -17,12 +17,15 @@ from kpiwatch.llm.exact_dedup import exact_copy_groups
 from kpiwatch.llm.html_text import extract_main_text
 from kpiwatch.llm.language import detect_language, train_language_model
 from kpiwatch.llm.mixing import letter_share, mix_plan
+from kpiwatch.llm.phrases import collocations
 from kpiwatch.llm.quality import score_quality, train_quality_model
 from kpiwatch.llm.sharding import assign_shards, balanced_tree, grown, number_slots
 from kpiwatch.llm.simhash import near_duplicates
 from kpiwatch.llm.top_k import top_k
 from kpiwatch.llm.toxicity import score_toxicity, train_toxicity_model
-from kpiwatch.session import share_package
+from kpiwatch.llm.warc import read_archives, write_archives
+from kpiwatch.llm.whitening import whiten
+from kpiwatch.session import new_work_dir, share_package
 
 SHARDS = 16
 GOOD_QUALITY = 0.3
@@ -128,3 +131,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     return mix_plan(docs, letter_share(F.col("text"))).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 16 strongest components, decorrelated and scaled to variance one."""
+    return whiten(read(spark, data_dir, "embeddings"), components=16).withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Web archives of all pages, read back: size, digest and kind of every page's record.
+
+    The archives stay in ``folder``, by default a new one under the checkpoint folder.
+    """
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    files = write_archives(pages, folder or new_work_dir(spark, "web-archives"))
+    return read_archives(files, payload=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "uri", "intact")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations(read(spark, data_dir, "documents"), longest=3, least=10, top=2000)

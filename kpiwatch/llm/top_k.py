@@ -49,7 +49,7 @@ def whole_components(vector: Column, scale: int = 64) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(column: pa.ChunkedArray) -> np.ndarray:
     """One row per vector; shorter vectors end in zeros."""
     lists = column.combine_chunks()
     flat, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
@@ -66,7 +66,7 @@ def _scores(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np
 
     Products run in floating point only where that is exact.
     """
-    q, c = _matrix(queries.column("vector")), _matrix(candidates.column("vector"))
+    q, c = as_matrix(queries.column("vector")), as_matrix(candidates.column("vector"))
     width = min(q.shape[1], c.shape[1])
     q, c = q[:, :width], c[:, :width]
     largest = float(np.abs(q).max(initial=0)) * float(np.abs(c).max(initial=0)) * width
