@@ -17,21 +17,23 @@ from kpiwatch.functions.times import day_start, run_date
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators import kpis as K
+from kpiwatch.operators import levels, posts, sessions
 from kpiwatch.operators import quality as Q
 from kpiwatch.operators import segments as S
 from kpiwatch.operators import users as U
 from kpiwatch.operators.filters import time_range
 from kpiwatch.plans import alerting as A
+from kpiwatch.plans import breakdown, weekly
 from kpiwatch.plans import maintenance as M
 from kpiwatch.plans import report as R
-from kpiwatch.session import new_work_dir, use_utc
-from kpiwatch.sources.loads import load_feed_log, load_message_log, log_path, write_partitions
+from kpiwatch.session import cut_lineage, new_work_dir, share_package, use_utc
+from kpiwatch.sources.loads import dates_of, load_feed_log, load_message_log, log_path, write_partitions
 from kpiwatch.sources.logs import (
-    BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, read_bus, read_feed, read_messages, table_path,
+    BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, ensure_folder, read_bus, read_feed, read_messages, table_path,
 )
 from kpiwatch.sources.outbox import read_outbox, write_outbox
 from kpiwatch.streaming import alerts as stream_alerts
-from kpiwatch.streaming import bus, ingest, metrics
+from kpiwatch.streaming import bus, ingest, metrics, silence
 
 # Default run times: the alert check's as_of and the daily report's date.
 ALERT_AS_OF = "2026-02-22 13:07:00"
@@ -293,6 +295,22 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     return R.points_of_items(stored)
 
 
+def weekly_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, work_dir: str | None = None,
+                  outbox_root: str | None = None) -> DataFrame:
+    """Both services' KPIs and shares of every whole week, with the change from the week before.
+
+    ``work_dir`` keeps what users did per day, so that a later run reads only new days. The
+    newest week's summary is stored in the outbox; a rerun of the same date replaces it.
+    """
+    feed, messages = read_logs(spark, data_dir)
+    store = work_dir or new_work_dir(spark, "daily-activity")
+    weekly.update_activity(feed, messages, store, as_of)
+    report = cut_lineage(weekly.weekly_report(weekly.read_activity(spark, store), as_of), "weekly-report")
+    write_outbox(weekly.weekly_items(report), outbox_root or new_work_dir(spark, "outbox"), "weekly_report",
+                 run_date(as_of).isoformat())
+    return report
+
+
 # Alerting
 
 
@@ -326,19 +344,29 @@ def alert_check(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
     return A.alert_check(feed, messages, as_of, root)
 
 
+def bucket_metrics_update(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
+                          work_dir: str | None = None) -> DataFrame:
+    """Bring the quarter-hour metrics stored in ``work_dir`` up to date and return them.
+
+    Once they are stored, a run reads only new dates and the newest stored ones of both logs.
+    """
+    store = work_dir or new_work_dir(spark, "buckets")
+    M.update_bucket_metrics(*read_logs(spark, data_dir), store, as_of)
+    return M.read_bucket_metrics(spark, store)
+
+
 def alert_check_from_buckets(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
                              work_dir: str | None = None, outbox_root: str | None = None,
-                             refresh: bool = True) -> DataFrame:
+                             update: bool = True) -> DataFrame:
     """The alert check on the quarter-hour metrics stored in ``work_dir``.
 
-    ``refresh`` first brings them up to date with both logs. Without it the
-    raw logs are not read at all, for runs between the merges that keep the
-    metrics current.
+    They are first brought up to date. Without ``update`` the raw logs are not read at
+    all, for runs between those of the job that keeps the metrics current.
     """
     use_utc(spark)
     store = work_dir or new_work_dir(spark, "buckets")
-    if refresh:
-        M.rebuild_bucket_metrics(*read_logs(spark, data_dir), store)
+    if update:
+        bucket_metrics_update(spark, data_dir, as_of, store)
     return A.alert_check_from_buckets(M.read_bucket_metrics(spark, store), as_of,
                                       outbox_root or new_work_dir(spark, "outbox"))
 
@@ -383,9 +411,36 @@ def threshold_sweep(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF,
     return A.threshold_sweep(feed, messages, as_of, runs)
 
 
+def alert_breakdown(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Which users each anomaly came from: the metric's change by OS, source, place, age and so on."""
+    return breakdown.alert_breakdown(*read_logs(spark, data_dir), as_of)
+
+
+def level_shifts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """When each metric moved to a lasting new level."""
+    share_package(spark)
+    return levels.level_shifts(metric_series(spark, data_dir, as_of))
+
+
+def spike_posts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """The posts that caused each quarter hour with unusually many views or likes."""
+    feed, _ = read_logs(spark, data_dir)
+    return posts.spike_posts(feed, point_flags(spark, data_dir, as_of), as_of)
+
+
 # Users
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits across both services, with what was done in each."""
+    return sessions.user_sessions(*read_logs(spark, data_dir))
+
+
+def post_before_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with the post its sender had last acted on."""
+    return posts.post_before_message(*read_logs(spark, data_dir))
+
+
 def user_daily_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         day: str | None = None) -> DataFrame:
     """What each user did per day in both services, stored by date.
@@ -394,12 +449,16 @@ def user_daily_activity(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     feed, messages = read_logs(spark, data_dir)
     root = work_dir or new_work_dir(spark, "user-activity")
+    ensure_folder(spark, root)
     if day:
         start = day_start(run_date(day))
         feed, messages = (time_range(log, start, start + dt.timedelta(days=1)) for log in (feed, messages))
     activity = U.user_daily_activity(feed, messages)
-    write_partitions(activity, root)
-    return spark.read.schema(activity.schema).parquet(root).select(*activity.columns)
+    stored = spark.read.schema(activity.schema).parquet(root)
+    # A blank row replaces the rows of a date that lost them all.
+    dates = [run_date(day)] if day else dates_of(stored, "event_date")
+    write_partitions(activity.unionByName(M.dates_frame(spark, dates), allowMissingColumns=True), root)
+    return spark.read.schema(activity.schema).parquet(root).where("user_id IS NOT NULL").select(*activity.columns)
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -496,3 +555,11 @@ def stream_alert_check(spark: SparkSession, data_dir: str, work_dir: str | None
     root = work_dir or new_work_dir(spark, "bus-alerts")
     _drain(stream_alerts.start_stream_alert_check(spark, table_path(data_dir, BUS_TABLE), root))
     return stream_alerts.score_history(stream_alerts.read_history(spark, root))
+
+
+def silence_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table and return every silence of a topic in a country, with its all-clear."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-silence")
+    _drain(silence.start_silence_alerts(spark, table_path(data_dir, BUS_TABLE), root))
+    return silence.stored_silences(silence.read_spans(spark, root))

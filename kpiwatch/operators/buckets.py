@@ -33,28 +33,35 @@ def _with_time_columns(df: DataFrame, keys) -> DataFrame:
                      *[c for c in df.columns if c not in (*keys, "ts")])
 
 
-def feed_bucket_metrics(feed: DataFrame, minutes: int = 15, keys=()) -> DataFrame:
-    """Feed metrics for every bucket holding at least one row.
+def feed_measures() -> list:
+    """Aggregates of all feed metrics but the CTR, which follows from two of them.
 
     ``feed_users`` counts distinct non-null users; views, likes and the OS
     counts take rows with a user whose value matches exactly.
     """
-    counts = conditional_counts({
+    return [distinct_users().alias("feed_users"), *conditional_counts({
         "views": F.col("action") == "view", "likes": F.col("action") == "like",
         "actions_ios": F.col("os") == "iOS", "actions_android": F.col("os") == "Android",
-    }, require_user=True)
-    agg = (feed.groupBy(*keys, bucket_start("time", minutes).alias("ts"))
-           .agg(distinct_users().alias("feed_users"), *counts)
+    }, require_user=True)]
+
+
+def message_measures() -> list:
+    """Aggregates of all messenger metrics."""
+    return [distinct_users().alias("message_users"), *conditional_counts({
+        "messages_ios": F.col("os") == "iOS", "messages_android": F.col("os") == "Android",
+    }, require_user=True)]
+
+
+def feed_bucket_metrics(feed: DataFrame, minutes: int = 15, keys=()) -> DataFrame:
+    """Feed metrics for every bucket holding at least one row."""
+    agg = (feed.groupBy(*keys, bucket_start("time", minutes).alias("ts")).agg(*feed_measures())
            .withColumn("ctr", ctr("likes", "views")))
     return _with_time_columns(agg, keys)
 
 
 def message_bucket_metrics(messages: DataFrame, minutes: int = 15, keys=()) -> DataFrame:
     """Messenger metrics for every bucket holding at least one row."""
-    counts = conditional_counts({"messages_ios": F.col("os") == "iOS",
-                                 "messages_android": F.col("os") == "Android"}, require_user=True)
-    agg = (messages.groupBy(*keys, bucket_start("time", minutes).alias("ts"))
-           .agg(distinct_users().alias("message_users"), *counts))
+    agg = messages.groupBy(*keys, bucket_start("time", minutes).alias("ts")).agg(*message_measures())
     return _with_time_columns(agg, keys)
 
 

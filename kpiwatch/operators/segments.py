@@ -97,21 +97,28 @@ def segment_totals(feed_seg: DataFrame, msg_seg: DataFrame, as_of, days: int = 7
     """Per day and service, activity and summed DAU of each listed source and OS.
 
     Summed DAU counts a user once per segment, so it can exceed distinct users.
-    Every (day, service, dimension, value) has a row, zero when empty.
+    """
+    d = run_date(as_of)
+    dates = date_spine(feed_seg.sparkSession, day_start(d, days).date(), days)
+    return segment_totals_on(F.broadcast(dates), feed_seg, msg_seg)
+
+
+def segment_totals_on(dates: DataFrame, feed_seg: DataFrame, msg_seg: DataFrame) -> DataFrame:
+    """Segment totals for the listed dates, whatever span each of them stands for.
+
+    Every (date, service, dimension, value) has a row, zero when empty.
     """
     rows = _listed(feed_seg, "feed", "actions").unionByName(
         _listed(msg_seg, "messages", "messages_sent"))
     sums = (rows.groupBy("event_date", "service", "dim", "value")
             .agg(F.sum("activity").alias("activity"), F.sum("dau").alias("dau")))
-    d = run_date(as_of)
     labels = F.explode(F.array(*[
         F.struct(F.lit(s).alias("service"), F.lit(dim).alias("dim"), F.lit(v).alias("value"))
         for s in SERVICES for dim, v in LISTED_VALUES]))
-    spine = (date_spine(feed_seg.sparkSession, day_start(d, days).date(), days)
-             .select("event_date", labels.alias("l"))
+    spine = (dates.select("event_date", labels.alias("l"))
              .select("event_date", "l.service", "l.dim", "l.value"))
     zero = F.lit(0).cast("bigint")
-    return (F.broadcast(spine).join(sums, ["event_date", "service", "dim", "value"], "left")
+    return (spine.join(sums, ["event_date", "service", "dim", "value"], "left")
             .select("event_date", "service", "dim", "value",
                     F.coalesce("activity", zero).alias("activity"),
                     F.coalesce("dau", zero).alias("dau")))

@@ -7,9 +7,8 @@ written under ``status=accepted`` (the log) or ``status=rejected`` (the
 quarantine), each partitioned by date. The write overwrites only the
 partitions present in the input (dynamic partition overwrite), so a rerun
 over the same input replaces what it wrote and never duplicates it, while
-other dates stay untouched. Rows are partitioned on the fly inside each task,
-with no shuffle, so a day holding most of the rows is still written by many
-tasks in parallel.
+other dates stay untouched. Rows are dealt by date before they are written, so that
+a date gets few files; one that holds most of the rows is split over many tasks.
 """
 
 from __future__ import annotations
