@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Words and pieces kept between texts: so many, none longer than this.
 CACHED_WORDS = 150_000
+CACHED_LETTERS = 40
 LONG_FRAGMENT = 100
 CHUNK_CHARACTERS = 1_000_000
 NEVER = 1 << 30
@@ -73,6 +75,7 @@ class Codec:
             self.joined[inside[:-1], inside[1:]] = True
         self.words: dict[str, tuple[int, ...]] = {}
         self.known_pieces: dict[str, tuple[int, ...]] = {}
+        self.long_words: list[str] = []
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of merging each pair of tokens; ``NEVER`` if no merge joins them."""
@@ -160,7 +163,7 @@ class Codec:
         return left + offset, merged[left]
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words not seen yet and remember them."""
+        """Encode the words not seen yet and remember them, long ones until ``forget_long``."""
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         if len(self.known_pieces) > CACHED_WORDS:
@@ -176,13 +179,25 @@ class Codec:
         known = self.known_pieces
         self.words.update((w, known[ps[0]] if len(ps) == 1 else tuple([i for p in ps for i in known[p]]))
                           for w, ps in zip(new, split))
+        self.long_words += [w for w in new if len(w) > CACHED_LETTERS]
+        for piece in pieces:
+            if len(piece) > CACHED_LETTERS:
+                del known[piece]
+
+    def forget_long(self) -> None:
+        """Drop long words, which rarely come again: in scripts without spaces they are whole sentences."""
+        for word in self.long_words:
+            self.words.pop(word, None)
+        self.long_words.clear()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of whole texts; a special token's own text becomes its id."""
-        split = [self._split(t) for t in texts]
-        self.learn(set(chain.from_iterable(split)))
+        """Ids of whole texts; a special token's own text becomes its id. Equal texts are encoded once."""
+        split = {t: self._split(t) for t in dict.fromkeys(texts)}
+        self.learn(set(chain.from_iterable(split.values())))
         known = self.words
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
+        found = {t: list(chain.from_iterable(map(known.__getitem__, words))) for t, words in split.items()}
+        self.forget_long()
+        return [found[t] for t in texts]
 
     def _split(self, text: str) -> list[str]:
         """Words of a text; a special token is a word in front of which stands a space."""

@@ -32,14 +32,20 @@ BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre hr th caption thead tfoot figcapt
 CLUTTER_TAGS = set("nav footer aside form menu dialog head fieldset".split())
 # Of these, the ones that some sites put around the whole page.
 FRAME_TAGS = {"form", "fieldset"}
-# Words in a class, id or role that name something beside the article.
+# Names of parts beside the article, in a class, id or role.
 CLUTTER_WORDS = set("""
     ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter
     notice notices notification outbrain pagination pager popup promo promotion recommended related
-    replies respond share sharing sidebar social sponsor sponsored subscribe taboola toolbar widget
+    replies respond share sharing sidebar social sponsor sponsored subscribe taboola toolbar
     complementary contentinfo
 """.split())
+# Words that may stand next to them in one name. Any other, as in "no-sidebar" or
+# "market-share", makes it the name of something else.
+BESIDE_WORDS = set("""
+    area bar block bottom box buttons column container content form global group inner item items left
+    link links list main post posts primary right secondary section site slot top widget wrap wrapper
+""".split())
 MAIN_WORDS = set("article body content entry main post story text".split())
 
 _TOKEN = re.compile(
@@ -49,12 +55,43 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
-# A path up to its innermost article or main element.
-_ARTICLE = re.compile(r".*/(?:article|main)(?![^./])[^/]*")
+
+
+class Place:
+    """A place in the template of a page: a chain of container tags with their classes.
+
+    Containers with the same chain share one place.
+    """
+
+    __slots__ = ("tag", "label", "parent", "depth", "inner")
+
+    def __init__(self, tag: str, label: str, parent: Place | None):
+        self.tag, self.label, self.parent = tag, label, parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.inner: dict[str, Place] = {}
+
+    def below(self, tag: str, label: str) -> Place:
+        found = self.inner.get(label)
+        if found is None:
+            found = self.inner[label] = Place(tag, label, self)
+        return found
+
+    def and_outer(self) -> Iterator[Place]:
+        place = self
+        while place:
+            yield place
+            place = place.parent
+
+    def path(self) -> str:
+        return "/".join([p.label for p in self.and_outer()][::-1])
+
+
+def is_clutter_name(words: set[str]) -> bool:
+    return bool(words & CLUTTER_WORDS) and words <= CLUTTER_WORDS | BESIDE_WORDS
 
 
 class Container:
-    """An open container: its path, and whether it is beside the article.
+    """An open container: its place, and whether it is beside the article.
 
     ``mark`` is the innermost container around the text, itself included, that
     looks like clutter, and ``outer`` the next one around that. ``fixed`` says
@@ -62,26 +99,26 @@ class Container:
     that something within the mark announces an article.
     """
 
-    __slots__ = ("tag", "path", "mark", "outer", "fixed", "main")
+    __slots__ = ("tag", "place", "mark", "outer", "fixed", "main")
 
     def __init__(self, tag: str, attributes: str, parent: Container | None):
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} \
             if attributes else {}
         named = [set(_WORDS.findall(n)) for n in " ".join(names.values()).lower().split()]
-        clutter_name = any(n & CLUTTER_WORDS for n in named)
+        clutter_name = any(map(is_clutter_name, named))
         # A header within an article holds its title; any other is the site's.
-        beside = tag in CLUTTER_TAGS or tag == "header" and not (
-            parent and re.search(r"/(article|main)\b", parent.path))
+        beside = tag in CLUTTER_TAGS or tag == "header" and not (parent and parent.main)
         marked = beside or clutter_name and tag not in ("html", "body", "main", "article")
         self.outer = parent.mark if parent else None
         self.mark = self if marked else self.outer
         self.fixed = parent is not None and parent.fixed or beside and tag not in FRAME_TAGS
         self.main = (not marked and parent is not None and parent.main) or tag == "main" or (
             tag == "article" and not clutter_name) or tag not in ("html", "body") and any(
-            n & MAIN_WORDS and not n & CLUTTER_WORDS for n in named)
-        classes = re.sub(r"\d+", "#", ".".join(names.get("class", "").split()))
+            n & MAIN_WORDS and not is_clutter_name(n) for n in named)
+        classes = re.sub(r"\d+", "#", ".".join(names.get("class", "").split())).replace("/", "|")
         self.tag = tag
-        self.path = (parent.path if parent else "") + "/" + tag + ("." + classes if classes else "")
+        self.place = parent.place.below(tag, f"{tag}.{classes}" if classes else tag) if parent \
+            else Place(tag, tag, None)
 
 
 def outside_clutter(blocks: list[tuple[Container, str, int]]) -> list[tuple[Container, str, int]]:
@@ -118,14 +155,16 @@ def outside_clutter(blocks: list[tuple[Container, str, int]]) -> list[tuple[Cont
     return [b for b in blocks if b[0].mark in page]
 
 
-def text_blocks(html: str) -> list[tuple[str, str, int]]:
-    """(path of the container, text, characters inside links) of every block outside clutter.
+def text_blocks(html: str) -> list[tuple[Place, str, int]]:
+    """(place of the container, text, characters inside links) of every block outside clutter.
 
-    End tags without a start are ignored; missing ones end with their parent.
+    End tags without a start are ignored; missing ones end with their parent. A tag
+    that is not finished ends with the page.
     """
     root = Container("root", "", None)
     stack, blocks, parts = [root], [], []
     linked, in_link, at = 0, False, 0
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal linked
@@ -136,7 +175,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         parts.clear()
         linked = 0
 
-    for match in _TOKEN.finditer(html):
+    for match in _TOKEN.finditer(html + ">"):
         if match.start() > at:
             parts.append(html[at:match.start()])
             linked += in_link * (match.start() - at)
@@ -151,42 +190,78 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         elif tag in CONTAINERS or tag == "head":
             close_block()
             if match[2]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
-                del stack[depth or len(stack):]
+                while opened[tag]:
+                    ended = stack.pop().tag
+                    opened[ended] -= 1
+                    if ended == tag:
+                        break
             else:
                 if tag == "body":
                     del stack[1 + (len(stack) > 1 and stack[1].tag == "html"):]
+                    opened = Counter(c.tag for c in stack[1:])
                 stack.append(Container(tag, match[4], stack[-1]))
+                opened[tag] += 1
     parts.append(html[at:])
     close_block()
-    return [(container.path, text, linked) for container, text, linked in outside_clutter(blocks)]
+    return [(container.place, text, linked) for container, text, linked in outside_clutter(blocks)]
 
 
-def best_path(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The container path with the highest score, and the score.
+def best_place(blocks: list[tuple[Place, str, int]]) -> tuple[Place | None, float]:
+    """The place with the highest score, and the score.
 
-    A container scores the text below it, links counting against it. Of
-    containers with the same score the innermost wins, so an inner one is
+    A place scores the text below it, links counting against it. Of
+    places with the same score the innermost wins, so an inner one is
     chosen only if nothing but links lies around it. If it is part of an article
     or main element, that element is chosen, with its headings.
     """
-    scores: Counter[str] = Counter()
-    for path, text, linked in blocks:
-        worth = len(text) - 2 * linked
-        at = len(path)
-        while at > 0:
-            scores[path[:at]] += worth
-            at = path.rfind("/", 0, at)
-    score, _, path = max(((worth, path.count("/"), path) for path, worth in scores.items()),
-                         default=(0, 0, ""))
-    if score <= 0:
-        return "", 0.0
-    article = _ARTICLE.match(path)
-    return article[0] if article else path, float(score)
-
-
-def text_below(blocks: list[tuple[str, str, int]], path: str) -> str:
-    return "\n".join(t for p, t, _ in blocks if p == path or p.startswith(path + "/"))
+    scores: dict[Place, int] = {}
+    for place, text, linked in blocks:
+        for outer in place.and_outer():
+            if outer in scores:
+                break
+            scores[outer] = 0
+        scores[place] += len(text) - 2 * linked
+    for place in sorted(scores, key=lambda p: -p.depth):
+        if place.parent:
+            scores[place.parent] += scores[place]
+    best = max(((score, place.depth) for place, score in scores.items()), default=(0, 0))
+    if best[0] <= 0:
+        return None, 0.0
+    place = max((p for p, score in scores.items() if (score, p.depth) == best), key=Place.path)
+    return next((p for p in place.and_outer() if p.tag in ("article", "main")), place), float(best[0])
+
+
+def best_path(blocks: list[tuple[Place, str, int]]) -> tuple[str, float]:
+    """The path of the best place, '' without one, and its score."""
+    place, score = best_place(blocks)
+    return place.path() if place else "", score
+
+
+def place_at(blocks: list[tuple[Place, str, int]], path: str) -> Place | None:
+    """The place that a path names on this page."""
+    place = None
+    if blocks:
+        *_, place = blocks[0][0].and_outer()
+        for label in path.split("/")[1:]:
+            place = place.inner.get(label)
+            if place is None:
+                break
+    return place
+
+
+def text_below(blocks: list[tuple[Place, str, int]], place: Place | None) -> str:
+    """The text of all blocks at or below a place; '' without one."""
+    inside = {place: place is not None, None: False}
+    texts = []
+    for at, text, _ in blocks:
+        outer, passed = at, []
+        while outer not in inside:
+            passed.append(outer)
+            outer = outer.parent
+        inside.update(dict.fromkeys(passed, inside[outer]))
+        if inside[at]:
+            texts.append(text)
+    return "\n".join(texts)
 
 
 def main_text(html: str, host_path: str | None) -> str:
@@ -196,11 +271,12 @@ def main_text(html: str, host_path: str | None) -> str:
     the article, or if it holds over twice as much text.
     """
     blocks = text_blocks(html)
-    own_path = best_path(blocks)[0]
-    own = text_below(blocks, own_path)
-    if not host_path or own_path and host_path.startswith(own_path + "/"):
+    own_place = best_place(blocks)[0]
+    own = text_below(blocks, own_place)
+    agreed_place = place_at(blocks, host_path) if host_path else None
+    if agreed_place is None or own_place in tuple(agreed_place.and_outer())[1:]:
         return own
-    agreed = text_below(blocks, host_path)
+    agreed = text_below(blocks, agreed_place)
     return agreed if 2 * len(agreed) >= len(own) else own
 
 

@@ -10,7 +10,8 @@ matrix with one matrix of weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ UNDETERMINED = "und"
 SPECTRUM = 1 << 13
 TRAINING_ROWS = 6_000
 RARE_ROWS = 100
-TRAINING_BYTES = 4_000
+PASSAGE_BYTES = 300
 LANDMARKS = 256
 BLOCK_BYTES = 1 << 22
 
@@ -68,11 +69,18 @@ class LanguageModel:
         return presence(texts) @ self.weights[:-1] + self.weights[-1]
 
 
-def fit_language_model(texts: list[bytes], languages: list[str], landmarks: int = LANDMARKS,
+def unpacked(rows: np.ndarray) -> np.ndarray:
+    """Presence rows, scaled to length 1, of texts whose n-grams are packed as bits."""
+    out = np.unpackbits(rows, axis=1).astype(np.float32)
+    return out / np.sqrt(np.maximum(out.sum(axis=1, keepdims=True), 1))
+
+
+def fit_language_model(grams: np.ndarray, languages: list[str], landmarks: int = LANDMARKS,
                        ridge: float = 1e-2) -> LanguageModel:
     """Kernel ridge regression, one language against the rest, over Nyström features.
 
-    Landmarks are taken in turn from each language. Since the kernel is a
+    ``grams`` holds a row of packed bits per text, one for each n-gram that occurs. Landmarks are
+    taken in turn from each language. Since the kernel is a
     product of presence rows, landmarks and regression fold into one weight
     per n-gram.
     """
@@ -83,13 +91,13 @@ def fit_language_model(texts: list[bytes], languages: list[str], landmarks: int
     turn = np.zeros(len(labels), int)
     for label in range(len(names)):
         turn[labels == label] = np.arange((labels == label).sum())
-    marks = presence([texts[i] for i in np.argsort(turn, kind="stable")[:landmarks]])
+    marks = unpacked(grams[np.argsort(turn, kind="stable")[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     use = values > 1e-6 * values.max()
     basis = (marks.T @ (vectors[:, use] / np.sqrt(values[use]))).astype(np.float32)
-    features = np.ones((len(texts), basis.shape[1] + 1))
-    for i in range(0, len(texts), 256):  # presence rows are wide: keep one block of them
-        features[i:i + 256, :-1] = presence(texts[i:i + 256]) @ basis
+    features = np.ones((len(grams), basis.shape[1] + 1))
+    for i in range(0, len(grams), 256):  # presence rows are wide: keep one block of them
+        features[i:i + 256, :-1] = unpacked(grams[i:i + 256]) @ basis
     targets = np.where(labels[:, None] == np.arange(len(names)), 1.0, -1.0)
     # Every language weighs the same, however many texts it has.
     weight = (1 / np.bincount(labels))[labels][:, None] * len(labels) / len(names)
@@ -98,23 +106,42 @@ def fit_language_model(texts: list[bytes], languages: list[str], landmarks: int
     return LanguageModel(names, np.vstack([basis @ solved[:-1], solved[-1:]]).astype(np.float32))
 
 
+def passage(text: bytes) -> bytes:
+    """A short part of a text, its place and length chosen by the text's checksum."""
+    chosen = zlib.crc32(text)
+    size = 20 + chosen % (PASSAGE_BYTES - 20)
+    start = (chosen >> 8) % max(1, len(text) - size)
+    return text[start:start + size]
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of every whole text and of a short passage of it, as bits."""
+    for batch in batches:
+        texts = batch.column("text").to_pylist()
+        for rows in in_blocks(range(len(texts)), [len(t) for t in texts], BLOCK_BYTES, 256):
+            both = [t for i in rows for t in (texts[i], passage(texts[i]))]
+            bits = np.packbits(presence(both) > 0, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang").take(pa.array(np.repeat(rows, 2))), pa.array(map(bytes, bits), pa.binary())],
+                ["lang", "grams"])
+
+
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                          id_col: str = "doc_id", most: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on about ``most`` rows with text and language, each by a passage of its text.
+    """Fit on about ``most`` whole texts with a language.
 
     Of a language too rare for that, about ``RARE_ROWS`` rows are used, or all
     it has, so that it is known however large the table is.
 
-    A passage of up to ``TRAINING_BYTES`` bounds what reaches Spark's driver;
-    scoring always reads whole texts. Half of the passages are far shorter, so
-    that short texts are learned too.
+    Each text also teaches by a short passage, so that short texts are recognised too. Only
+    a bit per n-gram reaches Spark's driver, whatever the length of a text.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    rows = sample_with_rare(known, F.col(id_col), lang_col, most, RARE_ROWS).select(
-        F.substring(F.col(text_col), 1, TRAINING_BYTES // 2), lang_col).collect()
-    texts = [r[0].encode() for r in rows]
-    short = [t[:20 + 40 * (i % 7)] for i, t in enumerate(texts)]
-    return fit_language_model(texts + short, [r[1] for r in rows] * 2)
+    rows = (sample_with_rare(known, F.col(id_col), lang_col, most, RARE_ROWS)
+            .select(F.col(text_col).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
+            .mapInArrow(_packed, "lang string, grams binary").toArrow())
+    grams = np.frombuffer(b"".join(rows.column("grams").to_pylist()), np.uint8)
+    return fit_language_model(grams.reshape(-1, SPECTRUM // 8), rows.column("lang").to_pylist())
 
 
 def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -147,7 +174,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, text_col: str = "text
     return docs.select(*[F.col(f.name) for f in kept], letters.alias("_text")).mapInArrow(detect, schema)
 
 
-def in_blocks(rows: list[int], sizes: list[int], most: int, count: int) -> Iterator[list[int]]:
+def in_blocks(rows: Iterable[int], sizes: list[int], most: int, count: int) -> Iterator[list[int]]:
     """``rows`` in blocks of up to ``count`` rows and about ``most`` in total size."""
     block, held = [], 0
     for row, size in zip(rows, sizes, strict=True):

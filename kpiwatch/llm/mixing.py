@@ -106,8 +106,9 @@ def mix_plan(docs: DataFrame, quality: Column, id_col: str = "doc_id", source_co
                       & (F.col("doc.bucket") == F.col("cut.bucket")))
             .select("doc.id", "doc.source", "doc.size", "doc.key", "doc.bucket", "source_size",
                     "target", "epochs", "budget", "start", "words"))
-    inside = F.col("start") + F.col("words") <= F.col("budget")
-    outside = F.col("start") > F.col("budget")
+    # Without words left to take, empty documents get no extra copy either.
+    outside = (F.col("start") > F.col("budget")) | (F.col("budget") <= 0)
+    inside = ~outside & (F.col("start") + F.col("words") <= F.col("budget"))
     sorted_keys = (Window.partitionBy("source", "bucket").orderBy("key", "id")
                    .rowsBetween(Window.unboundedPreceding, -1))
     before = F.col("start") + F.coalesce(F.sum("size").over(sorted_keys), F.lit(0))
@@ -120,11 +121,15 @@ def mix_plan(docs: DataFrame, quality: Column, id_col: str = "doc_id", source_co
         copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
-def mix_sources(docs: DataFrame, quality: Column, id_col: str = "doc_id",
-                **settings) -> DataFrame:
-    """The mixed corpus: every document as often as ``mix_plan`` takes it, all columns kept."""
-    plan = mix_plan(docs, quality, id_col, **settings)
+def taken_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Every document as often as ``plan`` takes it, all columns kept."""
     copies = plan.where("copies > 0").select(F.col(id_col).alias("_taken_id"),
                                               F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
     return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_taken_id")))
             .withColumn("_copy", F.explode("_copies")).select(*docs.columns))
+
+
+def mix_sources(docs: DataFrame, quality: Column, id_col: str = "doc_id",
+                **settings) -> DataFrame:
+    """The mixed corpus: every document as often as ``mix_plan`` takes it, all columns kept."""
+    return taken_documents(docs, mix_plan(docs, quality, id_col, **settings), id_col)

@@ -24,7 +24,8 @@ TRAINING_ROWS = 6_000
 # Training reads whole texts in pieces of up to so many lines, and about so many pieces in all.
 PIECE_LINES = 48
 TRAINING_PIECES = 8_000
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+CHAIN_CELLS = 1 << 18
 
 SPACE, LOWER, UPPER, DIGIT, STOP, BANG, BAR, SYMBOL, OTHER = range(9)
 _KIND = np.full(256, SYMBOL)
@@ -53,18 +54,19 @@ class Lines:
         kinds[:, SPACE] -= 1
         size = np.maximum(lengths, 1)
         letters = np.maximum(kinds[:, [LOWER, UPPER, OTHER]].sum(axis=1), 1)
-        words, repeated = _repeated_words(data, line, len(breaks))
+        counts = np.array([t.count(b"\n") + 1 for t in texts])
+        words, repeated = _repeated_words(data, line, np.repeat(np.arange(len(texts)), counts))
         share = kinds / size[:, None]
         own = np.column_stack((
             np.log1p(lengths) / 5, lengths == 0, share[:, [SPACE, DIGIT, STOP]], np.minimum(1, 8 * share[:, [BANG, BAR, SYMBOL]]),
             kinds[:, UPPER] / letters, repeated / np.maximum(words, 1),
             np.minimum(size / np.maximum(words, 1), 30) / 10))
-        counts = np.array([t.count(b"\n") + 1 for t in texts])
         return cls(with_neighbours(own, counts), lengths, counts)
 
 
-def _repeated_words(data: np.ndarray, line: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per line its words, and those equal to one of the two words before."""
+def _repeated_words(data: np.ndarray, line: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per line its words, and those equal to one of the two words before in the line's text."""
+    lines = len(text)
     inside = _KIND[data] != SPACE
     starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
     if not len(starts):
@@ -73,8 +75,9 @@ def _repeated_words(data: np.ndarray, line: np.ndarray, lines: int) -> tuple[np.
     offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     marks = np.add.reduceat(data[inside] * _POWERS[offset % 64], np.cumsum(lengths) - lengths)
     again = np.zeros(len(marks), bool)
-    again[1:] |= marks[1:] == marks[:-1]
-    again[2:] |= marks[2:] == marks[:-2]
+    owner = text[line[starts]]
+    for back in (1, 2):
+        again[back:] |= (marks[back:] == marks[:-back]) & (owner[back:] == owner[:-back])
     return (np.bincount(line[starts], minlength=lines),
             np.bincount(line[starts[again]], minlength=lines))
 
@@ -145,7 +148,12 @@ class QualityModel:
     def line_quality(self, lines: Lines) -> np.ndarray:
         """Probability that each line is good."""
         score = ((lines.features - self.center) / self.scale) @ self.weights[:-1] + self.weights[-1]
-        return Chain.of(lines.counts).marginals(score, self.moves)[0]
+        found, first = np.empty(len(score)), np.cumsum(lines.counts) - lines.counts
+        for texts in alike_in_length(lines.counts):
+            counts = lines.counts[texts]
+            at = np.arange(counts.sum()) + np.repeat(first[texts] - np.cumsum(counts) + counts, counts)
+            found[at] = Chain.of(counts).marginals(score[at], self.moves)[0]
+        return found
 
     def text_quality(self, lines: Lines) -> np.ndarray:
         """Mean line quality of each text, weighted by length (an empty line weighs 1)."""
@@ -172,6 +180,20 @@ def in_blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
     return (texts[a:b] for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def alike_in_length(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The texts in groups of similar numbers of lines.
+
+    A group's chains are padded to its longest. Together they fill at most
+    ``CHAIN_CELLS``, or are one text's own.
+    """
+    order = np.argsort(-counts, kind="stable")
+    start = 0
+    while start < len(order):
+        size = max(1, CHAIN_CELLS // int(counts[order[start]]))
+        yield order[start:start + size]
+        start += size
+
+
 def piece_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text of each piece, and its number of lines; together they are all lines of the texts."""
     pieces = -(-counts // PIECE_LINES)

@@ -2,6 +2,7 @@
 
 import os
 import re
+from itertools import product
 
 import duckdb
 import numpy as np
@@ -10,11 +11,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from kpiwatch.llm import exact_dedup, jobs, simhash
+from kpiwatch.llm import exact_dedup, jobs, quality, simhash
 from kpiwatch.llm.bpe import Codec, decode_ids, encode_texts, read_spec
 from kpiwatch.llm.exact_dedup import EXACT_COPIES_SQL, PatriciaTrie, drop_exact_copies
 from kpiwatch.llm.html_text import extract_main_text, main_text
-from kpiwatch.llm.language import train_language_model
+from kpiwatch.llm.language import detect_language, train_language_model
 from kpiwatch.llm.mixing import mix_plan, mix_sources
 from kpiwatch.llm.quality import train_quality_model
 from kpiwatch.llm.sharding import assign_shards, balanced_tree, grown, number_slots
@@ -144,6 +145,31 @@ def test_quality_is_learned_from_whole_texts(spark):
     assert scores[::2].min() > 0.8 and scores[1::2].max() < 0.2
 
 
+def test_line_marginals_equal_the_sum_over_all_labellings(monkeypatch):
+    monkeypatch.setattr(quality, "CHAIN_CELLS", 8)
+    rng = np.random.default_rng(3)
+    # Made-up texts of 1 to 7 lines; their groups hold a few texts each.
+    texts = [b"\n".join(rng.choice([b"A good line.", b"", b"@@ ||", b"word word"], n)) for n in (3, 1, 7, 2, 5, 1)]
+    lines = quality.Lines.of(texts)
+    width = lines.features.shape[1]
+    model = quality.QualityModel(np.zeros(width), np.ones(width), rng.normal(size=width + 1),
+                                 rng.normal(size=(2, 2)), np.array([1.0, 0.0]))
+    found = np.split(model.line_quality(lines), np.cumsum(lines.counts)[:-1])
+    scores = np.split(lines.features @ model.weights[:-1] + model.weights[-1], np.cumsum(lines.counts)[:-1])
+    for score, got in zip(scores, found):
+        ways = np.array(list(product((0, 1), repeat=len(score))))
+        weight = np.exp(ways @ score + model.moves[ways[:, :-1], ways[:, 1:]].sum(axis=1))
+        assert np.allclose(got, weight @ ways / weight.sum())
+    assert np.allclose(model.score(texts), [model.score([t])[0] for t in texts])
+
+
+def test_a_text_of_many_lines_among_short_ones_needs_little_memory():
+    counts = np.array([100_000] + [2] * 5_000)
+    groups = list(quality.alike_in_length(counts))
+    assert sorted(np.concatenate(groups)) == list(range(len(counts)))
+    assert all(len(g) == 1 or len(g) * counts[g].max() <= quality.CHAIN_CELLS for g in groups)
+
+
 def test_gapped_insults_read_like_plain_ones():
     # Made-up spellings of one mild insult.
     spelled = [Words.of([t]).codes.tolist() for t in (b"idiot", b"i d i o t", b"id-iot", b"I.D.I.O.T")]
@@ -166,6 +192,18 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["cs", "en"]
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts that differ only far behind their start.
+    rows = [(i, "0 1 2 3 " * 2_000 + ("wxw " if i % 2 else "qzq ") * 30, "ab"[i % 2]) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string")
+    model = train_language_model(docs.withColumnRenamed("lang_pred", "lang"))
+    found = detect_language(docs, model)
+    assert all(r.lang_pred == "ab"[r.doc_id % 2] for r in found.collect())
+    assert found.columns == ["doc_id", "lang_pred", "lang_score"]
+    nothing = train_language_model(docs.withColumnRenamed("lang_pred", "lang").limit(0))
+    assert {r.lang_pred for r in detect_language(docs, nothing).collect()} == {"und"}
+
+
 def test_nearest_vectors_equal_sql(spark):
     got = jobs.nearest_vectors(spark, sf_dir("sf0.01")).collect()
     assert sorted(map(tuple, got)) == sql_rows(NEAREST_VECTORS_SQL, "sf0.01", "embeddings")
@@ -216,6 +254,28 @@ def test_long_nested_pages_keep_their_headings(outer):
         assert main_text(page, host_path) == f"Title\nOpening.\n{body}"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body>" + "<div class='elementor-widget'><p>Some text.</p></div>" * 4 + "</body>", ["Some text."] * 4),
+    ("<main>" + "<div class='widget'><p>Some text.</p></div>" * 2 + "</main>", ["Some text."] * 2),
+    ("<article><h1>T</h1><div class='market-share'><p>Some text.</p></div><p>More.</p></article>",
+     ["T", "Some text.", "More."]),
+    ("<header>Site</header><div class='post'><header><h1>T</h1></header><p>Some text.</p></div>", ["T", "Some text."]),
+    ("<p>Some text." + "<a " * 50_000, ["Some text."]), ("<div>x" * 5_000, ["x"] * 5_000),
+    ("<article><p>Some text.<div class='w-1/2'>Half</div></article>", ["Some text.", "Half"])])
+def test_made_up_pages_keep_their_whole_text(page, text):
+    assert main_text(page, None) == "\n".join(text)
+
+
+def test_tied_votes_odd_pages_and_clashing_columns(spark):
+    # Made-up pages: two templates with a vote each, and a column named like the result.
+    rows = [(1, "http://h/1", "<div class='a1'><p>One text</p></div>", "old"),
+            (2, "http://h/2", "<div class='b'><p>Two texts</p></div>", None), (None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = extract_main_text(pages)
+    assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [(0, ""), (1, "One text"), (2, "Two texts")]
+    assert found.columns == ["page_id", "url", "text"] and extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_pages_of_clutter_alone_have_no_text():
     # Made-up page.
     page = "<nav><a href='/'>Home</a></nav><aside><p>Other news</p></aside><footer>Imprint</footer>"
@@ -238,6 +298,21 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert not Codec(spec).joined.all()
 
 
+def test_long_words_are_not_kept():
+    spec = read_spec(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+    codec = Codec(spec)
+    first = codec.encode(["漢字かな" * 100 + " word", "word"])
+    assert first == codec.encode(["漢字かな" * 100 + " word", "word"])
+    assert max(map(len, [*codec.words, *codec.known_pieces])) <= 40
+
+
+def test_empty_documents_of_a_full_source_get_no_extra_copy(spark):
+    # Source "a" has few words and reaches its cap of twice its size.
+    rows = [(i, None if i % 2 else "w w", "a") for i in range(40)] + [(100 + i, "w " * 50, "b") for i in range(40)]
+    plan = mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.lit(1.0))
+    assert {r.copies for r in plan.where("source = 'a'").collect()} == {2}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), s) for s, n in (("a", 900), ("b", 2000), ("c", 3000), (None, 700))
             for i in range(n)]
