@@ -14,36 +14,46 @@ from pyspark.sql import functions as F
 
 from kpiwatch.llm import jobs
 from kpiwatch.llm.exact_dedup import drop_exact_copies
-from kpiwatch.llm.mixing import letter_share, mix_sources
+from kpiwatch.llm.mixing import mix_plan, taken_documents
 from kpiwatch.llm.quality import score_quality, train_quality_model
 from kpiwatch.llm.simhash import drop_near_duplicates
 from kpiwatch.session import cut_lineage
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality model does not reject."""
+def with_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents with their quality by a model of the labelled ones."""
     model = train_quality_model(*jobs.training_tables(spark, data_dir))
-    scored = score_quality(docs, model, score="_quality", keep_text=True)
-    return scored.where(F.col("_quality") >= jobs.GOOD_QUALITY).select(*docs.columns)
+    return score_quality(docs, model, score="_quality", keep_text=True)
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality model does not reject.
+
+    A null text counts as an empty one; an empty table stays empty.
+    """
+    return with_quality(spark, docs, data_dir).where(F.col("_quality") >= jobs.GOOD_QUALITY).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, the newest; null and empty texts are equal."""
     return drop_exact_copies(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group; texts without words form one group."""
     return drop_near_duplicates(docs, shingle=3, reach=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mix_sources(docs, letter_share(F.col("text")))
+    """Documents as often as the mix of sources takes them, good ones first.
+
+    A null source is a source of its own.
+    """
+    return taken_documents(docs, mix_plan(with_quality(spark, docs, data_dir), F.col("_quality")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token count and digests of every document of the mix."""
+    """Token count and digests of every document of the mix; a null text has no tokens."""
     return jobs.token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
 
 
