@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from kpiwatch.session import cut_lineage
 
 HASH_SEED = 42
-SHARD_FINGERPRINTS = 16_384
+# Every split makes border points visit more shards. So there are about 16, unless
+# they would then be too small to be worth a task or too large for its memory.
+SHARDS = 16
+SHARD_FINGERPRINTS = (1 << 14, 1 << 20)
 SAMPLE_FINGERPRINTS = 50_000
-MAX_SHARDS = 1_024
 LEAF_PAIRS = 1 << 22
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -230,6 +232,12 @@ def flips(reach: int) -> np.ndarray:
     return np.array(sorted(masks - {0}), np.uint64)
 
 
+def shard_count(fingerprints: int) -> int:
+    """How many shards to deal distinct fingerprints into."""
+    least, most = SHARD_FINGERPRINTS
+    return -(-fingerprints // min(most, max(least, fingerprints // SHARDS)))
+
+
 def fingerprint_links(prints: DataFrame, reach: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all within ``reach`` bits.
 
@@ -238,7 +246,7 @@ def fingerprint_links(prints: DataFrame, reach: int) -> DataFrame:
     evenly the shards are filled, never which pairs are found.
     """
     total = prints.count()
-    shards = min(MAX_SHARDS, -(-total // SHARD_FINGERPRINTS))
+    shards = shard_count(total)
     share = int(min(1.0, SAMPLE_FINGERPRINTS / max(1, total)) * (1 << 31))
     drawn = F.pmod(F.xxhash64("fp", F.lit("sample")), F.lit(1 << 31)) < share
     sample = np.array(sorted(r.fp for r in prints.where(drawn).collect()) if shards > 1 else [],

@@ -1,15 +1,16 @@
 """Exact top-k search by selecting on score histograms.
 
-Queries and candidates are dealt into blocks, and every pair of blocks is
-scored by one matrix product. Histograms of the scores, summed over all
-blocks, show in which bin each query's k-th highest score lies; that bin is cut
+Queries are sent to the candidates in groups of bounded size, and each batch of
+candidates is scored by matrix products where it lies. Histograms of the scores, summed over all
+batches, show in which bin each query's k-th highest score lies; that bin is cut
 into finer bins until it holds a single score. A last pass keeps what reaches
-it and breaks ties by id.
+it and breaks ties by id. Only histograms and the pairs kept are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.session import cut_lineage
 
-QUERY_BLOCK = 4_096
-CANDIDATE_BLOCK = 8_192
+QUERY_GROUP = 1 << 15
 BINS = 256
 SCORED_AT_ONCE = 1 << 21
 
@@ -85,40 +85,81 @@ def _scores(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np
 
 
 def _histogram(k: int):
-    """Counts of scores by bin, from the top down to the bin where the block alone has ``k``."""
+    """Counts of scores by bin, from the top down to the bin where the batch alone has ``k``."""
 
     def count(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        ids, low, high, width = (queries.column(c).to_numpy() for c in ("id", "low", "high", "width"))
+        low, high, width = (queries.column(c).to_numpy() for c in ("low", "high", "width"))
         found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
-        if candidates.num_rows:
-            for rows, scores, real in _scores(queries, candidates):
-                bins = (scores - low[rows, None]) // width[rows, None]
-                row, column = np.nonzero(real & (bins >= 0) & (scores <= high[rows, None]))
-                counts = np.bincount(row * BINS + bins[row, column], minlength=len(scores) * BINS)
-                counts = counts.reshape(-1, BINS)
-                higher = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
-                row, bin_ = np.nonzero((counts > 0) & (higher < k))
-                found.append((ids[rows][row], bin_, counts[row, bin_]))
+        for rows, scores, real in _scores(queries, candidates):
+            bins = (scores - low[rows, None]) // width[rows, None]
+            row, column = np.nonzero(real & (bins >= 0) & (scores <= high[rows, None]))
+            counts = np.bincount(row * BINS + bins[row, column], minlength=len(scores) * BINS)
+            counts = counts.reshape(-1, BINS)
+            higher = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
+            row, bin_ = np.nonzero((counts > 0) & (higher < k))
+            found.append((row + rows.start, bin_, counts[row, bin_]))
         query, bin_, rows = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"id": query, "bin": bin_.astype(np.int64), "rows": rows.astype(np.int64)})
+        return pa.table({"query": query, "bin": bin_.astype(np.int64), "rows": rows.astype(np.int64)})
 
     return count
 
 
 def _reaching(queries: pa.Table, candidates: pa.Table) -> pa.Table:
     """Pairs above the k-th score, and of those equal to it the smallest ids still needed."""
-    ids, low, missing = (queries.column(c).to_numpy() for c in ("id", "low", "missing"))
+    low, missing = (queries.column(c).to_numpy() for c in ("low", "missing"))
     found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
-    if candidates.num_rows:
-        candidates = candidates.sort_by("id")
-        names = candidates.column("id").to_numpy()
-        for rows, scores, real in _scores(queries, candidates):
-            border = real & (scores == low[rows, None])
-            border &= np.cumsum(border, axis=1) <= missing[rows, None]
-            row, column = np.nonzero(border | real & (scores > low[rows, None]))
-            found.append((ids[rows][row], names[column], scores[row, column]))
+    candidates = candidates.sort_by("id")
+    names = candidates.column("id").to_numpy()
+    for rows, scores, real in _scores(queries, candidates):
+        border = real & (scores == low[rows, None])
+        border &= np.cumsum(border, axis=1) <= missing[rows, None]
+        row, column = np.nonzero(border | real & (scores > low[rows, None]))
+        found.append((row + rows.start, names[column], scores[row, column]))
     query, other, score = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"query_id": query, "vec_id": other, "score": score})
+    return pa.table({"query": query, "vec_id": other, "score": score})
+
+
+def _against_all(candidates: DataFrame, queries: pa.Table, function, schema: str) -> DataFrame:
+    """``function`` of the queries and each batch of candidates; nothing but its result moves."""
+    sent = candidates.sparkSession.sparkContext.broadcast(queries)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield from function(sent.value, pa.Table.from_batches([batch])).to_batches()
+
+    return candidates.select("id", "vector").mapInArrow(run, schema)
+
+
+def _group_top_k(candidates: DataFrame, queries: pa.Table, k: int, norm: float) -> DataFrame:
+    """(query_id, rank, vec_id, score) for one group of queries, known by their position in it."""
+    # No score lies beyond the product of the lengths.
+    lengths = np.sqrt((as_matrix(queries.column("vector")).astype(float) ** 2).sum(axis=1))
+    high = np.ceil(lengths * norm).astype(np.int64) + 1
+    low, above = -high, np.zeros(len(high), np.int64)
+    higher = Window.partitionBy("query").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    while (high > low).any():
+        width = -((low - high - 1) // BINS)
+        asked = queries.append_column("low", pa.array(low)).append_column("high", pa.array(high)).append_column(
+            "width", pa.array(width))
+        bins = (_against_all(candidates, asked, _histogram(k), "query long, bin long, rows long")
+                .groupBy("query", "bin").agg(F.sum("rows").alias("rows"))
+                .select("query", "bin", F.coalesce(F.sum("rows").over(higher), F.lit(0)).alias("over"))
+                .where(F.col("over") < k).toArrow().sort_by([("query", "ascending"), ("bin", "ascending")]))
+        at, bin_, over = (bins.column(c).to_numpy() for c in ("query", "bin", "over"))
+        # The lowest bin that is reached before k scores lie above it holds the k-th score.
+        reached = over < (k - above)[at]
+        at, first = np.unique(at[reached], return_index=True)
+        queries, low, width, above = queries.take(pa.array(at)), low[at], width[at], above[at]
+        low = low + bin_[reached][first] * width
+        high, above = low + width - 1, above + over[reached][first]
+    asked = queries.append_column("low", pa.array(low)).append_column("missing", pa.array(k - above))
+    names = candidates.sparkSession.createDataFrame(pa.table(
+        {"query": np.arange(queries.num_rows), "query_id": queries.column("id")}))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    pairs = (_against_all(candidates, asked, _reaching, "query long, vec_id long, score long")
+             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+    return pairs.join(names, "query").select("query_id", "rank", "vec_id", "score")
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
@@ -128,57 +169,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     Components count as ``floor(scale * x)``. Every other row is a candidate;
     equal scores go to the smaller id, and with fewer candidates all are
     returned. Rows with a null id, a null vector, or a null or non-finite
-    component take no part. A shorter vector counts as one that ends in zeros.
+    component take no part. A shorter vector counts as one that ends in zeros. A
+    query that is repeated is answered each time; an empty table gives no rows.
     """
     rows = cut_lineage(
         vectors.select(F.col(id_col).cast("long").alias("id"), is_query.alias("asks"),
                        whole_components(F.col(vector_col), scale).alias("vector"))
         .where("id IS NOT NULL AND vector IS NOT NULL"), "vectors")
     squared = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    size = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries"),
-                    F.max(F.sqrt(squared)).alias("norm")).first()
-    query_blocks = -(-size.queries // QUERY_BLOCK) or 1
-    candidate_blocks = -(-size.rows // CANDIDATE_BLOCK) or 1
-
-    def block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    candidates = (rows.select("id", "vector", block(candidate_blocks).alias("c"))
-                  .withColumn("q", every(query_blocks)))
-    # No score lies beyond the product of the lengths.
-    limit = F.ceil(F.sqrt(squared) * F.lit(size.norm or 0.0)) + 1
-    queries = rows.where("asks").select("id", "vector", (-limit).alias("low"), limit.alias("high"),
-                                        F.lit(0).cast("long").alias("above"))
-    widest = int(np.ceil((size.norm or 0.0) ** 2) + 1) * 2 + 1
-
-    def over_blocks(asked: DataFrame, function, schema: str) -> DataFrame:
-        dealt = (asked.withColumn("q", block(query_blocks)).withColumn("c", every(candidate_blocks)))
-        return (dealt.groupBy("q", "c").cogroup(candidates.groupBy("q", "c"))
-                .applyInArrow(function, schema))
-
-    while widest > 1:
-        asked = queries.withColumn("width", F.ceil((F.col("high") - F.col("low") + 1) / BINS))
-        counts = (over_blocks(asked, _histogram(k), "id long, bin long, rows long")
-                  .groupBy("id", "bin").agg(F.sum("rows").alias("rows")))
-        higher = Window.partitionBy("id").orderBy(F.desc("bin")).rowsBetween(
-            Window.unboundedPreceding, -1)
-        # The lowest bin that is reached before k scores lie above it holds the k-th score.
-        bins = (counts.withColumn("over", F.coalesce(F.sum("rows").over(higher), F.lit(0)))
-                .join(asked.select("id", "above"), "id").where(F.col("over") + F.col("above") < k)
-                .groupBy("id").agg(F.min("bin").alias("bin"), F.max("over").alias("over")))
-        queries = cut_lineage(
-            asked.join(bins, "id")
-            .withColumn("low", F.col("low") + F.col("bin") * F.col("width"))
-            .withColumn("high", F.col("low") + F.col("width") - 1)
-            .withColumn("above", F.col("above") + F.col("over"))
-            .select("id", "vector", "low", "high", "above"), "score-bins")
-        widest = -(-widest // BINS)
-
-    asked = queries.withColumn("missing", F.lit(k) - F.col("above"))
-    pairs = over_blocks(asked, _reaching, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    size = rows.agg(F.count_if("asks").alias("queries"), F.max(F.sqrt(squared)).alias("norm")).first()
+    groups = -(-size.queries // QUERY_GROUP) or 1
+    group = F.pmod(F.xxhash64("id"), F.lit(groups))
+    asked = (rows.where(F.col("asks") & (group == g)).select("id", "vector").toArrow() for g in range(groups))
+    found = [cut_lineage(_group_top_k(rows, queries, k, size.norm or 0.0), "top-k") for queries in asked]
+    return reduce(DataFrame.union, found)

@@ -117,6 +117,13 @@ def test_tree_search_finds_the_groups_of_all_pairs(monkeypatch, pairs_at_once):
     assert home.sum() == len(points) and all(meet[a] & meet[b] for a, b in zip(*np.nonzero(close)))
 
 
+def test_fingerprints_visit_few_shards():
+    assert [simhash.shard_count(n) for n in (0, 1, 16_385, 240_000, 17_000_000)] == [0, 1, 2, 15, 17]
+    points = np.random.default_rng(2).integers(0, 2 ** 63, 50_000, dtype=np.uint64)
+    tree, _ = simhash.grow_tree(points, simhash.shard_count(17_000_000), 2)
+    assert len(simhash.route(tree, points, 2)[0]) < 3 * len(points)
+
+
 def test_components_of_long_chains(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(
         spark.createDataFrame([(1000, 2000), (3000, 2000)], "a long, b long"))
@@ -204,7 +211,9 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert {r.lang_pred for r in detect_language(docs, nothing).collect()} == {"und"}
 
 
-def test_nearest_vectors_equal_sql(spark):
+@pytest.mark.parametrize("group", [1 << 15, 7])
+def test_nearest_vectors_equal_sql(spark, monkeypatch, group):
+    monkeypatch.setattr("kpiwatch.llm.top_k.QUERY_GROUP", group)
     got = jobs.nearest_vectors(spark, sf_dir("sf0.01")).collect()
     assert sorted(map(tuple, got)) == sql_rows(NEAREST_VECTORS_SQL, "sf0.01", "embeddings")
 
