@@ -7,7 +7,7 @@ Jobs that store something must be told where: notifications go to
 ``--outbox``, tables and stream checkpoints to ``--work-dir``. A later run with
 the same folders replaces the items of its own run time and resumes streams.
 
-Without ``--output`` the first rows are printed; with it the result is
+Without ``--output`` the first rows are printed, in order of time; with it the result is
 written as Parquet (replacing that folder). Any scheduler can call this. The
 master and all other Spark settings are those of the cluster or of
 ``spark-submit``.
@@ -21,6 +21,7 @@ import inspect
 from pyspark.sql import DataFrame
 
 from kpiwatch import jobs
+from kpiwatch.operators.filters import time_ordered
 from kpiwatch.session import build_session
 
 
@@ -64,7 +65,8 @@ def main(argv=None) -> None:
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:
-        df.show(args.rows, truncate=False)
+        times = [c for c in ("event_date", "week_start", "run_ts", "ts") if c in df.columns]
+        (time_ordered(df, *times) if times else df).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

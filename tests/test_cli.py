@@ -21,6 +21,12 @@ def test_runs_a_job_into_parquet(spark, tmp_path):
     assert spark.read.parquet(out).count() == 7
 
 
+def test_prints_rows_in_order_of_time(spark, capfd):
+    main(["feed_daily_kpis", sf_dir("sf0.001"), "--as-of", "2026-02-22"])
+    dates = [line.split("|")[1] for line in capfd.readouterr().out.splitlines() if line.startswith("|2026")]
+    assert len(dates) == 7 and dates == sorted(dates)
+
+
 def test_rerun_of_an_alert_check_leaves_one_set_of_items(spark, tmp_path):
     outbox = str(tmp_path / "outbox")
     call = ["alert_check", sf_dir("sf0.01"), "--as-of", "2026-02-22 13:07:00", "--outbox", outbox]

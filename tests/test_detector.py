@@ -102,3 +102,10 @@ def test_trend_counts_rows_not_time_across_a_gap(spark):
     df = spark.createDataFrame(rows, "metric string, ts timestamp, slot string, value double")
     trend = [r["trend"] for r in D.rolling_trend(df, period=3).orderBy("ts").collect()]
     assert trend == [None, None, 2.0, 3.0, 4.0]
+
+
+def test_season_slots_are_those_of_the_profile(spark):
+    series = spark.createDataFrame([("m", "00:00", 1.0), ("m", "00:15", 2.0), ("m", "00:00", 3.0), ("n", "00:30", None)],
+                                   "metric string, slot string, detrended double")
+    profile = D.seasonal_profile(series).select("metric", "slot")
+    assert sorted(D.season_slots(series).collect()) == sorted(profile.collect()) and profile.count() == 3
