@@ -27,8 +27,8 @@ BREAK = b"."
 # Letters A-Z become small; every character that ends a piece becomes BREAK.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r",
                         b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
-CHUNK_BYTES = 1 << 22
-COUNTED_AT_ONCE = 1 << 20
+CHUNK_BYTES = 1 << 18
+COUNTED_AT_ONCE = 1 << 17
 FILTER_BITS = 27
 SPREAD = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -172,6 +172,8 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
         found = (texts.mapInArrow(_counter(length, known), COUNTS).groupBy("lang", "phrase")
                  .agg(F.sum("rows").alias("rows")).where(F.col("rows") >= least))
         levels.append(cut_lineage(found, f"phrases-{length}"))
+        if known:
+            known.unpersist()
     return reduce(DataFrame.union, levels).withColumn("phrase", F.col("phrase").cast("string"))
 
 
