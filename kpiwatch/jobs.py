@@ -17,7 +17,7 @@ from kpiwatch.functions.times import day_start, run_date
 from kpiwatch.operators import buckets as B
 from kpiwatch.operators import detector as D
 from kpiwatch.operators import kpis as K
-from kpiwatch.operators import levels, posts, sessions
+from kpiwatch.operators import joint, levels, many_series, posts, sessions
 from kpiwatch.operators import quality as Q
 from kpiwatch.operators import segments as S
 from kpiwatch.operators import users as U
@@ -33,7 +33,7 @@ from kpiwatch.sources.logs import (
 )
 from kpiwatch.sources.outbox import read_outbox, write_outbox
 from kpiwatch.streaming import alerts as stream_alerts
-from kpiwatch.streaming import bus, ingest, metrics, silence
+from kpiwatch.streaming import bus, ingest, metrics, revisions, silence
 
 # Default run times: the alert check's as_of and the daily report's date.
 ALERT_AS_OF = "2026-02-22 13:07:00"
@@ -416,6 +416,18 @@ def alert_breakdown(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> Da
     return breakdown.alert_breakdown(*read_logs(spark, data_dir), as_of)
 
 
+def joint_anomalies(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Quarter hours in which the nine metrics do not fit together."""
+    return joint.joint_anomalies(series_decomposition(spark, data_dir, as_of))
+
+
+def city_alerts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Every city's metrics checked at once, with the share of false alarms held down."""
+    share_package(spark)
+    feed, messages = read_logs(spark, data_dir)
+    return many_series.series_alerts(B.metric_series(feed, messages, as_of, keys=("city",)), keys=("city",))
+
+
 def level_shifts(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """When each metric moved to a lasting new level."""
     share_package(spark)
@@ -461,6 +473,11 @@ def user_daily_activity(spark: SparkSession, data_dir: str, work_dir: str | None
     return spark.read.schema(activity.schema).parquet(root).where("user_id IS NOT NULL").select(*activity.columns)
 
 
+def weekly_audience(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """New, kept, returned and lost users of every whole week."""
+    return U.weekly_audience(*read_logs(spark, data_dir), as_of)
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
     """Share of each day's new users that came back on every later day."""
     return U.retention_cohorts(*read_logs(spark, data_dir), as_of)
@@ -526,6 +543,12 @@ def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     return ingest.read_quarantine(spark, root)
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's reported figures were off because records came late."""
+    use_utc(spark)
+    return revisions.report_revisions(read_bus(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival lag of bus records per topic and lateness band."""
     use_utc(spark)

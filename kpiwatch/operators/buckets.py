@@ -250,6 +250,8 @@ HOURLY_SERIES_SQL = series_sql(_FEED_START, _MESSAGE_START, _HISTORY_END, minute
 
 COUNTRY_SERIES_SQL = series_sql(_FEED_START, _MESSAGE_START, _HISTORY_END, keys=("country",))
 
+CITY_SERIES_SQL = series_sql(_FEED_START, _MESSAGE_START, _HISTORY_END, keys=("city",))
+
 BUCKET_CHANGE_SQL = f"""
 WITH s AS ({METRIC_SERIES_SQL}), p AS (
   SELECT metric, ts, value, lag(value) OVER (PARTITION BY metric ORDER BY ts) AS prev_value FROM s

@@ -65,6 +65,39 @@ def retention_cohorts(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
                     (found / F.col("cohort_users")).alias("retention")))
 
 
+def weekly_audience(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+    """Per whole week: active users, and which of them are new, kept or returned, and who was lost.
+
+    Each user's active weeks, at most one per calendar week, meet in one array. It
+    tells what the user counts as in each of them, and in the week after a last one.
+    """
+    d = run_date(as_of)
+    monday = d - dt.timedelta(days=d.weekday())
+    week = F.to_date(F.date_trunc("week", "time"))
+    rows = feed.select("time", "user_id").unionByName(messages.select("time", "user_id")).where(
+        (F.col("time") < ts_lit(day_start(monday))) & F.col("user_id").isNotNull())
+    users = rows.groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    after = F.filter(F.transform("weeks", lambda w: F.date_add(w, 7)),
+                     lambda w: ~F.array_contains("weeks", w) & (w < date_lit(monday)))
+
+    def kind(w):
+        return (F.when(w == F.array_min("weeks"), "new_users")
+                .when(F.array_contains("weeks", F.date_sub(w, 7)), "kept_users").otherwise("returned_users"))
+
+    seen = F.concat(F.transform("weeks", lambda w: F.struct(w.alias("week"), kind(w).alias("kind"))),
+                    F.transform(after, lambda w: F.struct(w.alias("week"), F.lit("lost_users").alias("kind"))))
+    counts = (users.select(F.explode(seen).alias("s")).groupBy("s.week", "s.kind").agg(F.count(F.lit(1)).alias("n")))
+    by_week = F.map_from_entries(F.collect_list(F.struct(F.struct("week", "kind"), "n")))
+    spine = (counts.agg(F.min("week").alias("first"), by_week.alias("found")).where("first IS NOT NULL")
+             .select("found", F.explode(F.sequence("first", date_lit(monday - dt.timedelta(days=7)),
+                                                   F.expr("INTERVAL 7 DAYS"))).alias("week_start")))
+    kinds = {k: F.coalesce(F.try_element_at("found", F.struct(F.col("week_start").alias("week"),
+                                                              F.lit(k).alias("kind"))), F.lit(0)).alias(k)
+             for k in ("new_users", "kept_users", "returned_users", "lost_users")}
+    return spine.select("week_start", *kinds.values()).select(
+        "week_start", F.expr("new_users + kept_users + returned_users").alias("active_users"), *kinds)
+
+
 def experiment_ctr(feed: DataFrame, as_of) -> DataFrame:
     """Mean click-through rate per user of every pair of experiment groups, with Welch's t.
 
@@ -118,6 +151,28 @@ SELECT cohort_date, day_number, cohort_users, coalesce(users, 0) AS active_users
 FROM n LEFT JOIN r USING (cohort_date, day_number)
 """
 
+WEEKLY_AUDIENCE_SQL = """
+WITH a AS (
+  SELECT DISTINCT CAST(date_trunc('week', time AT TIME ZONE 'UTC') AS DATE) AS week, user_id
+  FROM (SELECT time, user_id FROM feed_actions UNION ALL SELECT time, user_id FROM message_actions)
+  WHERE time < TIMESTAMPTZ '2026-02-16 00:00:00+00' AND user_id IS NOT NULL
+), w AS (
+  SELECT CAST(unnest(generate_series(CAST(min(week) AS TIMESTAMP), TIMESTAMP '2026-02-09', INTERVAL 7 DAY)) AS DATE)
+         AS week_start
+  FROM a
+), k AS (
+  SELECT a.week, a.week = min(a.week) OVER (PARTITION BY a.user_id) AS new, b.user_id IS NOT NULL AS kept
+  FROM a LEFT JOIN a b ON b.user_id = a.user_id AND b.week = a.week - 7
+)
+SELECT week_start, (SELECT count(*) FROM k WHERE week = week_start) AS active_users,
+       (SELECT count(*) FROM k WHERE week = week_start AND new) AS new_users,
+       (SELECT count(*) FROM k WHERE week = week_start AND kept) AS kept_users,
+       (SELECT count(*) FROM k WHERE week = week_start AND NOT new AND NOT kept) AS returned_users,
+       (SELECT count(*) FROM a WHERE week = week_start - 7
+          AND user_id NOT IN (SELECT user_id FROM a b WHERE b.week = week_start)) AS lost_users
+FROM w
+"""
+
 EXPERIMENT_CTR_SQL = """
 WITH u AS (
   SELECT exp_group, user_id, count(*) FILTER (WHERE action = 'like') AS likes,
