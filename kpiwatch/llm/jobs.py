@@ -75,7 +75,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document by a model of its words, trained on the labels."""
+    """Toxicity of every document by a model of its sentences, trained on the labels."""
     docs, labels = training_tables(spark, data_dir)
     model = train_toxicity_model(docs, labels)
     return _predictions(score_toxicity(docs, model, score="score"), TOXIC)

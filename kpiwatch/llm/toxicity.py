@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ LANDMARKS = 128
 TRAINING_ROWS = 8_000
 CLEAN_WORDS = 30_000
 CLOSE_WORDS = 20_000
+LEAST_WEIGHT = 10_000
 INSULT = 0.5
 BLOCK_BYTES = 1 << 21
 
@@ -150,7 +151,7 @@ def fit_words(insults: dict[str, int], others: list[str],
               landmarks: int = LANDMARKS) -> tuple[np.ndarray, float]:
     """Weights per subsequence and bias that tell ``insults`` from ``others``.
 
-    An insult counts by the number of toxic texts that hold it. The most
+    An insult counts by the number of sentences that it makes toxic. The most
     frequent ones and some of the other words are the landmarks.
     """
     if not insults or not others:
@@ -167,43 +168,70 @@ def fit_words(insults: dict[str, int], others: list[str],
         similar[read.texts, column] = read.kernel(vector)
     y = np.array([1.0] * len(insults) + [-1.0] * len(others))
     often = np.array([*insults.values()], float)
-    cost = np.concatenate((often * len(others) / often.sum(), np.ones(len(others))))
+    # Both classes weigh the same, and in a small sample enough to overcome the machine's shrinkage.
+    whole = max(len(others), LEAST_WEIGHT)
+    cost = np.concatenate((often * whole / often.sum(), np.full(len(others), whole / len(others))))
     svm = fit_svm(similar @ basis, y, cost)
     return ((basis @ svm[:-1]) @ vectors).astype(np.float32), float(svm[-1])
 
 
-def insults_and_others(counts: list[tuple[str, int, int]]) -> tuple[dict[str, int], list[str]]:
-    """Split (word, toxic texts, clean texts) into telling words, most frequent first, and the rest."""
-    telling = sorted((c for c in counts if c[1] >= 4 and c[1] >= 3 * c[2]),
-                     key=lambda c: (-c[1], c[0]))
-    insults = {word: toxic for word, toxic, _ in telling}
-    return insults, [word for word, _, clean in counts if clean > 0 and word not in insults]
+def words_of_sentences(texts: DataFrame) -> DataFrame:
+    """The distinct words of every sentence: (source, toxic, sentence, word).
+
+    Equal texts have the same ``source`` and count once. Words without three characters
+    that the kernel reads have no subsequence and are left out.
+    """
+    sentences = texts.select(F.xxhash64("text").alias("source"), "toxic",
+                             F.posexplode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence", "s"))
+    beyond_ascii = F.length(F.regexp_replace("word", r"[\x00-\x7F]", ""))
+    return (sentences.select("source", "toxic", "sentence", F.explode(F.split("s", r"[^\p{L}]+")).alias("word"))
+            .where(F.octet_length("word") - beyond_ascii >= 3).distinct())
+
+
+def toxic_sentences(said: DataFrame, words: DataFrame, certain: float) -> DataFrame:
+    """Per insult the number of sentences it makes toxic: (word, n).
+
+    A toxic text has at least one toxic sentence, but its label does not say which. Its
+    sentences with words that ``certain`` or more toxic texts hold, and hardly any clean
+    one, are toxic. In a text without such a word it is the one with the most telling word,
+    if another toxic text holds that too.
+    """
+    telling = words.where((F.col("bad") >= 2) & (F.col("bad") >= 3 * F.col("good"))).select("word", "bad")
+    held = said.where("toxic = 1").join(telling, "word")
+    best = F.max(F.struct("bad", "word")).over(Window.partitionBy("source"))
+    return (held.withColumn("best", best)
+            .where((F.col("bad") >= certain) | ((F.col("best.bad") < certain) & (F.col("word") == F.col("best.word"))))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
                          id_col: str = "doc_id", most: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on the sentences of about ``most`` labelled texts.
 
-    A sentence has its text's label. Words are counted by the labelled texts
-    whose sentences hold them; those that tell toxic from clean sentences are
-    the insults the machine learns, against a hashed sample of about
-    ``CLEAN_WORDS`` other words. A second fit adds the ``CLOSE_WORDS`` clean
+    A sentence is as toxic as its worst word. A toxic sentence therefore asks the machine
+    for one word above the margin, the one that ``toxic_sentences`` finds, and a clean
+    sentence for all its words below. Equal demands are merged: an insult weighs as much as
+    the sentences that need it, and of the clean sentences' distinct words a hashed sample
+    of about ``CLEAN_WORDS`` is used. A second fit adds the ``CLOSE_WORDS`` clean
     words that the first one takes for insults most. Only word counts and two
     numbers per text reach Spark's driver.
     """
     sample = labelled_sample(docs.where(F.col(text_col).isNotNull()), labels, label_col, id_col, most) \
-        .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
-    sentences = sample.select("id", "toxic", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("s"))
-    words = (sentences.select("id", "toxic", F.explode(F.split("s", r"[^\p{L}]+")).alias("word"))
-             .where(F.length("word").between(3, 40)).distinct()
-             .groupBy("word").agg(F.sum((F.col("toxic") == 1).cast("int")).alias("bad"),
-                                  F.sum((F.col("toxic") != 1).cast("int")).alias("good")))
-    words = words.persist()
-    share = min(1.0, CLEAN_WORDS / max(1, words.count()))
-    chance = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < int(share * (1 << 20))
-    counts = [tuple(r) for r in words.where((F.col("bad") >= 4) | chance)
-              .orderBy(F.xxhash64("word")).collect()]
-    insults, others = insults_and_others(counts)
+        .select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
+    said = words_of_sentences(sample).persist()
+    words = (said.select("source", "toxic", "word").distinct()
+             .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"),
+                                  F.count_if(F.col("toxic") != 1).alias("good"))).persist()
+    number = words.count()
+    toxic, texts = said.select("source", "toxic").distinct().agg(
+        F.count_if(F.col("toxic") == 1), F.count(F.lit(1))).first()
+    # So many toxic texts and no clean one: not to be expected by chance of any of the words.
+    certain = np.log(max(2, number)) / -np.log(min(max(toxic, 1) / max(texts, 2), 0.9))
+    insults = {r.word: r.n for r in toxic_sentences(said, words, float(certain))
+               .orderBy(F.desc("n"), "word").collect()}
+    chance = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < int(min(1.0, CLEAN_WORDS / max(1, number)) * (1 << 20))
+    others = [r.word for r in words.where((F.col("good") > 0) & chance).orderBy(F.xxhash64("word")).collect()
+              if r.word not in insults]
     weights, bias = fit_words(insults, others)
 
     def closeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,8 +244,10 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, text_col: str = "te
     clean = words.where((F.col("good") > 0) & (3 * F.col("good") > F.col("bad")))
     close = (clean.select("word").mapInArrow(closeness, "word string, score double")
              .orderBy(F.desc("score"), "word").limit(CLOSE_WORDS).collect())
+    said.unpersist()
     words.unpersist()
-    weights, bias = fit_words(insults, list(dict.fromkeys([*others, *(r.word for r in close)])))
+    close = [r.word for r in close if r.word not in insults]
+    weights, bias = fit_words(insults, list(dict.fromkeys([*others, *close])))
     model = ToxicityModel(weights, bias, np.zeros(3))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
