@@ -23,7 +23,7 @@ from kpiwatch.operators import segments as S
 from kpiwatch.operators import users as U
 from kpiwatch.operators.filters import time_range
 from kpiwatch.plans import alerting as A
-from kpiwatch.plans import breakdown, weekly
+from kpiwatch.plans import breakdown, recall, weekly
 from kpiwatch.plans import maintenance as M
 from kpiwatch.plans import report as R
 from kpiwatch.session import cut_lineage, new_work_dir, share_package, use_utc
@@ -416,6 +416,11 @@ def alert_breakdown(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> Da
     return breakdown.alert_breakdown(*read_logs(spark, data_dir), as_of)
 
 
+def detector_recall(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
+    """Share of planted drops and jumps that the check would have caught over the last day."""
+    return recall.detector_recall(*read_logs(spark, data_dir), as_of)
+
+
 def joint_anomalies(spark: SparkSession, data_dir: str, as_of=ALERT_AS_OF) -> DataFrame:
     """Quarter hours in which the nine metrics do not fit together."""
     return joint.joint_anomalies(series_decomposition(spark, data_dir, as_of))

@@ -334,13 +334,15 @@ FROM s JOIN runs r
 """
 
 
+REPLAY_SQL = _replay_sql()
+
 ALERT_BACKTEST_SQL = f"""
-WITH x AS ({D.scores_sql(_replay_sql(), keys=("run_ts",))})
+WITH x AS ({D.scores_sql(REPLAY_SQL, keys=("run_ts",))})
 SELECT run_ts, metric, ts, value, score FROM x
 """
 
 THRESHOLD_SWEEP_SQL = f"""
-WITH f AS ({D.fitted_sql(_replay_sql(), keys=("run_ts",))}),
+WITH f AS ({D.fitted_sql(REPLAY_SQL, keys=("run_ts",))}),
 newest AS (SELECT * FROM f QUALIFY ts = max(ts) OVER (PARTITION BY run_ts, metric)),
 grid AS (
   SELECT ks::DOUBLE AS k_sigma, ki::DOUBLE AS k_iqr
