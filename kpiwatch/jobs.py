@@ -33,7 +33,7 @@ from kpiwatch.sources.logs import (
 )
 from kpiwatch.sources.outbox import read_outbox, write_outbox
 from kpiwatch.streaming import alerts as stream_alerts
-from kpiwatch.streaming import bus, ingest, metrics, revisions, silence
+from kpiwatch.streaming import bus, ingest, metrics, replay, revisions, silence, visits
 
 # Default run times: the alert check's as_of and the daily report's date.
 ALERT_AS_OF = "2026-02-22 13:07:00"
@@ -548,6 +548,22 @@ def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     return ingest.read_quarantine(spark, root)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table, repair what was set aside and return the repaired records."""
+    root = work_dir or new_work_dir(spark, "bus-ingest")
+    event_stream_load(spark, data_dir, root)
+    replay.replay_quarantine(spark, root)
+    return replay.read_repaired(spark, root)
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the bus table into a table of every user's visits; returns the visits."""
+    use_utc(spark)
+    root = work_dir or new_work_dir(spark, "bus-visits")
+    _drain(visits.start_visits(spark, table_path(data_dir, BUS_TABLE), root))
+    return visits.read_visits(spark, root)
+
+
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's reported figures were off because records came late."""
     use_utc(spark)

@@ -72,18 +72,22 @@ def silences(parts: DataFrame, newest, keys, minutes: int = 60) -> DataFrame:
             .where(F.col("clear_time").isNotNull() | (F.col("alert_time") < newest)))
 
 
-USER_SESSIONS_SQL = """
-WITH a AS (
-  SELECT user_id, time AT TIME ZONE 'UTC' AS time, (action = 'view')::BIGINT AS v, (action = 'like')::BIGINT AS l,
-         0 AS m FROM feed_actions
-  UNION ALL SELECT user_id, time AT TIME ZONE 'UTC', 0, 0, 1 FROM message_actions
-), b AS (
+# The visits in a relation ``a`` of user, time and what each row counts for.
+VISITS_OF_A_SQL = """b AS (
   SELECT *, coalesce(time - lag(time) OVER (PARTITION BY user_id ORDER BY time) > INTERVAL 30 MINUTE, false) AS late
   FROM a WHERE user_id IS NOT NULL
 ), n AS (
   SELECT *, sum(late::INT) OVER (PARTITION BY user_id ORDER BY time RANGE UNBOUNDED PRECEDING) AS run FROM b
 )
-SELECT user_id, min(time) AS session_start, max(time) AS session_end, sum(v)::BIGINT AS views,
-       sum(l)::BIGINT AS likes, sum(m)::BIGINT AS messages_sent
+SELECT user_id, min(time) AS session_start, max(time) AS session_end, coalesce(sum(v), 0)::BIGINT AS views,
+       coalesce(sum(l), 0)::BIGINT AS likes, sum(m)::BIGINT AS messages_sent
 FROM n GROUP BY user_id, run
 """
+
+USER_SESSIONS_SQL = f"""
+WITH a AS (
+  SELECT user_id, time AT TIME ZONE 'UTC' AS time, (action = 'view')::BIGINT AS v, (action = 'like')::BIGINT AS l,
+         0 AS m FROM feed_actions
+  UNION ALL SELECT user_id, time AT TIME ZONE 'UTC', 0, 0, 1 FROM message_actions
+), {VISITS_OF_A_SQL}
+"""

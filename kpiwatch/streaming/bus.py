@@ -36,6 +36,7 @@ ISO_INSTANT = (r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 ACCEPTED_COLUMNS = ("topic", "partition", "offset", "ingest_time", "user_id", "time", "os",
                     "source", "country", "post_id", "action", "receiver_id")
 REJECTED_COLUMNS = ("topic", "partition", "offset", "ingest_time", "payload", "reason")
+RECORD_KEY = "key"
 
 
 def is_json_object(text: str):
@@ -50,9 +51,11 @@ def is_json_object(text: str):
     return F.coalesce(F.json_object_keys(text).isNotNull() & in_array & in_object, F.lit(False))
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, *keep: str) -> DataFrame:
     """Bus records with their parsed fields and a ``reason`` (NULL when accepted).
 
+    Columns named in ``keep`` stay too.
+
     Reasons, first that applies: 'null_payload', 'bad_json' (not a JSON
     object), 'no_user' (absent, null or not a whole number), 'no_time' (absent,
     null, not text, or text that is not an ISO-8601 instant).
@@ -72,14 +75,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     feed = F.col("topic") == FEED_TOPIC
     msg = F.col("topic") == MESSAGE_TOPIC
     return parsed.select(
-        "topic", "partition", "offset", "ingest_time", "payload",
+        "topic", "partition", "offset", "ingest_time", RECORD_KEY, "payload",
         F.col("_user").alias("user_id"), when_.alias("time"),
         F.col("j.os").alias("os"), F.col("j.source").alias("source"),
         F.col("j.country").alias("country"),
         F.when(feed, F.col("j.post_id")).alias("post_id"),
         F.when(feed, F.col("j.action")).alias("action"),
         F.when(msg, F.col("j.receiver_id")).alias("receiver_id"),
-        reason.alias("reason"))
+        reason.alias("reason"), *keep)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Rejected records as received, with their reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    return parsed.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS, RECORD_KEY)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -135,13 +138,14 @@ def late_arrivals(records: DataFrame) -> DataFrame:
 
 _ISO_SQL = ISO_INSTANT.replace("\\d", "[0-9]")
 
-_PARSED_SQL = f"""
+# Every distinct record with its parsed payload and the reason for its rejection, as relation r.
+PARSED_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM event_stream),
 v AS (
   SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pj FROM d
 ),
 p AS (
-  SELECT topic, partition, "offset", ingest_time AT TIME ZONE 'UTC' AS ingest_time, payload, pj,
+  SELECT topic, partition, "offset", ingest_time AT TIME ZONE 'UTC' AS ingest_time, key, payload, pj,
          coalesce(json_type(pj) = 'OBJECT', false) AS is_object,
          json_type(pj, '$.user_id') AS user_type,
          json_type(pj, '$.time') AS time_type,
@@ -161,11 +165,11 @@ r AS (
 )
 """
 
-STREAM_QUARANTINE_SQL = _PARSED_SQL + """
+STREAM_QUARANTINE_SQL = PARSED_SQL + """
 SELECT topic, partition, "offset", ingest_time, payload, reason FROM r WHERE reason IS NOT NULL
 """
 
-EVENT_STREAM_LOAD_SQL = _PARSED_SQL + """
+EVENT_STREAM_LOAD_SQL = PARSED_SQL + """
 SELECT topic, partition, "offset", ingest_time,
        (pj->>'$.user_id')::DECIMAL(38, 9)::BIGINT AS user_id,
        CAST(time_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS time,

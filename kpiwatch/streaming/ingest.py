@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiwatch.sources.loads import dates_of, write_partitions
 from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
 from kpiwatch.streaming.bus import (
-    ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, accepted, distinct_records,
-    parse_records, rejected,
+    ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, REJECTED_COLUMNS, accepted,
+    distinct_records, parse_records, rejected,
 )
 
 SEEN_SCHEMA = T.StructType([
@@ -43,6 +43,7 @@ ACCEPTED_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
     T.StructField("action", T.StringType()),
     T.StructField("receiver_id", T.LongType()),
+    T.StructField("reason", T.StringType()),  # of records repaired after they were rejected
 ])
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -52,6 +53,7 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("ingest_time", T.TimestampType()),
     T.StructField("payload", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("key", T.StringType()),
 ])
 
 
@@ -120,20 +122,29 @@ def start_event_stream_load(spark: SparkSession, source_path: str, root: str,
     return writer.start()
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def stored_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of the ingest stream with the batch that wrote each row."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(full).parquet(path).select(*full.fieldNames())
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """All accepted records of both logs written by the ingest stream."""
-    cols = list(ACCEPTED_COLUMNS)
-    feed = _stored(spark, f"{root}/feed_log", ACCEPTED_SCHEMA).select(*cols)
-    msgs = _stored(spark, f"{root}/message_log", ACCEPTED_SCHEMA).select(*cols)
-    return feed.unionByName(msgs)
+    return stored_logs(spark, root).select(*ACCEPTED_COLUMNS)
+
+
+def stored_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Both logs with the batch of each row; repaired records have negative ones and a reason."""
+    feed, messages = (stored_batches(spark, f"{root}/{t}", ACCEPTED_SCHEMA) for t in ("feed_log", "message_log"))
+    return feed.unionByName(messages)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """All rejected records written by the ingest stream."""
-    return _stored(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).select(
-        *QUARANTINE_SCHEMA.fieldNames())
+    """The rejected records written by the ingest stream, without those repaired since."""
+    return open_quarantine(spark, root).select(*REJECTED_COLUMNS)
+
+
+def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records that no log holds yet, with their key and batch."""
+    repaired = stored_logs(spark, root).where("batch_id < 0").select(*BUS_KEY)
+    return stored_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).join(repaired, list(BUS_KEY), "left_anti")
