@@ -23,15 +23,15 @@ from kpiwatch.operators import segments as S
 from kpiwatch.operators import users as U
 from kpiwatch.operators.filters import time_range
 from kpiwatch.plans import alerting as A
-from kpiwatch.plans import breakdown, recall, weekly
+from kpiwatch.plans import breakdown, erasure, recall, weekly
 from kpiwatch.plans import maintenance as M
 from kpiwatch.plans import report as R
 from kpiwatch.session import cut_lineage, new_work_dir, share_package, use_utc
 from kpiwatch.sources.loads import dates_of, load_feed_log, load_message_log, log_path, write_partitions
 from kpiwatch.sources.logs import (
-    BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, ensure_folder, read_bus, read_feed, read_messages, table_path,
+    BUS_TABLE, FEED_SCHEMA, MESSAGE_SCHEMA, ensure_folder, is_folder, read_bus, read_feed, read_messages, table_path,
 )
-from kpiwatch.sources.outbox import read_outbox, write_outbox
+from kpiwatch.sources.outbox import read_outbox, write_outbox, write_outbox_runs
 from kpiwatch.streaming import alerts as stream_alerts
 from kpiwatch.streaming import bus, ingest, metrics, replay, revisions, silence, visits
 
@@ -295,6 +295,22 @@ def daily_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE,
     return R.points_of_items(stored)
 
 
+def report_backfill(spark: SparkSession, data_dir: str, first="2026-02-08", as_of=REPORT_DATE,
+                    work_dir: str | None = None, outbox_root: str | None = None) -> DataFrame:
+    """Rebuild the daily reports of all run dates from ``first`` to ``as_of`` and return their points.
+
+    The logs are those that the load jobs stored in ``work_dir``/feed and ``work_dir``/messages. The
+    rebuilt runs' items are replaced in the outbox; those of other runs stay.
+    """
+    feed, messages = loaded_logs(spark, data_dir, work_dir or new_work_dir(spark, "logs"))
+    root = outbox_root or new_work_dir(spark, "outbox")
+    start, runs = run_date(first), (run_date(as_of) - run_date(first)).days + 1
+    run_ids = [(start + dt.timedelta(days=i)).isoformat() for i in range(runs)]
+    write_outbox_runs(R.report_items_of_runs(feed, messages, first, as_of), root, "daily_report", run_ids)
+    stored = read_outbox(spark, root).where((F.col("job") == "daily_report") & F.col("run_id").isin(run_ids))
+    return R.points_of_items(stored.withColumn("run_date", F.to_date("run_id")), "run_date")
+
+
 def weekly_report(spark: SparkSession, data_dir: str, as_of=REPORT_DATE, work_dir: str | None = None,
                   outbox_root: str | None = None) -> DataFrame:
     """Both services' KPIs and shares of every whole week, with the change from the week before.
@@ -470,12 +486,40 @@ def user_daily_activity(spark: SparkSession, data_dir: str, work_dir: str | None
     if day:
         start = day_start(run_date(day))
         feed, messages = (time_range(log, start, start + dt.timedelta(days=1)) for log in (feed, messages))
-    activity = U.user_daily_activity(feed, messages)
-    stored = spark.read.schema(activity.schema).parquet(root)
-    # A blank row replaces the rows of a date that lost them all.
-    dates = [run_date(day)] if day else dates_of(stored, "event_date")
-    write_partitions(activity.unionByName(M.dates_frame(spark, dates), allowMissingColumns=True), root)
-    return spark.read.schema(activity.schema).parquet(root).where("user_id IS NOT NULL").select(*activity.columns)
+    dates = [run_date(day)] if day else dates_of(spark.read.schema(U.DAILY_ACTIVITY).parquet(root), "event_date")
+    store_user_activity(feed, messages, root, dates)
+    return read_user_activity(spark, root)
+
+
+def store_user_activity(feed: DataFrame, messages: DataFrame, root: str, dates=()) -> None:
+    """Store what users did per day; of ``dates``, also those without any rows left are replaced."""
+    blanks = M.dates_frame(feed.sparkSession, dates)
+    write_partitions(U.user_daily_activity(feed, messages).unionByName(blanks, allowMissingColumns=True), root)
+
+
+def read_user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily user table."""
+    stored = spark.read.schema(U.DAILY_ACTIVITY).parquet(root)
+    return stored.where("user_id IS NOT NULL").select("event_date", "user_id", *U.ACTIVITY_COUNTS)
+
+
+def erase_users(spark: SparkSession, data_dir: str, users: DataFrame, work_dir: str) -> DataFrame:
+    """Erase the data of ``users`` (column ``user_id``) and return the daily user table afterwards.
+
+    ``work_dir`` holds the stored logs, as ``loaded_logs`` describes, and the table that
+    ``user_daily_activity`` keeps, in ``users``. What is missing is stored first. A repeated
+    request changes nothing, or completes one that was stopped.
+    """
+    logs, table = loaded_logs(spark, data_dir, work_dir), f"{work_dir}/users"
+    if not is_folder(spark, table):
+        store_user_activity(*logs, table)
+    erasure.erase_from_log(users, f"{work_dir}/feed", FEED_SCHEMA, f"{work_dir}/erasing/feed")
+    erasure.erase_from_log(users, f"{work_dir}/messages", MESSAGE_SCHEMA, f"{work_dir}/erasing/messages")
+    dates = erasure.dates_of_users(users, read_user_activity(spark, table))
+    if dates:
+        on_dates = (log.where(F.col("event_date").isin(dates)) for log in loaded_logs(spark, data_dir, work_dir))
+        store_user_activity(*on_dates, table, dates)
+    return read_user_activity(spark, table)
 
 
 def weekly_audience(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -498,7 +542,19 @@ def experiment_ctr(spark: SparkSession, data_dir: str, as_of=REPORT_DATE) -> Dat
 
 def _loaded(spark: SparkSession, path: str, schema) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField("event_date", T.DateType())])
-    return spark.read.schema(full).parquet(path)
+    # Accepted rows have a time; a blank row stands where an erasure left a date without any.
+    return spark.read.schema(full).parquet(path).where("time IS NOT NULL")
+
+
+def loaded_logs(spark: SparkSession, data_dir: str, store: str):
+    """Both logs as the load jobs stored them in ``store``/feed and ``store``/messages.
+
+    A log that is not there yet is loaded first.
+    """
+    use_utc(spark)
+    return tuple(_loaded(spark, log_path(root), schema) if is_folder(spark, log_path(root)) else load(spark, data_dir, root)
+                 for root, schema, load in ((f"{store}/feed", FEED_SCHEMA, feed_log_load),
+                                            (f"{store}/messages", MESSAGE_SCHEMA, message_log_load)))
 
 
 def feed_log_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,10 @@ from kpiwatch.functions.times import date_lit, day_start, run_date, ts_lit
 from kpiwatch.operators.kpis import event_date
 
 
+ACTIVITY_COUNTS = ("views", "likes", "messages_sent", "messages_received", "users_messaged", "users_heard_from")
+DAILY_ACTIVITY = "event_date date, user_id long, " + ", ".join(f"{c} long" for c in ACTIVITY_COUNTS)
+
+
 def user_daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per date and user: views, likes, messages sent and received, and partners of both kinds.
 
@@ -18,7 +22,7 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     are one row when both sides are added up. Every count is pre-aggregated in
     each task, which keeps a very active user or account from filling one.
     """
-    counts = ("views", "likes", "messages_sent", "messages_received", "users_messaged", "users_heard_from")
+    counts = ACTIVITY_COUNTS
 
     def row(**known):
         return [F.coalesce(known[c], F.lit(0)).cast("bigint").alias(c) if c in known

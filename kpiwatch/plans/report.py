@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.scalars import date_label, fmt2
-from kpiwatch.functions.times import day_start, run_date
+from kpiwatch.functions.times import date_lit, day_start, run_date
 from kpiwatch.operators import kpis as K
 from kpiwatch.operators import segments as S
 from kpiwatch.operators.filters import time_range, trailing_days
@@ -49,10 +49,8 @@ def _n(c):
     return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
 
 
-def _spine(spark, as_of, days: int, first_back: int | None = None):
-    d = run_date(as_of)
-    back = days if first_back is None else first_back
-    return F.broadcast(K.date_spine(spark, day_start(d, back).date(), days))
+def _spine(spark, as_of, days: int):
+    return F.broadcast(K.date_spine(spark, day_start(run_date(as_of), days).date(), days))
 
 
 def line_points_from(feed_kpis: DataFrame, message_kpis: DataFrame, as_of,
@@ -75,9 +73,9 @@ def share_points_from(totals: DataFrame) -> DataFrame:
         "chart", "label", date_label("event_date").alias("x"), F.col("share").alias("y"))
 
 
-def feed_text_from(feed_kpis: DataFrame, as_of) -> DataFrame:
-    """Yesterday's feed text from the daily feed KPIs."""
-    day = _spine(feed_kpis.sparkSession, as_of, 1, 1).join(feed_kpis, "event_date", "left")
+def feed_text_from(feed_kpis: DataFrame, as_of, days: int = 1) -> DataFrame:
+    """The feed text of yesterday, or of each of the last ``days`` days, from the daily feed KPIs."""
+    day = _spine(feed_kpis.sparkSession, as_of, days).join(feed_kpis, "event_date", "left")
     text = F.concat(F.lit("Feed report for "), F.col("report_date"),
                     F.lit(": DAU "), _n("dau"), F.lit(", likes "), _n("likes"),
                     F.lit(", views "), _n("views"), F.lit(", CTR "), fmt2("ctr"))
@@ -85,10 +83,13 @@ def feed_text_from(feed_kpis: DataFrame, as_of) -> DataFrame:
             .withColumn("text", text))
 
 
-def message_text_from(message_kpis: DataFrame, as_of) -> DataFrame:
-    """Yesterday's messenger text from daily messenger KPIs holding d-2 and d-1."""
-    change = K.kpi_change(message_kpis, as_of, 1)
-    row = _spine(message_kpis.sparkSession, as_of, 1, 1).join(change, "event_date", "left")
+def message_text_from(message_kpis: DataFrame, as_of, days: int = 1) -> DataFrame:
+    """The messenger text of yesterday, or of each of the last ``days`` days.
+
+    The daily messenger KPIs must hold the day before the first one too.
+    """
+    change = K.kpi_change(message_kpis, as_of, days)
+    row = _spine(message_kpis.sparkSession, as_of, days).join(change, "event_date", "left")
     na = F.lit("n/a")
 
     def pct(label):
@@ -122,21 +123,21 @@ def message_report_text(messages: DataFrame, as_of) -> DataFrame:
     return message_text_from(daily, as_of)
 
 
-def items_from(points: DataFrame, feed_text: DataFrame, message_text: DataFrame) -> DataFrame:
-    """The report's outbox items from its chart points and two texts."""
+def items_from(points: DataFrame, feed_text: DataFrame, message_text: DataFrame, by=()) -> DataFrame:
+    """The report's outbox items from its chart points and two texts, for each value of ``by``."""
     seq = {name: i + 1 for i, name in enumerate(REPORT_ITEMS)}
-    charts = (points.groupBy("chart")
+    charts = (points.groupBy(*by, "chart")
               .agg(F.array_sort(F.collect_list(F.struct("label", "x", "y"))).alias("points")))
     seq_map = F.create_map(*[x for k, v in seq.items() for x in (F.lit(k), F.lit(v))])
     title_map = F.create_map(*[x for k, v in CHART_TITLES.items() for x in (F.lit(k), F.lit(v))])
     chart_items = charts.select(
-        seq_map[F.col("chart")].alias("seq"), F.lit("chart").alias("kind"),
+        *by, seq_map[F.col("chart")].alias("seq"), F.lit("chart").alias("kind"),
         title_map[F.col("chart")].alias("title"), F.lit(None).cast("string").alias("text"),
         "points")
     no_points = F.lit(None).cast("array<struct<label:string,x:string,y:double>>")
-    f = feed_text.select(F.lit(seq["feed_text"]).alias("seq"), F.lit("text").alias("kind"),
+    f = feed_text.select(*by, F.lit(seq["feed_text"]).alias("seq"), F.lit("text").alias("kind"),
                          F.lit("Feed daily report").alias("title"), "text", no_points.alias("points"))
-    m = message_text.select(F.lit(seq["message_text"]).alias("seq"), F.lit("text").alias("kind"),
+    m = message_text.select(*by, F.lit(seq["message_text"]).alias("seq"), F.lit("text").alias("kind"),
                             F.lit("Messenger daily report").alias("title"), "text",
                             no_points.alias("points"))
     return f.unionByName(m).unionByName(chart_items)
@@ -160,12 +161,34 @@ def daily_report_items(feed: DataFrame, messages: DataFrame, as_of, days: int =
     return items_from(points, feed_text_from(f_kpis, as_of), message_text_from(m_kpis, as_of))
 
 
-def points_of_items(items: DataFrame) -> DataFrame:
-    """Chart points ``(chart, label, x, y)`` back from stored report items."""
+def report_items_of_runs(feed: DataFrame, messages: DataFrame, first, last, days: int = 7) -> DataFrame:
+    """The items of ``daily_report_items`` for every run date from ``first`` to ``last``, with their ``run_id``.
+
+    A day's figures are the same in every report that shows it. They are computed once for
+    the whole range and then dealt to the runs of the ``days`` days after it.
+    """
+    first, last = run_date(first), run_date(last)
+    runs = (last - first).days + 1
+    span = runs - 1 + days
+    fu = cut_lineage(K.feed_user_segments(trailing_days(feed, last, span)), "feed-user-segments")
+    mu = cut_lineage(K.message_user_segments(trailing_days(messages, last, span)), "message-user-segments")
+    f_kpis, m_kpis = K.feed_kpis_from_segments(fu), K.message_kpis_from_segments(mu)
+    totals = S.segment_totals(S.feed_segments_from(fu), S.message_segments_from(mu), last, span)
+    later = F.explode(F.sequence(F.date_add(F.to_date("x"), 1), F.date_add(F.to_date("x"), days)))
+    points = (line_points_from(f_kpis, m_kpis, last, span).unionByName(share_points_from(totals))
+              .select("*", later.alias("run_date")).where(F.col("run_date").between(date_lit(first), date_lit(last)))
+              .select(date_label("run_date").alias("run_id"), "chart", "label", "x", "y"))
+    texts = [text.withColumn("run_id", date_label(F.date_add(F.to_date("report_date"), 1)))
+             for text in (feed_text_from(f_kpis, last, runs), message_text_from(m_kpis, last, runs))]
+    return items_from(points, *texts, by=("run_id",))
+
+
+def points_of_items(items: DataFrame, *keep: str) -> DataFrame:
+    """Chart points ``(chart, label, x, y)`` back from stored report items, after the columns in ``keep``."""
     charts = F.array(*[F.lit(c) for c in REPORT_ITEMS])
     return (items.where(F.col("kind") == "chart")
-            .select(F.element_at(charts, F.col("seq")).alias("chart"), F.explode("points").alias("p"))
-            .select("chart", "p.label", "p.x", "p.y"))
+            .select(*keep, F.element_at(charts, F.col("seq")).alias("chart"), F.explode("points").alias("p"))
+            .select(*keep, "chart", "p.label", "p.x", "p.y"))
 
 
 REPORT_LINE_POINTS_SQL = f"""
@@ -198,3 +221,17 @@ SELECT chart, label, x, y FROM l
 UNION ALL
 SELECT chart, label, strftime(event_date, '%Y-%m-%d') AS x, share AS y FROM sh
 """
+
+
+def _report_sql_of(run: str) -> str:
+    """The daily report's SQL for another run date, over the logs as the load jobs store them."""
+    day = run_date(run)
+    first = day_start(day, 7).date().isoformat()
+    sql = DAILY_REPORT_SQL.replace("2026-02-15", "<first>").replace("2026-02-22", day.isoformat())
+    return f"SELECT DATE '{day}' AS run_date, * FROM ({sql.replace('<first>', first)})"
+
+
+REPORT_BACKFILL_SQL = """
+WITH feed_actions AS (SELECT * FROM main.feed_actions WHERE action IN ('view', 'like')),
+message_actions AS (SELECT * FROM main.message_actions WHERE user_id IS NOT NULL)
+""" + " UNION ALL ".join(_report_sql_of(f"2026-02-{day:02d}") for day in range(8, 23))

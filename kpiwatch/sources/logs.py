@@ -117,6 +117,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists at ``path``, on any Hadoop-compatible file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` if missing, so a table with no rows yet reads as empty."""
     jvm = spark.sparkContext._jvm
