@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiwatch.sources.loads import dates_of, write_partitions
 from kpiwatch.sources.logs import BUS_SCHEMA, ensure_folder, stream_source
 from kpiwatch.streaming.bus import (
-    ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, REJECTED_COLUMNS, accepted,
-    distinct_records, parse_records, rejected,
+    ACCEPTED_COLUMNS, BUS_KEY, FEED_TOPIC, MESSAGE_TOPIC, RECORD_KEY, REJECTED_COLUMNS, accepted,
+    distinct_records, parse_records,
 )
 
 SEEN_SCHEMA = T.StructType([
@@ -111,7 +111,8 @@ def start_event_stream_load(spark: SparkSession, source_path: str, root: str,
                                 batch_id, by_date=True)
         _write_batch_partitions(good.where(F.col("topic") == MESSAGE_TOPIC),
                                 f"{root}/message_log", batch_id, by_date=True)
-        _write_batch_partitions(rejected(batch), f"{root}/quarantine", batch_id, by_date=False)
+        bad = batch.where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS, RECORD_KEY)
+        _write_batch_partitions(bad, f"{root}/quarantine", batch_id, by_date=False)
         remember(new, batch_id, f"{root}/seen")
 
     for table in ("feed_log", "message_log", "quarantine", "seen"):
