@@ -18,6 +18,8 @@ from kpiwatch.sources.logs import ensure_folder
 
 STATUS = "status"
 STORED = (STATUS, PARTITION)
+# Up to so many users, about 30 MB in memory, every task gets the whole list of them.
+LISTED_USERS = 1_000_000
 
 
 def _load_schema(schema: T.StructType) -> T.StructType:
@@ -26,24 +28,28 @@ def _load_schema(schema: T.StructType) -> T.StructType:
                          T.StructField(STATUS, T.StringType()), T.StructField(PARTITION, T.DateType())])
 
 
-def _replace_from(staging: str, root: str, spark: SparkSession, schema: T.StructType) -> None:
+def _replace_from(staging: str, root: str, spark: SparkSession, schema: T.StructType,
+                  dealt: bool = False) -> None:
     """Put stored rows in place of their partitions of a load folder, then empty their store."""
     staged = spark.read.schema(schema).parquet(staging)
     if staged.isEmpty():
         return
-    write_partitions(staged, root, STORED)
+    write_partitions(staged, root, STORED, dealt)
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(staging)
 
 
 def erase_from_log(users: DataFrame, root: str, schema: T.StructType, staging: str) -> None:
     """Remove the rows of ``users`` (column ``user_id``) from a load folder's log and quarantine.
 
-    Messages that they received stay without a receiver. Rows without a user stay.
+    Messages that they received stay without a receiver. Rows without a user stay. Unless the
+    users are very many, the log's rows stay in the order of its files and are never shuffled.
     """
     spark, full = users.sparkSession, _load_schema(schema)
     ensure_folder(spark, staging)
     _replace_from(staging, root, spark, full)
     ids = users.where("user_id IS NOT NULL").select("user_id").distinct()
+    few = ids.limit(LISTED_USERS + 1).count() <= LISTED_USERS
+    ids = F.broadcast(ids) if few else ids
     rows = (spark.read.schema(full).parquet(root).where("time IS NOT NULL OR reason IS NOT NULL")
             .join(ids.withColumn("_gone", F.lit(True)), "user_id", "left"))
     gone, received = F.col("_gone").isNotNull(), F.lit(False)
@@ -63,7 +69,7 @@ def erase_from_log(users: DataFrame, root: str, schema: T.StructType, staging: s
                                    T.StructType([full[c] for c in STORED]))
     kept = rows.where(~gone & name.isin(names)).select(*full.fieldNames())
     kept.unionByName(blanks, allowMissingColumns=True).write.mode("overwrite").parquet(staging)
-    _replace_from(staging, root, spark, full)
+    _replace_from(staging, root, spark, full, few)
 
 
 def dates_of_users(users: DataFrame, activity: DataFrame) -> list:

@@ -53,3 +53,13 @@ def test_one_by_one_together_and_repeated(spark, data, tmp_path, monkeypatch):
     assert {(r.event_date.day, r.user_id, r.messages_sent, r.users_messaged) for r in table.collect()} == {
         (2, 2, 1, 0), (3, 2, 1, 0)}
     assert jobs.loaded_logs(spark, data, both)[0].count() == 2
+
+
+def test_few_users_are_erased_without_dealing_the_log_again(spark, data, tmp_path, monkeypatch):
+    store, frame, hints = f"{tmp_path}/store", type(spark.range(0)), []
+    jobs.loaded_logs(spark, data, store)
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, name, *columns: hints.append(name) or hint(df, name, *columns))
+    erasure.erase_from_log(requests(spark, 1), f"{store}/messages", jobs.MESSAGE_SCHEMA, f"{store}/erasing")
+    assert "rebalance" not in hints
+    assert [r.user_id for r in jobs.loaded_logs(spark, data, store)[1].collect()] == [2, 2]
